@@ -168,6 +168,10 @@ RECON_OUT = ("tx_no string, order_id long, pay_us long, receipt_us long, pay_cen
 RECON_STATE = ("order_id long, pay_us long, pay_event long, pay_cents long, receipt_us long, receipt_cents long")
 
 
+def _opt_int(v):
+    return None if pd.isna(v) else int(v)
+
+
 def _reconcile(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per transaction number: pair the shop's pay with the platform receipt.
 
@@ -199,12 +203,12 @@ def _reconcile(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
             best = pays.sort_values(["ts_us", "event_id"]).iloc[0]
             cand = (int(best["ts_us"]), int(best["event_id"]))
             if s[1] is None or cand < (s[1], s[2]):
-                s[0], s[1], s[2], s[3] = int(best["order_id"]), cand[0], cand[1], int(best["cents"])
+                s[0], s[1], s[2], s[3] = _opt_int(best["order_id"]), cand[0], cand[1], _opt_int(best["cents"])
         recs = pdf[pdf["side"] == "receipt"]
         if len(recs):
             best = recs.sort_values("ts_us").iloc[0]
             if s[4] is None or int(best["ts_us"]) < s[4]:
-                s[4], s[5] = int(best["ts_us"]), int(best["cents"])
+                s[4], s[5] = int(best["ts_us"]), _opt_int(best["cents"])
 
     if s[1] is not None and s[4] is not None:
         state.remove()
@@ -247,8 +251,8 @@ def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, ma
     shaped = matched.select(
         "tx_no", "order_id", F.timestamp_micros("pay_us").alias("pay_ts"),
         F.timestamp_micros("receipt_us").alias("receipt_ts"),
-        (F.col("pay_cents") / 100).cast("decimal(12,2)").alias("pay_amount"),
-        (F.col("receipt_cents") / 100).cast("decimal(12,2)").alias("receipt_amount"), "status",
+        (F.col("pay_cents").cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("pay_amount"),
+        (F.col("receipt_cents").cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("receipt_amount"), "status",
         F.when(F.col("pay_cents").isNotNull() & F.col("receipt_cents").isNotNull(),
                F.col("pay_cents") == F.col("receipt_cents")).alias("amount_match"), "final")
 
