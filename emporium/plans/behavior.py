@@ -422,3 +422,29 @@ def identity_components(clean: DataFrame) -> DataFrame:
 def id_mapping_components(spark: SparkSession, folder: str) -> DataFrame:
     """Identities: connected components of the user-device graph."""
     return identity_components(clean_rows(spark, folder))
+
+
+# ------------------------------------------------------- cart abandonment
+
+def cart_abandonment(clean: DataFrame) -> DataFrame:
+    """Per day: users who carted but bought nothing, and how many goods they left.
+
+    carted_goods counts distinct (user, goods) carted by the abandoning
+    users; abandon_rate = abandoning_users / cart_users.
+    """
+    u = _users(clean).filter(F.col("action").isin("cart", "buy"))
+    per_user = (u.groupBy("event_date", "user_id")
+                .agg(F.max(F.col("action") == "cart").alias("_cart"), F.max(F.col("action") == "buy").alias("_buy"),
+                     F.count_distinct(F.when(F.col("action") == "cart", F.col("goods_id"))).alias("_goods")))
+    carts = per_user.filter(F.col("_cart"))
+    left = ~F.col("_buy")
+    return (carts.groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("cart_users"), F.count(F.when(left, 1)).alias("abandoning_users"),
+                 F.coalesce(F.sum(F.when(left, F.col("_goods"))), F.lit(0)).cast("long").alias("carted_goods"))
+            .select("event_date", "abandoning_users", "carted_goods", "cart_users",
+                    (F.col("abandoning_users") / F.col("cart_users")).alias("abandon_rate")))
+
+
+def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily users who carted goods without buying anything that day."""
+    return cart_abandonment(clean_rows(spark, folder))

@@ -17,9 +17,10 @@ from emporium.streaming.sinks import (drop_marker, latest_rows, read_keyed_snaps
                                       stream_end_marker, write_batch, write_keyed_snapshot)
 
 FAR_FUTURE = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
-# Order events may arrive hours late; the watermark trails the newest event
-# time by this much before timers fire.
-WATERMARK_DELAY = "2 hours"
+# Order events may arrive hours late (about six hours behind the newest
+# event at worst in the shop's feed); the watermark trails the newest event
+# time by twice that before timers fire or late rows are dropped.
+WATERMARK_DELAY = "12 hours"
 # How long (event time) a half-finished record is kept waiting for its
 # other half after it has been reported.
 RETENTION_MICROS = 3 * 24 * 60 * MICROS_PER_MINUTE
@@ -243,9 +244,15 @@ def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, ma
     recs = recs_raw.select("tx_no", F.lit("receipt").alias("side"), F.col("receipt_ts").alias("ts"),
                            F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("long").alias("event_id"),
                            (F.col("amount") * 100).cast("long").alias("cents"))
-    both = (_with_marker(spark, pays.unionByName(recs), run_dir, "recon")
-            .withWatermark("ts", WATERMARK_DELAY).filter(drop_marker("ts"))
-            .select("tx_no", "side", "ts", F.unix_micros("ts").alias("ts_us"), "order_id", "event_id", "cents"))
+    # One watermark per feed: Spark's global watermark is the minimum, so a
+    # receipt feed running behind the pay feed never has its rows dropped
+    # as late because the pay feed has moved on.
+    pays_w = (_with_marker(spark, pays, run_dir, "recon_pays")
+              .withWatermark("ts", WATERMARK_DELAY).filter(drop_marker("ts")))
+    recs_w = (_with_marker(spark, recs, run_dir, "recon_receipts")
+              .withWatermark("ts", WATERMARK_DELAY).filter(drop_marker("ts")))
+    both = pays_w.unionByName(recs_w).select(
+        "tx_no", "side", "ts", F.unix_micros("ts").alias("ts_us"), "order_id", "event_id", "cents")
     matched = both.groupBy("tx_no").applyInPandasWithState(
         _reconcile, RECON_OUT, RECON_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     shaped = matched.select(
@@ -267,8 +274,8 @@ def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, ma
 
     run_available(shaped.writeStream.outputMode("update").foreachBatch(sink), f"{run_dir}/checkpoints/recon")
     if close:
-        marker_schema = pays.unionByName(recs).schema
-        _close(spark, run_dir, "recon", marker_schema, "ts", {"tx_no": "", "side": "pay", "cents": 0})
+        for feed in ("recon_pays", "recon_receipts"):
+            _close(spark, run_dir, feed, pays.schema, "ts", {"tx_no": "", "side": "pay", "cents": 0})
         run_available(shaped.writeStream.outputMode("update").foreachBatch(sink), f"{run_dir}/checkpoints/recon")
     log = read_optional(spark, f"{run_dir}/result", RECON_SCHEMA + ", batch int")
     return latest_rows(log, ["tx_no"])
