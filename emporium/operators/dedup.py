@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key, for feeds where rows sharing the key are identical copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per event, for at-least-once feeds whose redelivered copies repeat the whole row.
+
+    Because copies are identical, this is a DISTINCT over the row, which
+    Spark runs as a hash aggregate (no sort). Every column is a grouping
+    key, so filters written after it on any column are pushed below the
+    shuffle by Catalyst.
+    """
+    return df.distinct()
 
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str],

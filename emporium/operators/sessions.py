@@ -30,13 +30,17 @@ from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND
 
 def assign_sessions(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str,
                     gap_seconds: float = 1800, bucket_micros: int = MICROS_PER_HOUR,
-                    start_col: str = "session_start") -> DataFrame:
+                    start_col: str = "session_start", prev_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``start_col``: the first timestamp of the event's session.
 
+    For each column in ``prev_cols`` a ``prev_<column>`` holds that column of
+    the previous event in the same session (null for a session's first
+    event), so consecutive pairs never need a window over a whole session.
     Rows with a null key form their own key value (null is grouped like any
     other value), rows with a null timestamp are dropped.
     """
     key = list(key)
+    prev_cols = list(prev_cols)
     gap = int(gap_seconds * MICROS_PER_SECOND)
     ev = (df.filter(F.col(ts).isNotNull())
           .withColumn("_us", F.unix_micros(F.col(ts)))
@@ -45,21 +49,25 @@ def assign_sessions(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str,
     prev = F.lag("_us").over(w_local)
     ev = ev.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap), 1).otherwise(0))
     ev = ev.withColumn("_lid", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
+    for c in prev_cols:
+        ev = ev.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
 
-    local = ev.groupBy(*key, "_b", "_lid").agg(F.min("_us").alias("_ls"), F.max("_us").alias("_le"))
+    last = F.max(F.struct("_us", tiebreak, *prev_cols)).alias("_last")
+    local = ev.groupBy(*key, "_b", "_lid").agg(F.min("_us").alias("_ls"), F.max("_us").alias("_le"), last)
     w_chain = Window.partitionBy(*key).orderBy("_ls")
     prev_end = F.lag("_le").over(w_chain)
     local = local.withColumn("_gnew", prev_end.isNull() | (F.col("_ls") - prev_end > gap))
     local = local.withColumn(
         "_gs", F.last(F.when(F.col("_gnew"), F.col("_ls")), ignorenulls=True)
         .over(w_chain.rowsBetween(Window.unboundedPreceding, 0)))
+    local = local.withColumn("_pl", F.when(~F.col("_gnew"), F.lag("_last").over(w_chain)))
     renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]
     starts = (local.groupBy(*key, "_b")
-              .agg(F.sort_array(F.collect_list(F.struct("_lid", "_gs"))).alias("_starts"))
+              .agg(F.sort_array(F.collect_list(F.struct("_lid", "_gs", "_pl"))).alias("_starts"))
               .select(*renamed, F.col("_b").alias("_sb"), "_starts"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)] + [F.col("_b") == F.col("_sb")]
     joined = ev.join(starts, on=cond, how="inner")
-    return joined.select(
-        *df.columns,
-        F.timestamp_micros(F.element_at(F.col("_starts"), F.col("_lid").cast("int"))["_gs"]).alias(start_col),
-    )
+    entry = F.element_at(F.col("_starts"), F.col("_lid").cast("int"))
+    prevs = [F.when(F.col("_new") == 0, F.col(f"_lag_{c}")).otherwise(entry["_pl"][c]).alias(f"prev_{c}")
+             for c in prev_cols]
+    return joined.select(*df.columns, F.timestamp_micros(entry["_gs"]).alias(start_col), *prevs)

@@ -36,25 +36,30 @@ def _validated(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_reason", reason).withColumn("action", act)
 
 
-def clean_behavior(raw: DataFrame) -> DataFrame:
+def clean_behavior(raw: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     """One valid row per log_id with normalised action and UTC event_date.
 
-    Copies of a log_id are identical, so any copy stands for the event. The
-    filter runs before the dedup shuffle, so rejected rows never move.
+    ``columns`` are the clean columns a job needs (log_id is always kept).
+    Copies of a log_id are identical rows, so their projections are too and
+    a DISTINCT over (log_id, columns) leaves one row per event: a hash
+    aggregate over only the needed columns, so the Parquet scan stays
+    narrow. Validation runs before the shuffle, so rejected rows never move.
     """
-    v = _validated(raw).filter(F.col("_reason").isNull())
-    return drop_copies(v, "log_id").withColumn("event_date", utc_date("event_ts")).select(*CLEAN_COLUMNS)
+    wanted = list(dict.fromkeys(["log_id", *columns]))
+    v = _validated(raw).filter(F.col("_reason").isNull()).withColumn("event_date", utc_date("event_ts"))
+    return drop_copies(v.select(*wanted))
 
 
 def behavior_quarantine(raw: DataFrame) -> DataFrame:
     """Rejected events (one per log_id) with the stored action and a reason."""
     v = _validated(raw.withColumn("raw_action", F.col("action"))).filter(F.col("_reason").isNotNull())
-    return drop_copies(v, "log_id").select("log_id", "user_id", "device_id", "goods_id", "raw_action",
+    return drop_copies(v).select("log_id", "user_id", "device_id", "goods_id", "raw_action",
                                            "event_ts", "recv_ts", F.col("_reason").alias("reason"))
 
 
-def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_behavior(read_table(spark, folder, "behavior_log"))
+def clean_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Clean behaviour rows of the table in ``folder``, limited to ``columns`` when given."""
+    return clean_behavior(read_table(spark, folder, "behavior_log"), columns or CLEAN_COLUMNS)
 
 
 def write_clean_behavior(raw: DataFrame, out: str) -> tuple[str, str]:
@@ -93,7 +98,7 @@ def hourly_views(clean: DataFrame) -> DataFrame:
 
 def hourly_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Page views, users and devices per UTC hour."""
-    return hourly_views(clean_rows(spark, folder))
+    return hourly_views(clean_rows(spark, folder, "action", "event_ts", "user_id", "device_id"))
 
 
 def channel_stats(clean: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def channel_stats(clean: DataFrame) -> DataFrame:
 
 def channel_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users, devices, views and purchases per distribution channel."""
-    return channel_stats(clean_rows(spark, folder))
+    return channel_stats(clean_rows(spark, folder, "event_date", "channel", "user_id", "device_id", "action"))
 
 
 # ------------------------------------------------------------------ users
@@ -130,7 +135,7 @@ def active_users(clean: DataFrame) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """DAU with trailing 7-day and 30-day active users."""
-    return active_users(clean_rows(spark, folder))
+    return active_users(clean_rows(spark, folder, "user_id", "event_date"))
 
 
 def first_dates(clean: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def new_users(clean: DataFrame) -> DataFrame:
 
 def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen users per day and the running total."""
-    return new_users(clean_rows(spark, folder))
+    return new_users(clean_rows(spark, folder, "user_id", "event_date"))
 
 
 RETENTION_DAYS = (1, 3, 7, 14)
@@ -172,7 +177,7 @@ def retention(clean: DataFrame, days=RETENTION_DAYS) -> DataFrame:
 
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Day-1/3/7/14 retention by first-seen cohort."""
-    return retention(clean_rows(spark, folder))
+    return retention(clean_rows(spark, folder, "user_id", "event_date"))
 
 
 def funnel(clean: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def funnel(clean: DataFrame) -> DataFrame:
 
 def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users who viewed, viewed and carted, and viewed, carted and bought."""
-    return funnel(clean_rows(spark, folder))
+    return funnel(clean_rows(spark, folder, "event_date", "user_id", "action"))
 
 
 def goods_conversion(clean: DataFrame) -> DataFrame:
@@ -201,7 +206,7 @@ def goods_conversion(clean: DataFrame) -> DataFrame:
 
 def goods_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per goods item, buyers over viewers."""
-    return goods_conversion(clean_rows(spark, folder))
+    return goods_conversion(clean_rows(spark, folder, "goods_id", "user_id", "action"))
 
 
 BOT_EVENTS_PER_MINUTE = 30
@@ -221,7 +226,7 @@ def bot_users(clean: DataFrame, threshold: int = BOT_EVENTS_PER_MINUTE) -> DataF
 def bot_user_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts with minutes of 30 or more events, written as a blocklist table."""
     out = new_run_dir(spark, "bot_user_detection")
-    bot_users(clean_rows(spark, folder)).write.mode("overwrite").parquet(f"{out}/blocklist")
+    bot_users(clean_rows(spark, folder, "user_id", "event_ts")).write.mode("overwrite").parquet(f"{out}/blocklist")
     return spark.read.parquet(f"{out}/blocklist")
 
 
@@ -242,7 +247,8 @@ def category_top_goods(clean: DataFrame, goods_dim: DataFrame, n: int = 3) -> Da
 
 def category_topn_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Top three viewed goods per level-1 category and day."""
-    return category_top_goods(clean_rows(spark, folder), goods_dim_lookup(spark, folder))
+    return category_top_goods(clean_rows(spark, folder, "event_date", "goods_id", "action"),
+                              goods_dim_lookup(spark, folder))
 
 
 def pv_rank_change(clean: DataFrame) -> DataFrame:
@@ -258,7 +264,7 @@ def pv_rank_change(clean: DataFrame) -> DataFrame:
 
 def goods_pv_rank_change(spark: SparkSession, folder: str) -> DataFrame:
     """Daily view rank of each goods item and its move since the day before."""
-    return pv_rank_change(clean_rows(spark, folder))
+    return pv_rank_change(clean_rows(spark, folder, "event_date", "goods_id", "action"))
 
 
 def approx_goods_uv(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -268,7 +274,7 @@ def approx_goods_uv(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def approx_uv_by_goods_daily(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct viewers per goods item and day."""
-    return approx_goods_uv(clean_rows(spark, folder))
+    return approx_goods_uv(clean_rows(spark, folder, "event_date", "goods_id", "user_id", "action"))
 
 
 HEAVY_SHARE = 0.01
@@ -293,7 +299,7 @@ def heavy_goods(clean: DataFrame, share: float = HEAVY_SHARE, k: int = SKETCH_CO
 
 def heavy_hitter_goods(spark: SparkSession, folder: str) -> DataFrame:
     """Goods drawing at least 1 % of page views, found with a bounded sketch."""
-    return heavy_goods(clean_rows(spark, folder))
+    return heavy_goods(clean_rows(spark, folder, "goods_id", "action"))
 
 
 SAMPLE_FRACTION = 0.01
@@ -313,7 +319,7 @@ def stratified_sample(clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed:
 
 def stratified_behavior_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of clean events."""
-    return stratified_sample(clean_rows(spark, folder))
+    return stratified_sample(clean_rows(spark, folder, "user_id", "goods_id", "action", "event_ts"))
 
 
 # --------------------------------------------------------------- sessions
@@ -336,7 +342,7 @@ def app_sessions(clean: DataFrame) -> DataFrame:
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """App sessions per user (or device for guests) split at 30 idle minutes."""
-    return app_sessions(clean_rows(spark, folder))
+    return app_sessions(clean_rows(spark, folder, "user_id", "device_id", "event_ts", "action", "goods_id"))
 
 
 def session_stats(sessions: DataFrame) -> DataFrame:
@@ -377,7 +383,7 @@ def search_keywords(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def top_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most searched normalised keywords per day."""
-    return search_keywords(clean_rows(spark, folder))
+    return search_keywords(clean_rows(spark, folder, "event_date", "action", "props"))
 
 
 # -------------------------------------------------------------- lateness
@@ -399,7 +405,7 @@ def late_rows_by_hour(clean: DataFrame) -> DataFrame:
 
 def stream_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly count and age of events that arrived over 10 minutes late."""
-    return late_rows_by_hour(clean_rows(spark, folder))
+    return late_rows_by_hour(clean_rows(spark, folder, "event_ts", "recv_ts"))
 
 
 # ------------------------------------------------------------- identities
@@ -421,7 +427,7 @@ def identity_components(clean: DataFrame) -> DataFrame:
 
 def id_mapping_components(spark: SparkSession, folder: str) -> DataFrame:
     """Identities: connected components of the user-device graph."""
-    return identity_components(clean_rows(spark, folder))
+    return identity_components(clean_rows(spark, folder, "user_id", "device_id"))
 
 
 # ------------------------------------------------------- cart abandonment
@@ -447,4 +453,4 @@ def cart_abandonment(clean: DataFrame) -> DataFrame:
 
 def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users who carted goods without buying anything that day."""
-    return cart_abandonment(clean_rows(spark, folder))
+    return cart_abandonment(clean_rows(spark, folder, "event_date", "user_id", "action", "goods_id"))

@@ -158,7 +158,7 @@ def history_rows(changes: DataFrame) -> DataFrame:
     ``changes`` may hold copies; the window runs per user over distinct
     changes, which number a handful per user.
     """
-    ch = drop_copies(changes, "change_id")
+    ch = drop_copies(changes)
     w = Window.partitionBy("user_id").orderBy("change_id")
     return (ch.withColumn("valid_to", F.lead("change_ts").over(w))
             .filter(F.col("op") != "d")
@@ -180,8 +180,8 @@ def extend_user_history(spark: SparkSession, table_root: str, changes: DataFrame
     """
     cols = ["change_id", "op", *IMAGE_COLUMNS, "change_ts"]
     version, stored = latest_version(spark, table_root)
-    batch = drop_copies(changes.select(*cols), "change_id")
-    all_changes = batch if stored is None else drop_copies(stored.select(*cols).unionByName(batch), "change_id")
+    batch = drop_copies(changes.select(*cols))
+    all_changes = batch if stored is None else drop_copies(stored.select(*cols).unionByName(batch))
     write_version(all_changes, table_root, version + 1)
     return history_rows(latest_version(spark, table_root)[1]).select(*HISTORY_COLUMNS)
 
@@ -193,7 +193,7 @@ def user_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def level_changes(cdc: DataFrame) -> DataFrame:
-    ch = drop_copies(cdc, "change_id")
+    ch = drop_copies(cdc)
     w = Window.partitionBy("user_id").orderBy("change_id")
     prev = F.lag("user_level").over(w)
     ups = (ch.withColumn("_prev", prev).filter(F.col("op") == "u")
@@ -210,7 +210,7 @@ def user_level_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registrations(cdc: DataFrame) -> DataFrame:
-    ch = drop_copies(cdc, "change_id").filter(F.col("op").isin("c", "d"))
+    ch = drop_copies(cdc).filter(F.col("op").isin("c", "d"))
     return (ch.groupBy(utc_date("change_ts").alias("change_date"))
             .agg(F.count_distinct(F.when(F.col("op") == "c", F.col("user_id"))).alias("registered"),
                  F.count_distinct(F.when(F.col("op") == "d", F.col("user_id"))).alias("deleted")))
@@ -290,11 +290,12 @@ def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
     from emporium.plans.orders import distinct_order_events, rfm
     users = current_user_rows(read_table(spark, folder, "user_cdc"))
     spend = rfm(distinct_order_events(read_table(spark, folder, "order_events")))
-    return profile_tags(users, clean_rows(spark, folder), goods_dim_lookup(spark, folder), spend)
+    clean = clean_rows(spark, folder, "user_id", "goods_id", "action")
+    return profile_tags(users, clean, goods_dim_lookup(spark, folder), spend)
 
 
 def first_purchase(cdc: DataFrame, events: DataFrame) -> DataFrame:
-    regs = (drop_copies(cdc, "change_id").filter(F.col("op") == "c")
+    regs = (drop_copies(cdc).filter(F.col("op") == "c")
             .groupBy("user_id").agg(F.min(F.struct("change_id", "change_ts")).alias("_c"))
             .select("user_id", F.col("_c.change_ts").alias("registered_ts")))
     pays = (events.filter(F.col("event_type") == "pay").groupBy("user_id")

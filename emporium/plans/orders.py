@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.time import seconds_between, utc_date
 from emporium.operators.dedup import drop_copies
-from emporium.operators.percentiles import exact_percentiles
+from emporium.operators.percentiles import bracketed_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.plans.tables import latest_version, write_version
 from emporium.session import new_run_dir
@@ -20,7 +20,7 @@ EVENT_COLUMNS = ("event_id", "order_id", "user_id", "event_type", "amount", "tx_
 
 def distinct_order_events(raw: DataFrame) -> DataFrame:
     """One row per event_id (redelivered copies are identical)."""
-    return drop_copies(raw, "event_id")
+    return drop_copies(raw)
 
 
 def order_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _event_reason() -> Column:
 
 
 def _typed(raw: DataFrame) -> DataFrame:
-    return drop_copies(raw, "event_id").withColumn(
+    return drop_copies(raw).withColumn(
         "event_type", F.lower(F.regexp_replace("event_type", r"^\s+|\s+$", ""))).withColumn("_reason", _event_reason())
 
 
@@ -231,8 +231,9 @@ def stage_durations(events: DataFrame) -> DataFrame:
     stacked = firsts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("stage"), seconds_between(b, a).alias("seconds"))
         for name, a, b in STAGES])).alias("_s")).select("_s.stage", "_s.seconds")
-    return exact_percentiles(stacked.filter(F.col("seconds").isNotNull()), ["stage"], "seconds",
-                             {"median_seconds": 0.5, "p90_seconds": 0.9}, count_col="orders") \
+    # Few groups with nearly one distinct duration per order: bracket, then sort only inside the bracket.
+    return bracketed_percentiles(stacked.filter(F.col("seconds").isNotNull()), ["stage"], "seconds",
+                                 {"median_seconds": 0.5, "p90_seconds": 0.9}, count_col="orders") \
         .select("stage", "orders", "median_seconds", "p90_seconds")
 
 

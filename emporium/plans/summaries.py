@@ -50,7 +50,8 @@ def user_daily(clean: DataFrame, logins: DataFrame, events: DataFrame) -> DataFr
 
 
 def user_daily_inputs(spark: SparkSession, folder: str):
-    return (clean_behavior(read_table(spark, folder, "behavior_log")), read_table(spark, folder, "login_log"),
+    clean = clean_behavior(read_table(spark, folder, "behavior_log"), ("user_id", "event_date", "action", "goods_id"))
+    return (clean, read_table(spark, folder, "login_log"),
             distinct_order_events(read_table(spark, folder, "order_events")))
 
 
@@ -101,7 +102,8 @@ def goods_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per goods item and day: views, visitors, carts, buys and paid sales, written by date."""
     from emporium.session import new_run_dir
     out = new_run_dir(spark, "goods_daily_summary")
-    df = goods_daily(clean_behavior(read_table(spark, folder, "behavior_log")),
+    df = goods_daily(clean_behavior(read_table(spark, folder, "behavior_log"),
+                                    ("goods_id", "event_date", "action", "user_id")),
                      read_table(spark, folder, "order_details"),
                      distinct_order_events(read_table(spark, folder, "order_events")))
     df.write.mode("overwrite").partitionBy("summary_date").parquet(out)

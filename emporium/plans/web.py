@@ -214,15 +214,16 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_transitions(parsed: DataFrame) -> DataFrame:
-    """Consecutive view pairs inside visits.
+    """Consecutive view pairs inside visits, counted per (from_route, to_route).
 
-    Two consecutive views of a visitor belong to one visit exactly when their
-    gap is at most the visit gap, so pairs come from a per-visit window.
+    The session operator hands each view its predecessor in the same visit,
+    so no window ever spans a whole visit (a crawler's visit can last days).
     """
-    tagged = sessionized_views(parsed).withColumn("route", route("path"))
-    w = Window.partitionBy("ip", "user_agent", "session_start").orderBy("req_ts", "line_id")
-    pairs = (tagged.select(F.col("route").alias("from_route"), F.lead("route").over(w).alias("to_route"))
-             .filter(F.col("to_route").isNotNull()))
+    views = page_views(parsed).select("line_id", "ip", "user_agent", "req_ts", route("path").alias("route"))
+    tagged = assign_sessions(views, ["ip", "user_agent"], "req_ts", "line_id", VISIT_GAP_SECONDS,
+                             prev_cols=["route"])
+    pairs = (tagged.filter(F.col("prev_route").isNotNull())
+             .select(F.col("prev_route").alias("from_route"), F.col("route").alias("to_route")))
     counts = pairs.groupBy("from_route", "to_route").agg(F.count(F.lit(1)).alias("transitions"))
     w_from = Window.partitionBy("from_route")
     return (counts.withColumn("from_views", F.sum("transitions").over(w_from))

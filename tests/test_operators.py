@@ -79,3 +79,23 @@ def test_heavy_hitter_candidates_keep_every_frequent_key(spark):
     cands = {r["g"] for r in heavy_hitter_candidates(df, "g", 19).collect()}
     assert {1, 2, 3} <= cands
     assert len(cands) <= 19
+
+
+def test_previous_event_within_session_across_buckets(spark):
+    rows = [("a", 1, ts(0), "x"), ("a", 2, ts(20), "y"),   # 23:50 and 00:10: different hour buckets
+            ("a", 3, ts(70), "z"),                          # 50-minute gap: new session
+            ("a", 4, ts(75), "w")]
+    df = spark.createDataFrame(rows, "k string, id long, t timestamp, r string")
+    got = {r["id"]: r["prev_r"] for r in assign_sessions(df, ["k"], "t", "id", 1800, prev_cols=["r"]).collect()}
+    assert got == {1: None, 2: "x", 3: None, 4: "z"}
+
+
+def test_bracketed_percentiles_equal_exact(spark):
+    from emporium.operators.percentiles import bracketed_percentiles
+
+    df = (spark.range(20000).select((F.col("id") % 3).alias("g"), (F.rand(11) * 1000).alias("x"))
+          .unionByName(spark.range(7).select(F.lit(9).cast("long").alias("g"), F.col("id").cast("double").alias("x"))))
+    probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    want = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "x", probs).collect())
+    got = sorted(tuple(r) for r in bracketed_percentiles(df, ["g"], "x", probs, accuracy=200).collect())
+    assert got == want
