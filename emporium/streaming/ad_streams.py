@@ -54,13 +54,17 @@ def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: i
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.dropDuplicates(["click_id"]).withColumn("click_date", utc_date("click_ts")).cache()
-        stored = read_optional(spark, store, STORED_SCHEMA).filter(F.col("batch") != batch_id).drop("batch")
+        batch_dates = rows.select("click_date").distinct()
+        stored_all = read_optional(spark, store, STORED_SCHEMA).filter(F.col("batch") != batch_id).drop("batch")
+        # A copy repeats click_ts, hence its date: only the batch's dates are read (partition pruning).
+        stored = stored_all.join(batch_dates, "click_date", "left_semi")
         new = rows.join(stored.select("click_id"), "click_id", "left_anti")
         new.write.mode("overwrite").partitionBy("click_date").parquet(f"{store}/batch={batch_id}")
-        allc = stored.unionByName(new.select(*CLICK_COLUMNS, "click_date"))
+        new_rows = new.select(*CLICK_COLUMNS, "click_date")
+        allc = stored_all.unionByName(new_rows)
 
         keys = rows.filter(F.col("user_id").isNotNull()).select("user_id", "ad_id", "click_date").distinct()
-        touched = allc.join(keys, ["user_id", "ad_id", "click_date"], "left_semi")
+        touched = stored.unionByName(new_rows).join(keys, ["user_id", "ad_id", "click_date"], "left_semi")
         listed = blacklist_rows(touched).cache()
         write_keyed_snapshot(listed, keys, f"{run_dir}/blacklist", batch_id)
 
