@@ -382,3 +382,44 @@ def goods_pair_rules(details: DataFrame, events: DataFrame, min_support: int = M
 def frequent_goods_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Association rules between goods bought together in paid orders."""
     return goods_pair_rules(read_table(spark, folder, "order_details"), order_events(spark, folder))
+
+
+# ------------------------------------------------------ receipt latency
+
+RECEIPT_LATE_SECONDS = 30
+
+
+def receipt_latency(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Delay from the shop's pay event to the platform receipt, per payment channel.
+
+    Pays and receipts are paired by transaction number (earliest pay per
+    tx_no, ties by event_id; earliest receipt). Per channel of the pay (null
+    as 'unknown'): matched pays, exact lower p50 and p90 and the maximum of
+    receipt_ts - pay_ts in seconds, and the share of pairs more than 30
+    seconds apart either way.
+    """
+    pays = latest_pay_per_tx(events)
+    recs = receipts.groupBy("tx_no").agg(F.min("receipt_ts").alias("receipt_ts"))
+    pairs = pays.join(recs, "tx_no").select(
+        F.coalesce("pay_channel", F.lit("unknown")).alias("pay_channel"),
+        seconds_between("receipt_ts", "pay_ts").alias("seconds"))
+    pct = bracketed_percentiles(pairs, ["pay_channel"], "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9},
+                                count_col="pays")
+    extra = pairs.groupBy("pay_channel").agg(
+        F.max("seconds").alias("max_seconds"),
+        F.avg(F.when(F.abs(F.col("seconds")) > RECEIPT_LATE_SECONDS, 1.0).otherwise(0.0)).alias("late_share"))
+    return pct.join(extra, "pay_channel").select("pay_channel", "pays", "p50_seconds", "p90_seconds", "max_seconds",
+                                                 "late_share")
+
+
+def latest_pay_per_tx(events: DataFrame) -> DataFrame:
+    """The earliest pay event (ties by event_id) of each transaction number."""
+    first = F.min(F.struct("event_ts", "event_id", "pay_channel"))
+    return (events.filter((F.col("event_type") == "pay") & F.col("tx_no").isNotNull())
+            .groupBy("tx_no").agg(first.alias("_p"))
+            .select("tx_no", F.col("_p.event_ts").alias("pay_ts"), F.col("_p.pay_channel").alias("pay_channel")))
+
+
+def payment_receipt_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay-to-receipt delay per payment channel, a reconciliation health report."""
+    return receipt_latency(order_events(spark, folder), read_table(spark, folder, "pay_receipts"))

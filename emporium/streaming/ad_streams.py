@@ -60,7 +60,9 @@ def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: i
         stored = stored_all.join(batch_dates, "click_date", "left_semi")
         new = rows.join(stored.select("click_id"), "click_id", "left_anti")
         new.write.mode("overwrite").partitionBy("click_date").parquet(f"{store}/batch={batch_id}")
-        new_rows = new.select(*CLICK_COLUMNS, "click_date")
+        # read the batch's stored clicks back rather than recomputing the anti-join for every use
+        new_rows = spark.read.schema(STORED_SCHEMA.replace(", batch int", "")).parquet(f"{store}/batch={batch_id}") \
+            .select(*CLICK_COLUMNS, "click_date")
         allc = stored_all.unionByName(new_rows)
 
         keys = rows.filter(F.col("user_id").isNotNull()).select("user_id", "ad_id", "click_date").distinct()
