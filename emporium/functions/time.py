@@ -51,3 +51,16 @@ def week_monday(d) -> Column:
     """Monday of the ISO week (Monday to Sunday) holding date ``d``."""
     d = _col(d)
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def utc_instant(text: str) -> Column:
+    """Timestamp literal for a UTC wall-clock text ('YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS').
+
+    Casting a string to timestamp would read it in the session time zone;
+    this pins it to UTC.
+    """
+    import datetime as dt
+
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((moment - epoch) // dt.timedelta(microseconds=1)))

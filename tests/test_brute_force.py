@@ -4,6 +4,8 @@ import json
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from emporium.plans import behavior
@@ -18,8 +20,10 @@ def _keyword(kw):
     return s or None
 
 
-def test_top_search_keywords_brute_force(spark, sf001):
-    clean = _clean_pandas(spark, sf001)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_top_search_keywords_brute_force(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    clean = _clean_pandas(spark, folder)
     counts = defaultdict(Counter)
     for r in clean[clean.action == "pv"].itertuples():
         if r.props is None:
@@ -38,7 +42,7 @@ def test_top_search_keywords_brute_force(spark, sf001):
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         want |= {(str(d), i + 1, k, n) for i, (k, n) in enumerate(ranked)}
     got = {(str(r["event_date"]), r["rank"], r["keyword"], r["searches"])
-           for r in behavior.top_search_keywords(spark, sf001).collect()}
+           for r in behavior.top_search_keywords(spark, folder).collect()}
     assert got == want
 
 
@@ -50,8 +54,10 @@ def test_keyword_variants_merge(spark):
     assert got == {"phone case"}
 
 
-def test_identity_components_brute_force(spark, odd):
-    clean = _clean_pandas(spark, odd)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_identity_components_brute_force(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    clean = _clean_pandas(spark, folder)
     edges = clean[clean.user_id.notna()][["user_id", "device_id"]].drop_duplicates()
     parent = {}
 
@@ -75,7 +81,7 @@ def test_identity_components_brute_force(spark, odd):
         for t, k in members:
             want.add((t, str(k), min(users), len(users), len(devs)))
     got = {(r["node_type"], r["node_key"], r["identity_id"], r["component_users"], r["component_devices"])
-           for r in behavior.id_mapping_components(spark, odd).collect()}
+           for r in behavior.id_mapping_components(spark, folder).collect()}
     assert got == want
 
 
