@@ -22,13 +22,41 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_tb: float) -> dict[str, str]:
+    """Settings for a cluster job reading about ``input_tb`` terabytes.
+
+    Shuffle partitions: one per GB of input (shuffles move a fraction of
+    the input after projection and filtering), capped at 100,000 to keep
+    map-status and scheduling overhead bounded; AQE merges small ones and
+    splits skewed ones. Scans split files at 256 MB; skewed join partitions above
+    1 GB are split; streaming state lives in RocksDB so that dedup and
+    session state can exceed executor memory; broadcast stays capped at a
+    size any executor can hold.
+    """
+    partitions = min(100_000, max(200, int(input_tb * 1000)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "emporium", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a SparkSession with the package defaults applied."""
+                  conf: dict[str, str] | None = None, input_tb: float | None = None) -> SparkSession:
+    """Create (or reuse) a SparkSession with the package defaults applied.
+
+    ``input_tb`` adds :func:`cluster_conf` for a job of that input size;
+    explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = cluster_conf(input_tb) if input_tb else {}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
