@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.time import seconds_between, utc_date
 from emporium.operators.dedup import drop_copies
+from emporium.operators.pairs import mirrored, pair_counts
 from emporium.operators.percentiles import bracketed_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.plans.tables import latest_version, write_version
@@ -366,11 +367,9 @@ def goods_pair_rules(details: DataFrame, events: DataFrame, min_support: int = M
     single = baskets.groupBy("goods_id").agg(F.count(F.lit(1)).alias("_sup"))
     frequent = single.filter(F.col("_sup") >= min_support).select("goods_id")
     kept = baskets.join(frequent, "goods_id", "left_semi")
-    a = kept.select("order_id", F.col("goods_id").alias("antecedent"))
-    b = kept.select("order_id", F.col("goods_id").alias("consequent"))
-    pairs = (a.join(b, "order_id").filter(F.col("antecedent") != F.col("consequent"))
-             .groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("pair_support"))
-             .filter(F.col("pair_support") >= min_support))
+    half = pair_counts(kept, "order_id", "goods_id", count_col="pair_support").filter(
+        F.col("pair_support") >= min_support)
+    pairs = mirrored(half).select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "pair_support")
     sa = single.select(F.col("goods_id").alias("antecedent"), F.col("_sup").alias("_sa"))
     sb = single.select(F.col("goods_id").alias("consequent"), F.col("_sup").alias("_sb"))
     return (pairs.join(sa, "antecedent").join(sb, "consequent")

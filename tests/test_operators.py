@@ -99,3 +99,16 @@ def test_bracketed_percentiles_equal_exact(spark):
     want = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "x", probs).collect())
     got = sorted(tuple(r) for r in bracketed_percentiles(df, ["g"], "x", probs, accuracy=200).collect())
     assert got == want
+
+
+def test_pair_counts_split_a_big_group(spark):
+    from emporium.operators.pairs import mirrored, pair_counts
+
+    # group 1 holds 40 items (cut into chunks of 8), group 2 holds items 0..2, group 3 a single item
+    rows = [(1, i) for i in range(40)] + [(2, 0), (2, 1), (2, 2), (2, 2), (3, 5)]
+    df = spark.createDataFrame(rows, "g long, item long")
+    got = {(r["a"], r["b"]): r["co"] for r in pair_counts(df, "g", "item", chunk=8).collect()}
+    assert len(got) == 40 * 39 // 2
+    assert got[(0, 1)] == 2 and got[(1, 2)] == 2 and got[(0, 39)] == 1
+    both = {(r["a"], r["b"]) for r in mirrored(pair_counts(df, "g", "item", chunk=8)).collect()}
+    assert (39, 0) in both and len(both) == 40 * 39
