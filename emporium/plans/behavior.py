@@ -454,3 +454,20 @@ def cart_abandonment(clean: DataFrame) -> DataFrame:
 def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users who carted goods without buying anything that day."""
     return cart_abandonment(clean_rows(spark, folder, "event_date", "user_id", "action", "goods_id"))
+
+
+def devices_shared(clean: DataFrame, min_users: int = 2) -> DataFrame:
+    """Devices used by at least ``min_users`` accounts: a first screen for shared or farmed devices.
+
+    Per device: accounts (distinct non-null user_id), events (all clean rows
+    including guest rows), first and last event time.
+    """
+    per = (clean.groupBy("device_id")
+           .agg(F.count_distinct("user_id").alias("accounts"), F.count(F.lit(1)).alias("events"),
+                F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
+    return per.filter(F.col("accounts") >= min_users)
+
+
+def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices used by two or more accounts."""
+    return devices_shared(clean_rows(spark, folder, "device_id", "user_id", "event_ts"))

@@ -422,3 +422,24 @@ def latest_pay_per_tx(events: DataFrame) -> DataFrame:
 def payment_receipt_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Pay-to-receipt delay per payment channel, a reconciliation health report."""
     return receipt_latency(order_events(spark, folder), read_table(spark, folder, "pay_receipts"))
+
+
+def buyer_mix(events: DataFrame) -> DataFrame:
+    """Per UTC pay date: paying users, first-time payers and returning payers.
+
+    A user's first pay date is the date of their earliest pay event; they are
+    new on that date and returning on every later date they pay.
+    """
+    pays = (events.filter(F.col("event_type") == "pay")
+            .select("user_id", utc_date("event_ts").alias("pay_date")).distinct())
+    firsts = pays.groupBy("user_id").agg(F.min("pay_date").alias("_first"))
+    tagged = pays.join(firsts, "user_id")
+    return (tagged.groupBy("pay_date")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(F.col("pay_date") == F.col("_first"), 1)).alias("new_buyers"))
+            .withColumn("returning_buyers", F.col("buyers") - F.col("new_buyers")))
+
+
+def new_vs_returning_buyers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily paying users split into first-time and returning payers."""
+    return buyer_mix(order_events(spark, folder))
