@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.text import words
-from emporium.sources.tables import read_table
+from emporium.sources.tables import read_table, spread_small_input
 
 
 def word_frequencies(documents: DataFrame) -> DataFrame:
@@ -21,4 +21,4 @@ def word_frequencies(documents: DataFrame) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word frequencies over the documents table."""
-    return word_frequencies(read_table(spark, folder, "documents"))
+    return word_frequencies(spread_small_input(read_table(spark, folder, "documents")))

@@ -13,11 +13,15 @@ from emporium.operators.ranking import top_n
 from emporium.operators.sessions import assign_sessions
 from emporium.session import new_run_dir
 from emporium.sources.access_log import access_quarantine, parse_access_lines
-from emporium.sources.tables import read_table
+from emporium.sources.tables import read_table, spread_small_input
+
+
+def raw_access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_small_input(read_table(spark, folder, "access_log"))
 
 
 def parsed_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_access_lines(read_table(spark, folder, "access_log"))
+    return parse_access_lines(raw_access_lines(spark, folder))
 
 
 def page_views(parsed: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def write_parsed_requests(raw: DataFrame, out: str) -> tuple[str, str]:
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Typed request table, written by date with unparsable lines set aside."""
     out = new_run_dir(spark, "parse_access_log")
-    requests, _ = write_parsed_requests(read_table(spark, folder, "access_log"), out)
+    requests, _ = write_parsed_requests(raw_access_lines(spark, folder), out)
     from emporium.sources.access_log import PARSED_COLUMNS
     return spark.read.parquet(requests).select(*PARSED_COLUMNS)
 

@@ -41,3 +41,16 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives as fewer splits than the cluster has task slots.
+
+    Costly per-row work (regular expressions over raw lines or long texts)
+    otherwise runs in as many tasks as the input has splits; a single large
+    row group would keep one core busy while the rest wait. Inputs that
+    already have enough splits, as any large table does, are left alone, so
+    no large shuffle is ever added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
