@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from emporium.operators.dedup import latest_by
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
+from emporium.operators.ranking import global_row_number
 from emporium.operators.runs import date_runs
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import heavy_hitter_candidates
@@ -112,3 +113,18 @@ def test_pair_counts_split_a_big_group(spark):
     assert got[(0, 1)] == 2 and got[(1, 2)] == 2 and got[(0, 39)] == 1
     both = {(r["a"], r["b"]) for r in mirrored(pair_counts(df, "g", "item", chunk=8)).collect()}
     assert (39, 0) in both and len(both) == 40 * 39
+
+
+def test_global_row_number_matches_a_sorted_list(spark):
+    # Ties on score (broken by id), a null score, and more rows than one task gets.
+    rows = [(i, float((i * 7919) % 97) if i % 50 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, score double").repartition(13)
+    order = [F.col("score").desc_nulls_last(), F.col("id")]
+    got = [(r["rank"], r["id"]) for r in global_row_number(df, order).orderBy("rank").collect()]
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert got == [(k + 1, r[0]) for k, r in enumerate(expected)]
+
+
+def test_global_row_number_of_empty_input(spark):
+    df = spark.createDataFrame([], "id long, score double")
+    assert global_row_number(df, [F.col("id")]).count() == 0
