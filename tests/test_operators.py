@@ -69,8 +69,11 @@ def test_range_lookup_bounds_and_gaps(spark):
                                    "s long, e long, name string")
     pts = spark.createDataFrame([(1, 0), (2, 99), (3, 100), (4, 70000), (5, 70001), (6, 200000), (7, None)],
                                 "id int, n long")
-    got = {r["id"]: r["name"] for r in range_lookup(pts, "n", ranges, "s", "e", bucket_bits=4).collect()}
-    assert got == {1: "a", 2: "a", 3: "b", 4: "b", 5: None, 6: "c", 7: None}
+    want = {1: "a", 2: "a", 3: "b", 4: "b", 5: None, 6: "c", 7: None}
+    for limit in (1_000, 0):  # broadcast ranges, then ranges too large to broadcast
+        got = {r["id"]: r["name"]
+               for r in range_lookup(pts, "n", ranges, "s", "e", bucket_bits=4, broadcast_rows=limit).collect()}
+        assert got == want
 
 
 def test_heavy_hitter_candidates_keep_every_frequent_key(spark):
