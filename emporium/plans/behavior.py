@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.text import normalize_keyword
 from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, seconds_between, utc_date, utc_hour, utc_minute
 from emporium.operators.dedup import drop_copies
-from emporium.operators.ranking import top_n_per_group
+from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import bernoulli_sample, heavy_hitter_candidates
 from emporium.session import new_run_dir
@@ -251,6 +251,32 @@ def category_topn_daily(spark: SparkSession, folder: str) -> DataFrame:
                               goods_dim_lookup(spark, folder))
 
 
+HOT_CATEGORY_ACTIONS = ("pv", "cart", "buy")
+
+
+def hot_categories(clean: DataFrame, goods_dim: DataFrame, n: int = 10) -> DataFrame:
+    """The n level-3 categories with the most views; ties go to carts, then purchases.
+
+    Actions are counted per goods item first, so the hot goods item is
+    combined map-side and only one row per goods item meets the goods
+    dimension. Categories come from the dimension, not from the
+    client-sent id, which can be stale.
+    """
+    acts = clean.filter(F.col("action").isin(*HOT_CATEGORY_ACTIONS))
+    per_goods = acts.groupBy("goods_id").agg(
+        *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in HOT_CATEGORY_ACTIONS])
+    cats = goods_dim.select("goods_id", "cat3_id", "cat3_name").filter(F.col("cat3_id").isNotNull())
+    per_cat = (per_goods.join(cats, "goods_id").groupBy("cat3_id", "cat3_name")
+               .agg(*[F.sum(a).alias(a) for a in HOT_CATEGORY_ACTIONS]))
+    order = [F.col("pv").desc(), F.col("cart").desc(), F.col("buy").desc(), F.col("cat3_id")]
+    return top_n(per_cat, order, n).select(F.col("rank").cast("int"), "cat3_id", "cat3_name", *HOT_CATEGORY_ACTIONS)
+
+
+def top_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hottest level-3 categories over the whole log by views, carts and purchases."""
+    return hot_categories(clean_rows(spark, folder, "goods_id", "action"), goods_dim_lookup(spark, folder))
+
+
 def pv_rank_change(clean: DataFrame) -> DataFrame:
     per = _pv(clean).groupBy("event_date", "goods_id").agg(F.count(F.lit(1)).alias("pv"))
     w = Window.partitionBy("event_date").orderBy(F.col("pv").desc(), F.col("goods_id"))
