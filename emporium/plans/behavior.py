@@ -366,6 +366,39 @@ def app_sessions(clean: DataFrame) -> DataFrame:
             .withColumn("duration_seconds", seconds_between("session_end", "session_start")))
 
 
+def hot_category_sessions(clean: DataFrame, goods_dim: DataFrame, n_categories: int = 10,
+                          n: int = 10) -> DataFrame:
+    """For each of the hottest categories, the n sessions with the most views of its goods.
+
+    Sessions are those of ``app_sessions``. Views are counted per session
+    and goods item before the goods dimension is joined, so the hot goods
+    item arrives as one row per session. Only the goods of the few hot
+    categories (a list of ``n_categories`` rows, broadcast) take part in the
+    join. Ties go to key_type, session_key, then session_start.
+    """
+    hot = hot_categories(clean, goods_dim, n_categories).select(F.col("rank").alias("category_rank"), "cat3_id")
+    goods = goods_dim.select("goods_id", "cat3_id").join(F.broadcast(hot), "cat3_id")
+    keyed = clean.select(
+        F.when(F.col("user_id").isNotNull(), "user").otherwise("device").alias("key_type"),
+        F.coalesce(F.col("user_id").cast("string"), F.col("device_id")).alias("session_key"),
+        "log_id", "event_ts", "action", "goods_id")
+    tagged = assign_sessions(keyed, ["key_type", "session_key"], "event_ts", "log_id", SESSION_GAP_SECONDS)
+    session = ["key_type", "session_key", "session_start"]
+    per_goods = (tagged.filter(F.col("action") == "pv").groupBy(*session, "goods_id")
+                 .agg(F.count(F.lit(1)).alias("_pv")))
+    per = (per_goods.join(goods, "goods_id").groupBy("category_rank", "cat3_id", *session)
+           .agg(F.sum("_pv").alias("pv")))
+    order = [F.col("pv").desc(), *[F.col(c) for c in session]]
+    ranked = top_n_per_group(per, ["cat3_id"], order, n)
+    return ranked.select(F.col("category_rank").cast("int"), "cat3_id", F.col("rank").cast("int"), *session, "pv")
+
+
+def hot_category_top_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most active sessions in each of the ten hottest level-3 categories."""
+    return hot_category_sessions(clean_rows(spark, folder, "user_id", "device_id", "event_ts", "action", "goods_id"),
+                                 goods_dim_lookup(spark, folder))
+
+
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """App sessions per user (or device for guests) split at 30 idle minutes."""
     return app_sessions(clean_rows(spark, folder, "user_id", "device_id", "event_ts", "action", "goods_id"))
