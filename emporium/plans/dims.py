@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.time import utc_date
+from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import drop_copies, latest_by
 from emporium.plans.tables import latest_version, write_version
 from emporium.session import new_run_dir
 from emporium.sources.tables import read_table
 
+# Change ids handled per task and user when walking a user's changes in order.
+CHANGE_ID_BLOCK = 1 << 16
+
 
 def _rtrim(c):
     return F.regexp_replace(c, r"\s+$", "")
@@ -155,12 +159,14 @@ def current_user_rows(cdc: DataFrame) -> DataFrame:
 def history_rows(changes: DataFrame) -> DataFrame:
     """Zipper rows: every non-delete version with its validity interval.
 
-    ``changes`` may hold copies; the window runs per user over distinct
-    changes, which number a handful per user.
+    ``changes`` may hold copies. Each change's valid_to is the change_ts of
+    the user's next change by change_id, found per user and block of change
+    ids, so a user with a huge share of the feed is spread over many tasks.
     """
     ch = drop_copies(changes)
-    w = Window.partitionBy("user_id").orderBy("change_id")
-    return (ch.withColumn("valid_to", F.lead("change_ts").over(w))
+    nxt = neighbour_in_order(ch, ["user_id"], F.col("change_id"), "change_id", ["change_ts"], CHANGE_ID_BLOCK,
+                             prefix="next_", following=True)
+    return (nxt.withColumnRenamed("next_change_ts", "valid_to")
             .filter(F.col("op") != "d")
             .select("user_id", "change_id", *IMAGE_COLUMNS[1:], F.col("change_ts").alias("valid_from"),
                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
@@ -193,10 +199,9 @@ def user_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def level_changes(cdc: DataFrame) -> DataFrame:
-    ch = drop_copies(cdc)
-    w = Window.partitionBy("user_id").orderBy("change_id")
-    prev = F.lag("user_level").over(w)
-    ups = (ch.withColumn("_prev", prev).filter(F.col("op") == "u")
+    ch = neighbour_in_order(drop_copies(cdc), ["user_id"], F.col("change_id"), "change_id", ["user_level"],
+                            CHANGE_ID_BLOCK)
+    ups = (ch.withColumnRenamed("prev_user_level", "_prev").filter(F.col("op") == "u")
            .withColumn("change_date", utc_date("change_ts")))
     return (ups.groupBy("change_date")
             .agg(F.count(F.lit(1)).alias("updates"),

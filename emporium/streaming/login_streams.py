@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.time import MICROS_PER_SECOND, utc_date
+from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
+from emporium.operators.adjacent import neighbour_in_order
 from emporium.session import new_run_dir
 from emporium.sources.tables import read_table_stream
 from emporium.streaming.sinks import read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
@@ -23,11 +24,11 @@ def fail_pairs(attempts: DataFrame) -> DataFrame:
     Attempts are ordered by (login_ts, login_id); ``ip`` is the second
     attempt's address, where the alert fires.
     """
-    w = Window.partitionBy("user_id").orderBy("login_ts", "login_id")
-    prev = attempts.select(
-        "user_id", "login_id", "login_ts", "result", "ip", "login_date",
-        F.lag("login_id").over(w).alias("_pid"), F.lag("login_ts").over(w).alias("_pts"),
-        F.lag("result").over(w).alias("_pres"))
+    rows = attempts.select("user_id", "login_id", "login_ts", "result", "ip", "login_date")
+    prev = (neighbour_in_order(rows, ["user_id"], F.unix_micros("login_ts"), "login_id",
+                               ["login_id", "login_ts", "result"], MICROS_PER_HOUR)
+            .withColumnRenamed("prev_login_id", "_pid").withColumnRenamed("prev_login_ts", "_pts")
+            .withColumnRenamed("prev_result", "_pres"))
     hit = ((F.col("result") == "fail") & (F.col("_pres") == "fail")
            & (F.unix_micros("login_ts") - F.unix_micros("_pts") <= ALERT_WINDOW_MICROS))
     return prev.filter(hit).select("user_id", F.col("_pid").alias("first_login_id"),

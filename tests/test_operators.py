@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import latest_by
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
@@ -131,3 +132,30 @@ def test_global_row_number_matches_a_sorted_list(spark):
 def test_global_row_number_of_empty_input(spark):
     df = spark.createDataFrame([], "id long, score double")
     assert global_row_number(df, [F.col("id")]).count() == 0
+
+
+def _neighbours_brute_force(rows, following):
+    by_key = {}
+    for k, o, t, v in rows:
+        if o is not None:
+            by_key.setdefault(k, []).append((o, t, v))
+    out = {}
+    for items in by_key.values():
+        items.sort()
+        for i, (o, t, v) in enumerate(items):
+            j = i + 1 if following else i - 1
+            out[t] = items[j][2] if 0 <= j < len(items) else None
+    return out
+
+
+def test_neighbour_in_order_brute_force(spark):
+    # A hot key spread over many buckets with empty buckets between, equal
+    # order values broken by the tiebreak, a null key, one-row keys and a null order.
+    rows = [("hot", (i * 37) % 1000, i, f"h{i}") for i in range(400)]
+    rows += [("hot", 5, 1000 + i, f"tie{i}") for i in range(3)]
+    rows += [(None, 10, 2000, "n1"), (None, 990, 2001, "n2"), ("one", 50, 3000, "solo"), ("x", None, 4000, "skip")]
+    df = spark.createDataFrame(rows, "k string, o long, t long, v string")
+    for following in (False, True):
+        got = {r["t"]: r["nb_v"] for r in neighbour_in_order(
+            df, ["k"], F.col("o"), "t", ["v"], bucket_width=64, prefix="nb_", following=following).collect()}
+        assert got == _neighbours_brute_force(rows, following)
