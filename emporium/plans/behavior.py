@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from emporium.functions.text import normalize_keyword
 from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, seconds_between, utc_date, utc_hour, utc_minute
+from emporium.functions.web import ipv4_number
 from emporium.operators.dedup import drop_copies
+from emporium.operators.interval_join import range_lookup
 from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import bernoulli_sample, heavy_hitter_candidates
@@ -277,6 +279,48 @@ def top_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     return hot_categories(clean_rows(spark, folder, "goods_id", "action"), goods_dim_lookup(spark, folder))
 
 
+def _share_of_views(count_col: str):
+    return (F.col(count_col) / F.col("views")).cast("double")
+
+
+def province_top_goods(clean: DataFrame, ip_ranges: DataFrame, n: int = 3) -> DataFrame:
+    """Per province of the viewer's address, the n most viewed goods and where their views come from.
+
+    Addresses are placed with the bucketed range lookup, a broadcast join
+    after its size check, so events are not shuffled to be located; views
+    whose address has no location are left out. Views are counted per
+    (province, goods, city) with map-side combining, goods are ranked per
+    province (ties: smaller goods_id), and only the cities of the chosen
+    goods are ranked (ties: city name). city1 and city2 are the two cities
+    with the most views of the goods in the province; their shares and
+    other_share (the remaining cities) are of the goods' views there.
+    """
+    views = _pv(clean).select("goods_id", ipv4_number("ip").alias("_ipn")).filter(F.col("_ipn").isNotNull())
+    located = range_lookup(views, "_ipn", ip_ranges.select("ip_start", "ip_end", "province", "city"),
+                           "ip_start", "ip_end").filter(F.col("province").isNotNull())
+    per_city = located.groupBy("province", "goods_id", "city").agg(F.count(F.lit(1)).alias("_v"))
+    totals = per_city.groupBy("province", "goods_id").agg(F.sum("_v").alias("views"))
+    top = top_n_per_group(totals, ["province"], [F.col("views").desc(), F.col("goods_id")], n)
+    chosen = per_city.join(F.broadcast(top.select("province", "goods_id")), ["province", "goods_id"], "left_semi")
+    w = Window.partitionBy("province", "goods_id").orderBy(F.col("_v").desc(), F.col("city"))
+    lead = (chosen.withColumn("_cr", F.row_number().over(w)).filter(F.col("_cr") <= 2)
+            .groupBy("province", "goods_id")
+            .agg(*[F.max(F.when(F.col("_cr") == i, F.col(c))).alias(f"{a}{i}")
+                   for i in (1, 2) for c, a in (("city", "city"), ("_v", "_v"))]))
+    return (top.join(lead, ["province", "goods_id"])
+            .select("province", F.col("rank").cast("int"), "goods_id", "views",
+                    "city1", _share_of_views("_v1").alias("city1_share"),
+                    "city2", _share_of_views("_v2").alias("city2_share"),
+                    ((F.col("views") - F.col("_v1") - F.coalesce(F.col("_v2"), F.lit(0))) / F.col("views"))
+                    .cast("double").alias("other_share")))
+
+
+def province_top3_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most viewed goods per province of the viewer's address, with their two leading cities."""
+    return province_top_goods(clean_rows(spark, folder, "goods_id", "action", "ip"),
+                              read_table(spark, folder, "ip_ranges"))
+
+
 def pv_rank_change(clean: DataFrame) -> DataFrame:
     per = _pv(clean).groupBy("event_date", "goods_id").agg(F.count(F.lit(1)).alias("pv"))
     w = Window.partitionBy("event_date").orderBy(F.col("pv").desc(), F.col("goods_id"))
