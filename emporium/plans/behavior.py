@@ -115,6 +115,32 @@ def channel_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return channel_stats(clean_rows(spark, folder, "event_date", "channel", "user_id", "device_id", "action"))
 
 
+SOURCE_ACTIONS = ("pv", "cart", "buy")
+
+
+def source_stats(clean: DataFrame) -> DataFrame:
+    """Per day and in-app traffic source: page views, viewing users, carts and purchases.
+
+    The source is the ``src`` field of the props JSON text; only that field
+    is parsed. Rows whose props is missing, is not a JSON object or has no
+    src count under 'unknown'.
+    """
+    src = F.coalesce(F.from_json(F.col("props"), "src string")["src"], F.lit("unknown"))
+    rows = (clean.filter(F.col("action").isin(*SOURCE_ACTIONS))
+            .select("event_date", src.alias("source"), "user_id", "action"))
+    act = F.col("action")
+    return (rows.groupBy("event_date", "source")
+            .agg(F.count(F.when(act == "pv", 1)).alias("pv"),
+                 F.count_distinct(F.when(act == "pv", F.col("user_id"))).alias("uv"),
+                 F.count(F.when(act == "cart", 1)).alias("cart"),
+                 F.count(F.when(act == "buy", 1)).alias("buy")))
+
+
+def traffic_source_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily views, users, carts and purchases per in-app traffic source (home, search, ads, ...)."""
+    return source_stats(clean_rows(spark, folder, "event_date", "user_id", "action", "props"))
+
+
 # ------------------------------------------------------------------ users
 
 def active_users(clean: DataFrame) -> DataFrame:
