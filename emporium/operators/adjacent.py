@@ -54,3 +54,32 @@ def neighbour_in_order(df: DataFrame, key: Sequence[str], order: Column, tiebrea
     picked = [F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")
               for c in cols]
     return joined.select(*df.columns, *picked)
+
+
+def last_value_before(df: DataFrame, key: Sequence[str], order: Column, tiebreak: str, value: str,
+                      bucket_width: int, out_col: str) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value`` among the rows before each row in its key.
+
+    An as-of lookup: rows that carry a value (for example views with their
+    traffic source) and rows that look one up (for example purchases) are
+    one frame ordered by ``order``, ties by the numeric ``tiebreak``;
+    strictly earlier rows count. Null when no earlier row has a value. The
+    same two levels as :func:`neighbour_in_order`: the value carried into a
+    bucket is the last one of the key's earlier buckets.
+    """
+    key = list(key)
+    ev = (df.withColumn("_o", order.cast("long")).filter(F.col("_o").isNotNull())
+          .withColumn("_t", F.col(tiebreak).cast("long"))
+          .withColumn("_b", F.floor(F.col("_o") / bucket_width)))
+    w_local = Window.partitionBy(*key, "_b").orderBy("_o", "_t")
+    ev = ev.withColumn("_in", F.last(value, ignorenulls=True).over(
+        w_local.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = ev.groupBy(*key, "_b").agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct("_o", "_t", F.col(value).alias("_v")))).alias("_last"))
+    w_chain = Window.partitionBy(*key).orderBy("_b")
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]
+    carried = F.last(F.col("_last._v"), ignorenulls=True).over(w_chain.rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(*renamed, F.col("_b").alias("_cb"), carried.alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)] + [F.col("_b") == F.col("_cb")]
+    joined = ev.join(carry, on=cond, how="inner")
+    return joined.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(out_col))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.text import normalize_keyword
-from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, seconds_between, utc_date, utc_hour, utc_minute
+from emporium.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, seconds_between, utc_date,
+                                     utc_hour, utc_minute)
 from emporium.functions.web import ipv4_number
+from emporium.operators.adjacent import last_value_before
 from emporium.operators.dedup import drop_copies
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.ranking import top_n, top_n_per_group
@@ -119,17 +121,27 @@ SOURCE_ACTIONS = ("pv", "cart", "buy")
 
 
 def source_stats(clean: DataFrame) -> DataFrame:
-    """Per day and in-app traffic source: page views, viewing users, carts and purchases.
-
-    The source is the ``src`` field of the props JSON text; only that field
-    is parsed. Rows whose props is missing, is not a JSON object or has no
-    src count under 'unknown'.
+    """Per day and in-app traffic source: page views, viewing users, and the carts and purchases it led to.
+
+    A view's source is the ``src`` field of its props JSON text (only that
+    field is parsed); props that is missing, not a JSON object or without
+    src gives 'unknown'. Carts and purchases carry no source, so each is
+    attributed to the source of the same visitor's latest earlier view of
+    the same goods item (visitor: the user, or the device for guests), or
+    to 'none' when there is no such view. The lookup runs per (visitor,
+    goods) and hour with a per-pair chain across hours, so a hot pair never
+    sorts in one task.
     """
     src = F.coalesce(F.from_json(F.col("props"), "src string")["src"], F.lit("unknown"))
-    rows = (clean.filter(F.col("action").isin(*SOURCE_ACTIONS))
-            .select("event_date", src.alias("source"), "user_id", "action"))
     act = F.col("action")
-    return (rows.groupBy("event_date", "source")
+    rows = (clean.filter(act.isin(*SOURCE_ACTIONS))
+            .select("event_date", "event_ts", "log_id", "user_id", "goods_id", "action",
+                    F.when(F.col("user_id").isNull(), F.col("device_id")).alias("_guest"),
+                    F.when(act == "pv", src).alias("_src")))
+    touched = last_value_before(rows, ["user_id", "_guest", "goods_id"], F.unix_micros("event_ts"), "log_id",
+                                "_src", MICROS_PER_HOUR, "_touch")
+    source = F.when(act == "pv", F.col("_src")).otherwise(F.coalesce(F.col("_touch"), F.lit("none")))
+    return (touched.groupBy("event_date", source.alias("source"))
             .agg(F.count(F.when(act == "pv", 1)).alias("pv"),
                  F.count_distinct(F.when(act == "pv", F.col("user_id"))).alias("uv"),
                  F.count(F.when(act == "cart", 1)).alias("cart"),
@@ -137,8 +149,9 @@ def source_stats(clean: DataFrame) -> DataFrame:
 
 
 def traffic_source_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily views, users, carts and purchases per in-app traffic source (home, search, ads, ...)."""
-    return source_stats(clean_rows(spark, folder, "event_date", "user_id", "action", "props"))
+    """Daily views and users per in-app traffic source, with the carts and purchases each source led to."""
+    return source_stats(clean_rows(spark, folder, "event_date", "event_ts", "user_id", "device_id", "goods_id",
+                                   "action", "props"))
 
 
 # ------------------------------------------------------------------ users

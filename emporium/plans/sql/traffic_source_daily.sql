@@ -6,12 +6,21 @@ WITH raw AS (
     FROM raw
     WHERE act IN ('pv', 'fav', 'cart', 'buy')
       AND event_ts >= recv_ts - INTERVAL 7 DAY AND event_ts <= recv_ts + INTERVAL 1 MINUTE
-), src AS (
-    SELECT event_date, coalesce(json_extract_string(CASE WHEN json_valid(props) THEN props END, '$.src'), 'unknown')
-               AS source, user_id, action
+), rows AS (
+    SELECT event_date, event_ts, log_id, user_id, CASE WHEN user_id IS NULL THEN device_id END AS guest, goods_id,
+           action, CASE WHEN action = 'pv' THEN coalesce(
+               json_extract_string(CASE WHEN json_valid(props) THEN props END, '$.src'), 'unknown') END AS src
     FROM clean WHERE action IN ('pv', 'cart', 'buy')
+), touched AS (
+    SELECT *, last_value(src IGNORE NULLS) OVER (
+               PARTITION BY user_id, guest, goods_id ORDER BY event_ts, log_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS touch
+    FROM rows
+), attributed AS (
+    SELECT event_date, CASE WHEN action = 'pv' THEN src ELSE coalesce(touch, 'none') END AS source, user_id, action
+    FROM touched
 )
 SELECT event_date, source, count(*) FILTER (WHERE action = 'pv') AS pv,
        count(DISTINCT user_id) FILTER (WHERE action = 'pv') AS uv,
        count(*) FILTER (WHERE action = 'cart') AS cart, count(*) FILTER (WHERE action = 'buy') AS buy
-FROM src GROUP BY 1, 2
+FROM attributed GROUP BY 1, 2

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from emporium.operators.adjacent import neighbour_in_order
+from emporium.operators.adjacent import last_value_before, neighbour_in_order
 from emporium.operators.dedup import latest_by
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
@@ -159,3 +159,23 @@ def test_neighbour_in_order_brute_force(spark):
         got = {r["t"]: r["nb_v"] for r in neighbour_in_order(
             df, ["k"], F.col("o"), "t", ["v"], bucket_width=64, prefix="nb_", following=following).collect()}
         assert got == _neighbours_brute_force(rows, following)
+
+
+def test_last_value_before_brute_force(spark):
+    # Values on some rows only, a hot key over many buckets, ties on order broken
+    # by the tiebreak, a value-less key, a null key and a row whose order is null.
+    rows = [("hot", (i * 53) % 2000, i, f"v{i}" if i % 3 == 0 else None) for i in range(500)]
+    rows += [("hot", 7, 900 + i, None if i else "tie") for i in range(3)]
+    rows += [("empty", 5, 1000, None), ("empty", 9, 1001, None), (None, 1, 1100, "n"), (None, 2, 1101, None),
+             ("x", None, 1200, "gone")]
+    df = spark.createDataFrame(rows, "k string, o long, t long, v string")
+    got = {r["t"]: r["asof"] for r in last_value_before(df, ["k"], F.col("o"), "t", "v", 64, "asof").collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        items = sorted((o, t, v) for kk, o, t, v in rows if kk == k and o is not None)
+        last = None
+        for o, t, v in items:
+            want[t] = last
+            if v is not None:
+                last = v
+    assert got == want
