@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.time import seconds_between, utc_date
+from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_date
+from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import drop_copies
 from emporium.operators.pairs import mirrored, pair_counts
 from emporium.operators.percentiles import bracketed_percentiles
@@ -288,6 +289,28 @@ def user_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return rfm(order_events(spark, folder))
 
 
+def repurchase_intervals(events: DataFrame) -> DataFrame:
+    """Whole days between each user's consecutive paid orders, counted per gap length.
+
+    A user's paid orders are ordered by first pay time, ties by order_id;
+    every paid order after the user's first forms a pair with the one
+    before it, and gap_days is the whole days between their pay times. The
+    previous order comes from the two-level neighbour operator (per user and
+    hour, chained across hours), so a user with a huge order history is not
+    sorted in one task.
+    """
+    paid = order_facts(events).filter(F.col("pay_ts").isNotNull()).select("order_id", "user_id", "pay_ts")
+    prev = neighbour_in_order(paid, ["user_id"], F.unix_micros("pay_ts"), "order_id", ["pay_ts"], MICROS_PER_HOUR)
+    gap = F.floor((F.unix_micros("pay_ts") - F.unix_micros("prev_pay_ts")) / MICROS_PER_DAY).cast("int")
+    gaps = prev.filter(F.col("prev_pay_ts").isNotNull()).select("user_id", gap.alias("gap_days"))
+    return gaps.groupBy("gap_days").agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"))
+
+
+def repurchase_interval_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days users wait between consecutive paid orders: pairs and users per gap length."""
+    return repurchase_intervals(order_events(spark, folder))
+
+
 def top_spenders(events: DataFrame, n: int = 10) -> DataFrame:
     ranked = top_n(rfm(events), [F.col("monetary").desc(), F.col("user_id")], n)
     return ranked.select(F.col("rank").cast("int"), "user_id", "monetary", F.col("frequency").alias("paid_orders"))
