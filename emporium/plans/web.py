@@ -217,6 +217,34 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return visits(parsed_requests(spark, folder))
 
 
+def visits_by_client(parsed: DataFrame) -> DataFrame:
+    """Visit statistics per UTC start date and client type, so crawler visits
+    stop inflating the human visit, depth and bounce figures.
+
+    The visits are already one row per (visitor, visit); this is a plain
+    two-key aggregate over them, partially combined before its shuffle.
+    """
+    v = visits(parsed).select(
+        utc_date("session_start").alias("visit_date"), client_type("user_agent").alias("client"),
+        "ip", "user_agent", "views", "bounced",
+        (F.unix_micros("session_end") - F.unix_micros("session_start")).alias("_span_us"))
+    return (v.groupBy("visit_date", "client")
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_distinct("ip", "user_agent").alias("visitors"),
+                 F.sum("views").alias("page_views"),
+                 F.count(F.when(F.col("bounced"), 1)).alias("bounced_visits"),
+                 F.sum("_span_us").alias("_span_us"))
+            .select("visit_date", "client", "visits", "visitors", "page_views", "bounced_visits",
+                    (F.col("bounced_visits") / F.col("visits")).alias("bounce_rate"),
+                    (F.col("page_views") / F.col("visits")).alias("avg_views"),
+                    (F.col("_span_us") / F.col("visits") / 1e6).alias("avg_duration_s")))
+
+
+def web_visits_by_client_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily web visits, visitors, depth, bounce rate and duration per client type (bot, app, mobile, desktop)."""
+    return visits_by_client(parsed_requests(spark, folder))
+
+
 def route_transitions(parsed: DataFrame) -> DataFrame:
     """Consecutive view pairs inside visits, counted per (from_route, to_route).
 

@@ -21,7 +21,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         if glob.glob(f"{folder}/{t}*.parquet"):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}*.parquet')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
