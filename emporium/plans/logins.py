@@ -83,3 +83,24 @@ def brute_force_ips(logins: DataFrame, min_accounts: int = 3) -> DataFrame:
 def brute_force_ip_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses failing logins against three or more accounts in a day."""
     return brute_force_ips(read_table(spark, folder, "login_log"))
+
+
+def device_logins(logins: DataFrame) -> DataFrame:
+    """Per UTC date and device type: attempts, successes, failures, failure rate and users logged in.
+
+    A missing device type is reported as 'unknown' rather than dropped, so the
+    day's attempts add up across devices.
+    """
+    device = F.coalesce(F.col("device_type"), F.lit("unknown"))
+    ok = F.col("result") == "success"
+    return (logins.groupBy(utc_date("login_ts").alias("login_date"), device.alias("device_type"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count(F.when(ok, 1)).alias("successes"),
+                 F.count(F.when(F.col("result") == "fail", 1)).alias("failures"),
+                 F.count_distinct(F.when(ok, F.col("user_id"))).alias("users"))
+            .withColumn("fail_rate", F.col("failures") / F.col("attempts")))
+
+
+def login_device_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily login attempts, failures and users per device type (web, android, ios, mini program)."""
+    return device_logins(read_table(spark, folder, "login_log"))

@@ -87,6 +87,34 @@ def order_facts(events: DataFrame) -> DataFrame:
                     F.col("_p.pay_channel").alias("pay_channel"), "refunded"))
 
 
+def order_cancellations(events: DataFrame) -> DataFrame:
+    """Per UTC creation date: orders created, cancelled, cancelled before any payment, and paid.
+
+    Orders whose create event lies before the data (no create row) have no
+    creation date and are left out. One map-side-combined aggregate per order,
+    then one per day.
+    """
+    t = F.col("event_type")
+    per_order = (events.groupBy("order_id")
+                 .agg(F.min(F.when(t == "create", F.col("event_ts"))).alias("create_ts"),
+                      F.min(F.when(t == "pay", F.col("event_ts"))).alias("pay_ts"),
+                      F.min(F.when(t == "cancel", F.col("event_ts"))).alias("cancel_ts"))
+                 .filter(F.col("create_ts").isNotNull()))
+    cancelled = F.col("cancel_ts").isNotNull()
+    unpaid_cancel = cancelled & (F.col("pay_ts").isNull() | (F.col("pay_ts") > F.col("cancel_ts")))
+    return (per_order.groupBy(utc_date("create_ts").alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(cancelled, 1)).alias("cancelled_orders"),
+                 F.count(F.when(unpaid_cancel, 1)).alias("cancelled_unpaid"),
+                 F.count(F.when(F.col("pay_ts").isNotNull(), 1)).alias("paid_orders"))
+            .withColumn("cancel_rate", F.col("cancelled_orders") / F.col("orders")))
+
+
+def order_cancel_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders created, cancelled (before payment or after) and paid, with the cancellation rate."""
+    return order_cancellations(order_events(spark, folder))
+
+
 def line_amount() -> Column:
     """sku_num * sale_price - coupon; null when the price is unknown."""
     return (F.col("sku_num") * F.col("sale_price") - F.coalesce(F.col("coupon_reduce"), F.lit(0)))
