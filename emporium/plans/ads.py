@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.time import utc_date
+from emporium.functions.time import utc_date, utc_hour
 from emporium.operators.dedup import drop_copies
 from emporium.operators.ranking import top_n_per_group
 from emporium.sources.tables import read_table
@@ -40,3 +40,21 @@ def top_ads_by_province(clicks: DataFrame, n: int = 3) -> DataFrame:
 def ad_top3_by_province_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Three most clicked ads per province and day, blacklisted users excluded."""
     return top_ads_by_province(clean_clicks(read_table(spark, folder, "ad_log")))
+
+
+def hourly_ad_clicks(clicks: DataFrame) -> DataFrame:
+    """Per UTC hour and ad: clicks, distinct known clickers and clicks by guests.
+
+    The hourly click trend of each ad, the batch view of an ad's live click
+    curve. One aggregate on (hour, ad), combined map-side, so a heavily
+    clicked ad costs one buffer per task before the shuffle.
+    """
+    return (clicks.groupBy(utc_hour("click_ts").alias("hour_start"), "ad_id")
+            .agg(F.count(F.lit(1)).alias("clicks"),
+                 F.count_distinct("user_id").alias("users"),
+                 F.count(F.when(F.col("user_id").isNull(), 1)).alias("guest_clicks")))
+
+
+def ad_clicks_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly clicks, clickers and guest clicks per ad over the deduplicated click log."""
+    return hourly_ad_clicks(clean_clicks(read_table(spark, folder, "ad_log")))

@@ -115,6 +115,29 @@ def order_cancel_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     return order_cancellations(order_events(spark, folder))
 
 
+def order_time_pattern(events: DataFrame) -> DataFrame:
+    """Orders and their amount per UTC weekday (ISO, 1 = Monday) and hour of day.
+
+    An order counts once, at its first create event; orders created before
+    the data begins have no create row and are left out. Weekday and hour
+    come from epoch microseconds (1970-01-01 was a Thursday, ISO day 4).
+    """
+    create = F.min(F.struct("event_ts", "event_id", "amount"))
+    first = (events.filter(F.col("event_type") == "create").groupBy("order_id").agg(create.alias("_c"))
+             .select(F.col("_c.event_ts").alias("ts"), F.col("_c.amount").alias("amount")))
+    us = F.unix_micros("ts")
+    day = F.floor(us / MICROS_PER_DAY)
+    weekday = (F.pmod(day + 3, F.lit(7)) + 1).cast("int")
+    hour = F.pmod(F.floor(us / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return (first.groupBy(weekday.alias("weekday"), hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(22,2)").alias("order_amount")))
+
+
+def order_hour_weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """When customers order: order count and amount per weekday and hour of day (UTC)."""
+    return order_time_pattern(order_events(spark, folder))
+
+
 def line_amount() -> Column:
     """sku_num * sale_price - coupon; null when the price is unknown."""
     return (F.col("sku_num") * F.col("sale_price") - F.coalesce(F.col("coupon_reduce"), F.lit(0)))
