@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.text import normalize_keyword
@@ -504,20 +504,33 @@ def session_stats_daily(spark: SparkSession, folder: str) -> DataFrame:
 PROPS_SCHEMA = "page string, src string, pos bigint, kw string, qty bigint"
 
 
-def search_keywords(clean: DataFrame, n: int = 10) -> DataFrame:
-    """Top keywords per day from search page views.
+def search_keyword() -> Column:
+    """Normalised keyword of a search page view, null for any other event.
 
-    ``from_json`` yields null for text that is not a JSON object (truncated
-    props included). ``kw`` must be a JSON string, which ``get_json_object``
-    cannot tell from a number, so the raw token is checked to start with '"'.
+    A search is a page view whose props JSON has src 'search' and a string
+    kw. ``from_json`` yields null for text that is not a JSON object
+    (truncated props included). ``kw`` must be a JSON string, which
+    ``get_json_object`` cannot tell from a number, so the raw token is
+    checked to start with '"'.
     """
-    pv = _pv(clean).filter(F.col("props").isNotNull())
-    parsed = pv.select("event_date", F.from_json("props", "map<string,string>").alias("_p"),
-                       F.get_json_object("props", "$.kw").alias("_kw"),
-                       F.regexp_extract("props", r'"kw"\s*:\s*(.)', 1).alias("_kw_first"))
-    searches = parsed.filter((F.col("_p")["src"] == "search") & F.col("_kw").isNotNull() & (F.col("_kw_first") == '"'))
-    words = (searches.select("event_date", normalize_keyword(F.col("_p")["kw"]).alias("keyword"))
-             .filter(F.col("keyword").isNotNull()))
+    props = F.col("props")
+    parsed = F.from_json(props, "map<string,string>")
+    is_search = ((F.col("action") == "pv") & props.isNotNull() & (parsed["src"] == "search")
+                 & F.get_json_object(props, "$.kw").isNotNull()
+                 & (F.regexp_extract(props, r'"kw"\s*:\s*(.)', 1) == '"'))
+    return F.when(is_search, normalize_keyword(parsed["kw"]))
+
+
+def search_rows(clean: DataFrame, *keep: str) -> DataFrame:
+    """Search page views with their normalised keyword, plus the ``keep`` columns."""
+    return (_pv(clean).filter(F.col("props").isNotNull())
+            .select(*keep, search_keyword().alias("keyword"))
+            .filter(F.col("keyword").isNotNull()))
+
+
+def search_keywords(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Top keywords per day from search page views (see :func:`search_rows`)."""
+    words = search_rows(clean, "event_date")
     per = words.groupBy("event_date", "keyword").agg(F.count(F.lit(1)).alias("searches"))
     ranked = top_n_per_group(per, ["event_date"], [F.col("searches").desc(), F.col("keyword")], n)
     return ranked.select("event_date", F.col("rank").cast("int"), "keyword", "searches")
@@ -528,6 +541,51 @@ def top_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return search_keywords(clean_rows(spark, folder, "event_date", "action", "props"))
 
 
+def keyword_conversion(clean: DataFrame) -> DataFrame:
+    """Per normalised keyword: searches, sessions searching it, and how many of
+    those sessions went on to a cart or a purchase.
+
+    Sessions are those of ``app_sessions`` (user, or device for guests; 30
+    idle minutes). A session converts for a keyword when it holds a cart (or
+    buy) event at or after its first search for the keyword. Both sides are
+    reduced in one aggregate over the sessionised events: one row per
+    (session, keyword) and one per session for its last cart and last buy
+    time. No pairs of events are formed, the sessionisation runs once, and a
+    session that searches a lot stays one row per keyword.
+    """
+    keyed = clean.select(
+        F.when(F.col("user_id").isNotNull(), "user").otherwise("device").alias("key_type"),
+        F.coalesce(F.col("user_id").cast("string"), F.col("device_id")).alias("session_key"),
+        "log_id", "event_ts", "action", "props")
+    tagged = assign_sessions(keyed, ["key_type", "session_key"], "event_ts", "log_id", SESSION_GAP_SECONDS)
+    session = ["key_type", "session_key", "session_start"]
+    a, ts = F.col("action"), F.col("event_ts")
+    rows = (tagged.select(*session, "event_ts", "action", search_keyword().alias("keyword"))
+            .filter(F.col("keyword").isNotNull() | a.isin("cart", "buy")))
+    # one pass over the tagged events: searches per (session, keyword), and the
+    # session's carts and buys under a null keyword
+    per = (rows.groupBy(*session, "keyword")
+           .agg(F.count(F.lit(1)).alias("searches"), F.min("event_ts").alias("first_search"),
+                F.max(F.when(a == "cart", ts)).alias("_cart"), F.max(F.when(a == "buy", ts)).alias("_buy")))
+    # a session has one row per keyword it searched plus one, so this window is small
+    w = Window.partitionBy(*session)
+    joined = (per.withColumn("last_cart", F.max("_cart").over(w)).withColumn("last_buy", F.max("_buy").over(w))
+              .filter(F.col("keyword").isNotNull()))
+    carted = F.col("last_cart") >= F.col("first_search")
+    bought = F.col("last_buy") >= F.col("first_search")
+    return (joined.groupBy("keyword")
+            .agg(F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("search_sessions"),
+                 F.count(F.when(carted, 1)).alias("cart_sessions"),
+                 F.count(F.when(bought, 1)).alias("buy_sessions"))
+            .withColumn("buy_rate", F.col("buy_sessions") / F.col("search_sessions")))
+
+
+def search_keyword_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per keyword and the share of searching sessions that then bought."""
+    return keyword_conversion(clean_rows(spark, folder, "log_id", "user_id", "device_id", "event_ts", "action",
+                                         "props"))
+
+
 # -------------------------------------------------------------- lateness
 
 LATE_AFTER_SECONDS = 600

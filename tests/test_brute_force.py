@@ -94,3 +94,53 @@ def test_ingest_quarantine_partitions_input(spark, odd):
     assert clean.join(bad, "log_id").count() == 0
     assert set(r[0] for r in bad.select("reason").distinct().collect()) <= {"unknown_action", "bad_clock", "missing_time"}
     assert clean.filter(~F.col("action").isin("pv", "fav", "cart", "buy")).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_search_keyword_conversion_brute_force(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    clean = _clean_pandas(spark, folder)
+    clean = clean[clean.event_ts.notna()]
+    by_key = defaultdict(list)
+    for r in clean.itertuples():
+        key = ("user", int(r.user_id)) if r.user_id == r.user_id and r.user_id is not None else ("device", r.device_id)
+        by_key[key].append(r)
+    gap = 1800
+    per_kw = defaultdict(lambda: [0, 0, 0, 0])
+    for events in by_key.values():
+        events.sort(key=lambda r: (r.event_ts, r.log_id))
+        sessions, prev = [], None
+        for r in events:
+            if prev is None or (r.event_ts - prev).total_seconds() > gap:
+                sessions.append([])
+            sessions[-1].append(r)
+            prev = r.event_ts
+        for s in sessions:
+            carts = [r.event_ts for r in s if r.action == "cart"]
+            buys = [r.event_ts for r in s if r.action == "buy"]
+            first, count = {}, Counter()
+            for r in s:
+                if r.action != "pv" or r.props is None:
+                    continue
+                try:
+                    p = json.loads(r.props)
+                except ValueError:
+                    continue
+                if not isinstance(p, dict) or p.get("src") != "search" or not isinstance(p.get("kw"), str):
+                    continue
+                k = _keyword(p["kw"])
+                if k:
+                    count[k] += 1
+                    first.setdefault(k, r.event_ts)
+            for k, t in first.items():
+                acc = per_kw[k]
+                acc[0] += count[k]
+                acc[1] += 1
+                acc[2] += any(c >= t for c in carts)
+                acc[3] += any(b >= t for b in buys)
+    want = {k: tuple(v) for k, v in per_kw.items()}
+    got_rows = behavior.search_keyword_conversion(spark, folder).collect()
+    got = {r["keyword"]: (r["searches"], r["search_sessions"], r["cart_sessions"], r["buy_sessions"]) for r in got_rows}
+    assert got == want
+    assert all(r["buy_rate"] == r["buy_sessions"] / r["search_sessions"] for r in got_rows)
+    assert len(want) > 0
