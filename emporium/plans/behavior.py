@@ -504,27 +504,31 @@ def session_stats_daily(spark: SparkSession, folder: str) -> DataFrame:
 PROPS_SCHEMA = "page string, src string, pos bigint, kw string, qty bigint"
 
 
-def search_keyword() -> Column:
-    """Normalised keyword of a search page view, null for any other event.
-
-    A search is a page view whose props JSON has src 'search' and a string
-    kw. ``from_json`` yields null for text that is not a JSON object
-    (truncated props included). ``kw`` must be a JSON string, which
-    ``get_json_object`` cannot tell from a number, so the raw token is
-    checked to start with '"'.
+def with_search_parts(df: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` plus the props fields that tell a search: the parsed map and the raw kw token.
+
+    ``from_json`` yields null for text that is not a JSON object (truncated
+    props included). ``kw`` must be a JSON string, which ``get_json_object``
+    cannot tell from a number, so the raw token is checked to start with '"'.
     """
-    props = F.col("props")
-    parsed = F.from_json(props, "map<string,string>")
-    is_search = ((F.col("action") == "pv") & props.isNotNull() & (parsed["src"] == "search")
-                 & F.get_json_object(props, "$.kw").isNotNull()
-                 & (F.regexp_extract(props, r'"kw"\s*:\s*(.)', 1) == '"'))
-    return F.when(is_search, normalize_keyword(parsed["kw"]))
+    return df.select(*keep, F.from_json("props", "map<string,string>").alias("_p"),
+                     F.get_json_object("props", "$.kw").alias("_kw"),
+                     F.regexp_extract("props", r'"kw"\s*:\s*(.)', 1).alias("_kw_first"))
+
+
+def is_search() -> Column:
+    """On rows of :func:`with_search_parts`: props src is 'search' and kw is a JSON string."""
+    return (F.col("_p")["src"] == "search") & F.col("_kw").isNotNull() & (F.col("_kw_first") == '"')
 
 
 def search_rows(clean: DataFrame, *keep: str) -> DataFrame:
-    """Search page views with their normalised keyword, plus the ``keep`` columns."""
-    return (_pv(clean).filter(F.col("props").isNotNull())
-            .select(*keep, search_keyword().alias("keyword"))
+    """Search page views with their normalised keyword, plus the ``keep`` columns.
+
+    Searches are selected with built-in expressions first, so the Unicode
+    folding of :func:`normalize_keyword` (Python) sees only search rows.
+    """
+    searches = with_search_parts(_pv(clean).filter(F.col("props").isNotNull()), *keep).filter(is_search())
+    return (searches.select(*keep, normalize_keyword(F.col("_p")["kw"]).alias("keyword"))
             .filter(F.col("keyword").isNotNull()))
 
 
@@ -560,8 +564,12 @@ def keyword_conversion(clean: DataFrame) -> DataFrame:
     tagged = assign_sessions(keyed, ["key_type", "session_key"], "event_ts", "log_id", SESSION_GAP_SECONDS)
     session = ["key_type", "session_key", "session_start"]
     a, ts = F.col("action"), F.col("event_ts")
-    rows = (tagged.select(*session, "event_ts", "action", search_keyword().alias("keyword"))
-            .filter(F.col("keyword").isNotNull() | a.isin("cart", "buy")))
+    acts = a.isin("cart", "buy")
+    search = (a == "pv") & is_search()
+    rows = (with_search_parts(tagged, *session, "event_ts", "action").filter(search | acts)
+            .select(*session, "event_ts", "action",
+                    F.when(search, normalize_keyword(F.col("_p")["kw"])).alias("keyword"))
+            .filter(F.col("keyword").isNotNull() | acts))
     # one pass over the tagged events: searches per (session, keyword), and the
     # session's carts and buys under a null keyword
     per = (rows.groupBy(*session, "keyword")
