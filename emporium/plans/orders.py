@@ -325,6 +325,36 @@ def brand_repurchase_rate(spark: SparkSession, folder: str) -> DataFrame:
                             read_table(spark, folder, "goods"))
 
 
+def brand_sales(details: DataFrame, events: DataFrame, goods: DataFrame, n: int = 10) -> DataFrame:
+    """The n brands with the highest paid amount, with quantity, paid orders and buyers.
+
+    Brands are trimmed and lower-cased (the catalogue spells one brand in
+    several ways); goods without a brand are left out. Lines are first
+    combined per (order, goods item), so the flash-sale item meets the
+    brand lookup as one row per order; AQE splits its hot join partition.
+    Ties go to the brand name.
+    """
+    paid = order_facts(events).filter(F.col("pay_ts").isNotNull()).select("order_id", "user_id")
+    brands = (goods.select("goods_id", F.lower(F.regexp_replace("brand", r"^\s+|\s+$", "")).alias("brand"))
+              .filter(F.col("brand").isNotNull() & (F.col("brand") != "")))
+    per_line = (details.join(paid, "order_id")
+                .groupBy("order_id", "user_id", "goods_id")
+                .agg(F.sum(line_amount()).alias("_amount"), F.sum("sku_num").alias("_qty")))
+    per_brand = (per_line.join(brands, "goods_id").groupBy("brand")
+                 .agg(F.sum("_amount").cast("decimal(22,2)").alias("paid_amount"),
+                      F.sum("_qty").cast("long").alias("quantity"),
+                      F.count_distinct("order_id").alias("orders"),
+                      F.count_distinct("user_id").alias("buyers")))
+    ranked = top_n(per_brand, [F.col("paid_amount").desc(), F.col("brand")], n)
+    return ranked.select(F.col("rank").cast("int"), "brand", "paid_amount", "quantity", "orders", "buyers")
+
+
+def brand_sales_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best-selling brands by paid amount over the whole period."""
+    return brand_sales(read_table(spark, folder, "order_details"), order_events(spark, folder),
+                       read_table(spark, folder, "goods"))
+
+
 def rfm(events: DataFrame) -> DataFrame:
     pays = order_facts(events).filter(F.col("pay_ts").isNotNull())
     ref = events.filter(F.col("event_type") == "pay").agg(F.max(utc_date("event_ts"))).scalar()
