@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.time import utc_date
@@ -152,6 +152,30 @@ def user_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_user_changes(spark, root, read_table(spark, folder, "user_cdc"))
 
 
+def province_gender_mix(users: DataFrame) -> DataFrame:
+    """Current users per province and gender, each gender's share of its province, and the mean level.
+
+    Province is trimmed and gender upper-cased and trimmed; missing or
+    unrecognised values are reported as 'unknown' so every user is counted.
+    The share window runs over one province's at most three gender rows.
+    """
+    province = F.regexp_replace(F.col("province"), r"^\s+|\s+$", "")
+    g = F.upper(F.regexp_replace(F.col("gender"), r"^\s+|\s+$", ""))
+    gender = F.when(g.isin("F", "M"), g).otherwise(F.lit("unknown"))
+    per = (users.select(F.when(province != "", province).otherwise(F.lit("unknown")).alias("province"),
+                        gender.alias("gender"), "user_level")
+           .groupBy("province", "gender")
+           .agg(F.count(F.lit(1)).alias("users"), F.avg("user_level").alias("avg_level")))
+    w = Window.partitionBy("province")
+    return per.withColumn("province_share", F.col("users") / F.sum("users").over(w)).select(
+        "province", "gender", "users", "province_share", "avg_level")
+
+
+def users_by_province_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the shop's current users live, split by gender, from the merged change feed."""
+    return province_gender_mix(current_user_rows(read_table(spark, folder, "user_cdc")))
+
+
 def current_user_rows(cdc: DataFrame) -> DataFrame:
     return current_users(latest_user_changes(cdc))
 
