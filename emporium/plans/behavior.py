@@ -594,6 +594,36 @@ def search_keyword_conversion(spark: SparkSession, folder: str) -> DataFrame:
                                          "props"))
 
 
+CONVERSION_WINDOW_DAYS = 7
+
+
+def channel_acquisition(clean: DataFrame, days: int = CONVERSION_WINDOW_DAYS) -> DataFrame:
+    """Per acquisition channel: users first seen through it and those buying within ``days`` days.
+
+    A known user's acquisition channel is the channel of their first clean
+    event (by event time, then log id; missing channels as 'unknown'). Every
+    buy of a user falls at or after their first event, so "bought within the
+    window" is "first buy no later than first event + days": one aggregate
+    per user, map-side combined, and no join back to the events.
+    """
+    a = F.col("action")
+    per_user = (clean.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.min(F.struct("event_ts", "log_id", "channel")).alias("_f"),
+                     F.min(F.when(a == "buy", F.col("event_ts"))).alias("_buy")))
+    window_us = days * MICROS_PER_DAY
+    converted = F.unix_micros("_buy") <= F.unix_micros(F.col("_f.event_ts")) + F.lit(window_us)
+    return (per_user.groupBy(F.coalesce(F.col("_f.channel"), F.lit("unknown")).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("new_users"),
+                 F.count(F.when(converted, 1)).alias("buyers_7d"),
+                 F.count(F.when(F.col("_buy").isNotNull(), 1)).alias("buyers_ever"))
+            .withColumn("conversion_7d", F.col("buyers_7d") / F.col("new_users")))
+
+
+def channel_new_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Users acquired per app channel and the share of them buying within a week of first being seen."""
+    return channel_acquisition(clean_rows(spark, folder, "log_id", "user_id", "event_ts", "action", "channel"))
+
+
 # -------------------------------------------------------------- lateness
 
 LATE_AFTER_SECONDS = 600
