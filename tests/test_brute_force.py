@@ -144,3 +144,39 @@ def test_search_keyword_conversion_brute_force(spark, request, dataset):
     assert got == want
     assert all(r["buy_rate"] == r["buy_sessions"] / r["search_sessions"] for r in got_rows)
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_stream_hot_search_keywords_brute_force(spark, request, dataset):
+    import datetime as dt
+
+    from emporium.streaming import behavior_streams
+
+    folder = request.getfixturevalue(dataset)
+    clean = _clean_pandas(spark, folder)
+    step = dt.timedelta(minutes=10)
+    counts = defaultdict(Counter)
+    for r in clean[clean.action == "pv"].itertuples():
+        if r.props is None or (r.recv_ts - r.event_ts).total_seconds() > 600:
+            continue
+        try:
+            p = json.loads(r.props)
+        except ValueError:
+            continue
+        if not isinstance(p, dict) or p.get("src") != "search" or not isinstance(p.get("kw"), str):
+            continue
+        k = _keyword(p["kw"])
+        if not k:
+            continue
+        ts = r.event_ts.to_pydatetime()
+        last = dt.datetime(ts.year, ts.month, ts.day, ts.hour, ts.minute - ts.minute % 10)
+        for i in range(6):
+            counts[last - i * step][k] += 1
+    want = set()
+    for start, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+        want |= {(start.isoformat(), i + 1, k, n) for i, (k, n) in enumerate(ranked)}
+    got = {(r["window_start"].isoformat(), r["rank"], r["keyword"], r["searches"])
+           for r in behavior_streams.stream_hot_search_keywords(spark, folder).collect()}
+    assert len(want) > 0
+    assert got == want
