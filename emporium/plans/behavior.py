@@ -624,6 +624,32 @@ def channel_new_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return channel_acquisition(clean_rows(spark, folder, "log_id", "user_id", "event_ts", "action", "channel"))
 
 
+HESITANT_MIN_VIEWS = 3
+
+
+def hesitant_viewers(clean: DataFrame, min_views: int = HESITANT_MIN_VIEWS) -> DataFrame:
+    """(day, user, goods) where a known user viewed the goods item ``min_views`` or more times
+    that UTC day and neither carted nor bought it that day: a retargeting list.
+
+    One aggregate per (day, user, goods), combined map-side; the flash-sale
+    item is spread over its many viewers, not held in one group.
+    """
+    a = F.col("action")
+    per = (clean.filter(F.col("user_id").isNotNull() & F.col("goods_id").isNotNull())
+           .groupBy("event_date", "user_id", "goods_id")
+           .agg(F.count(F.when(a == "pv", 1)).alias("views"),
+                F.count(F.when(a.isin("cart", "buy"), 1)).alias("_acted"),
+                F.min(F.when(a == "pv", F.col("event_ts"))).alias("first_view"),
+                F.max(F.when(a == "pv", F.col("event_ts"))).alias("last_view")))
+    return (per.filter((F.col("views") >= min_views) & (F.col("_acted") == 0))
+            .select("event_date", "user_id", "goods_id", "views", "first_view", "last_view"))
+
+
+def hesitant_viewers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who kept viewing a goods item on a day without carting or buying it."""
+    return hesitant_viewers(clean_rows(spark, folder, "event_date", "user_id", "goods_id", "action", "event_ts"))
+
+
 # -------------------------------------------------------------- lateness
 
 LATE_AFTER_SECONDS = 600

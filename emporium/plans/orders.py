@@ -138,6 +138,19 @@ def order_hour_weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
     return order_time_pattern(order_events(spark, folder))
 
 
+def refunds_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC refund date: refund events, orders refunded and the amount refunded."""
+    refunds = events.filter(F.col("event_type") == "refund")
+    return (refunds.groupBy(utc_date("event_ts").alias("refund_date"))
+            .agg(F.count(F.lit(1)).alias("refunds"), F.count_distinct("order_id").alias("refunded_orders"),
+                 F.sum("amount").cast("decimal(22,2)").alias("refund_amount")))
+
+
+def refund_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily refunds: events, distinct orders and amount, over the deduplicated order events."""
+    return refunds_by_day(order_events(spark, folder))
+
+
 def line_amount() -> Column:
     """sku_num * sale_price - coupon; null when the price is unknown."""
     return (F.col("sku_num") * F.col("sale_price") - F.coalesce(F.col("coupon_reduce"), F.lit(0)))
