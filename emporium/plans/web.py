@@ -245,6 +245,26 @@ def web_visits_by_client_daily(spark: SparkSession, folder: str) -> DataFrame:
     return visits_by_client(parsed_requests(spark, folder))
 
 
+def landing_bounces(parsed: DataFrame) -> DataFrame:
+    """Per route template of the landing page: visits, single-page visits, bounce rate and mean depth.
+
+    Tells which entry pages lose visitors at once. Built on the visits (one
+    row each), so it is one small aggregate after the sessionisation.
+    """
+    v = visits(parsed).select(route("landing").alias("landing_route"), "views", "bounced")
+    return (v.groupBy("landing_route")
+            .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("bounced"), 1)).alias("bounced_visits"),
+                 F.sum("views").alias("_views"))
+            .select("landing_route", "visits", "bounced_visits",
+                    (F.col("bounced_visits") / F.col("visits")).alias("bounce_rate"),
+                    (F.col("_views") / F.col("visits")).alias("avg_views")))
+
+
+def landing_page_bounce_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounce rate and visit depth per landing route of web visits."""
+    return landing_bounces(parsed_requests(spark, folder))
+
+
 def route_transitions(parsed: DataFrame) -> DataFrame:
     """Consecutive view pairs inside visits, counted per (from_route, to_route).
 
