@@ -176,6 +176,22 @@ def users_by_province_gender(spark: SparkSession, folder: str) -> DataFrame:
     return province_gender_mix(current_user_rows(read_table(spark, folder, "user_cdc")))
 
 
+def change_volume(cdc: DataFrame) -> DataFrame:
+    """Per UTC change date and operation: distinct changes and users changed.
+
+    Redelivered copies repeat the whole row and are counted once, so the
+    figures describe the source table's activity, not the delivery.
+    """
+    ch = drop_copies(cdc.select("change_id", "op", "user_id", "change_ts"))
+    return (ch.groupBy(utc_date("change_ts").alias("change_date"), "op")
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("user_id").alias("users")))
+
+
+def cdc_change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily inserts, updates, deletes and snapshot rows of the user change feed."""
+    return change_volume(read_table(spark, folder, "user_cdc"))
+
+
 def current_user_rows(cdc: DataFrame) -> DataFrame:
     return current_users(latest_user_changes(cdc))
 

@@ -119,6 +119,23 @@ def access_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return requests_by_province(ip_location_enrich(spark, folder))
 
 
+def requests_by_isp(located: DataFrame) -> DataFrame:
+    """Requests, addresses and provinces per ISP of the client address, with the share of all requests.
+
+    Addresses outside every range count as 'unknown'. The share divides by a
+    total taken over the per-ISP rows (a few dozen), not over the requests.
+    """
+    per = (located.groupBy(F.coalesce("isp", F.lit("unknown")).alias("isp"))
+           .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("ips"),
+                F.count_distinct("province").alias("provinces")))
+    return per.withColumn("request_share", F.col("requests") / F.sum("requests").over(Window.partitionBy()))
+
+
+def access_by_isp(spark: SparkSession, folder: str) -> DataFrame:
+    """Which network operators the site's traffic comes through."""
+    return requests_by_isp(ip_location_enrich(spark, folder))
+
+
 def latency_percentiles(parsed: DataFrame) -> DataFrame:
     per = exact_percentiles(parsed.select(route("path").alias("route"), "req_seconds"), ["route"],
                             "req_seconds", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
