@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_date
+from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_date, week_monday
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import drop_copies
 from emporium.operators.pairs import mirrored, pair_counts
@@ -468,6 +468,29 @@ def month_to_date_gmv(spark: SparkSession, folder: str) -> DataFrame:
     return month_to_date(order_events(spark, folder))
 
 
+def week_over_week(events: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start, UTC): pay events and paid amount, the previous week's amount and the change.
+
+    Paid amount is the sum of pay event amounts, as in the month-to-date
+    report. The previous week is the calendar week before (null when it had
+    no pays), so a gap week is never compared with an older one. It is joined
+    by date, with one row per week on each side.
+    """
+    pays = events.filter(F.col("event_type") == "pay")
+    per = (pays.groupBy(week_monday(utc_date("event_ts")).alias("week_start"))
+           .agg(F.count(F.lit(1)).alias("pays"), F.sum("amount").cast("decimal(22,2)").alias("week_amount")))
+    prev = per.select(F.date_add("week_start", 7).alias("week_start"), F.col("week_amount").alias("prev_week_amount"))
+    out = per.join(prev, "week_start", "left")
+    change = (F.col("week_amount") - F.col("prev_week_amount")).cast("double") / F.col("prev_week_amount").cast("double")
+    return out.select("week_start", "pays", "week_amount", "prev_week_amount",
+                      F.when(F.col("prev_week_amount") != 0, change).alias("change_rate"))
+
+
+def weekly_gmv_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly paid turnover and its change against the week before."""
+    return week_over_week(order_events(spark, folder))
+
+
 MIN_PAIR_SUPPORT = 3
 
 
