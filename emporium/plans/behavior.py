@@ -12,6 +12,7 @@ from emporium.functions.web import ipv4_number
 from emporium.operators.adjacent import last_value_before
 from emporium.operators.dedup import drop_copies
 from emporium.operators.interval_join import range_lookup
+from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import bernoulli_sample, heavy_hitter_candidates
@@ -624,6 +625,35 @@ def channel_new_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return channel_acquisition(clean_rows(spark, folder, "log_id", "user_id", "event_ts", "action", "channel"))
 
 
+def view_to_buy_minutes(clean: DataFrame, goods_dim: DataFrame) -> DataFrame:
+    """Per level-1 category: (user, goods) pairs bought after being viewed, and the exact
+    median, 90th percentile and maximum of whole minutes from first view to first buy.
+
+    First view and first buy per (user, goods) come from one aggregate,
+    combined map-side; pairs bought without an earlier view are left out.
+    The category is joined once per pair, and the percentiles count distinct
+    minute values per category rather than sorting pairs.
+    """
+    a = F.col("action")
+    per = (clean.filter(F.col("user_id").isNotNull() & F.col("goods_id").isNotNull() & a.isin("pv", "buy"))
+           .groupBy("user_id", "goods_id")
+           .agg(F.min(F.when(a == "pv", F.unix_micros("event_ts"))).alias("_view"),
+                F.min(F.when(a == "buy", F.unix_micros("event_ts"))).alias("_buy"))
+           .filter(F.col("_buy") >= F.col("_view")))
+    minutes = F.floor((F.col("_buy") - F.col("_view")) / MICROS_PER_MINUTE).cast("long")
+    cats = goods_dim.select("goods_id", "cat1_id").filter(F.col("cat1_id").isNotNull())
+    pairs = per.select("goods_id", minutes.alias("minutes")).join(cats, "goods_id")
+    out = exact_percentiles(pairs, ["cat1_id"], "minutes", {"p50_minutes": 0.5, "p90_minutes": 0.9},
+                            count_col="pairs", max_col="max_minutes")
+    return out.select("cat1_id", "pairs", "p50_minutes", "p90_minutes", "max_minutes")
+
+
+def view_to_buy_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long shoppers look before buying: minutes from first view to first buy per level-1 category."""
+    return view_to_buy_minutes(clean_rows(spark, folder, "user_id", "goods_id", "action", "event_ts"),
+                               goods_dim_lookup(spark, folder))
+
+
 HESITANT_MIN_VIEWS = 3
 
 
