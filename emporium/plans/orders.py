@@ -368,6 +368,42 @@ def brand_sales_top10(spark: SparkSession, folder: str) -> DataFrame:
                        read_table(spark, folder, "goods"))
 
 
+# Lower bounds of the list-price bands (yuan); the last band is open-ended.
+PRICE_BAND_BOUNDS = (0, 50, 100, 200, 500, 1000)
+
+
+def price_band(price) -> Column:
+    """Band label of a list price: '0-50', '50-100', ..., '1000+'; 'unknown' when null."""
+    p = F.col(price) if isinstance(price, str) else price
+    bounds = PRICE_BAND_BOUNDS
+    label = F.lit(f"{bounds[-1]}+")
+    for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
+        label = F.when(p < hi, F.lit(f"{lo}-{hi}")).otherwise(label)
+    return F.when(p.isNull(), F.lit("unknown")).otherwise(label)
+
+
+def price_band_sales(details: DataFrame, events: DataFrame, goods: DataFrame) -> DataFrame:
+    """Per list-price band of the goods: goods sold, paid quantity, paid amount and paid orders.
+
+    Lines of paid orders are combined per (goods, order) first, so the
+    flash-sale item meets the goods table as one row per order.
+    """
+    paid = order_facts(events).filter(F.col("pay_ts").isNotNull()).select("order_id")
+    per = (details.join(paid, "order_id").groupBy("goods_id", "order_id")
+           .agg(F.sum("sku_num").alias("_qty"), F.sum(line_amount()).alias("_amount")))
+    banded = per.join(goods.select("goods_id", price_band("price").alias("price_band")), "goods_id", "left")
+    return (banded.groupBy(F.coalesce("price_band", F.lit("unknown")).alias("price_band"))
+            .agg(F.count_distinct("goods_id").alias("goods"), F.sum("_qty").cast("long").alias("quantity"),
+                 F.sum("_amount").cast("decimal(22,2)").alias("paid_amount"),
+                 F.count_distinct("order_id").alias("orders")))
+
+
+def price_band_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid sales per list-price band, which price ranges carry the turnover."""
+    return price_band_sales(read_table(spark, folder, "order_details"), order_events(spark, folder),
+                            read_table(spark, folder, "goods"))
+
+
 def rfm(events: DataFrame) -> DataFrame:
     pays = order_facts(events).filter(F.col("pay_ts").isNotNull())
     ref = events.filter(F.col("event_type") == "pay").agg(F.max(utc_date("event_ts"))).scalar()
