@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.time import utc_date
+from emporium.functions.time import utc_date, week_monday
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import drop_copies, latest_by
 from emporium.plans.tables import latest_version, write_version
@@ -339,6 +339,40 @@ def user_profile_tags(spark: SparkSession, folder: str) -> DataFrame:
     return profile_tags(users, clean, goods_dim_lookup(spark, folder), spend)
 
 
+def cohort_spend(cdc: DataFrame, events: DataFrame) -> DataFrame:
+    """Per registration-week cohort and week since registration: cohort size, paying users,
+    paid amount and the cohort's cumulative paid amount per registered user.
+
+    A user's registration is their first insert in the change feed; weeks
+    are ISO weeks (Monday start, UTC) and week 0 is the registration week.
+    Pay events before the registration week are left out. The running total
+    runs over a cohort's few weekly rows.
+    """
+    regs = (drop_copies(cdc).filter(F.col("op") == "c")
+            .groupBy("user_id").agg(F.min(F.struct("change_id", "change_ts")).alias("_c"))
+            .select("user_id", week_monday(utc_date(F.col("_c.change_ts"))).alias("cohort_week")))
+    sizes = regs.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    pays = (events.filter(F.col("event_type") == "pay")
+            .select("user_id", week_monday(utc_date("event_ts")).alias("_pw"), "amount")
+            .join(regs, "user_id")
+            .withColumn("week_offset", (F.date_diff("_pw", "cohort_week") / 7).cast("int"))
+            .filter(F.col("week_offset") >= 0))
+    per = (pays.groupBy("cohort_week", "week_offset")
+           .agg(F.count_distinct("user_id").alias("paying_users"),
+                F.sum("amount").cast("decimal(22,2)").alias("paid_amount"))
+           .join(sizes, "cohort_week"))
+    w = Window.partitionBy("cohort_week").orderBy("week_offset").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = F.sum("paid_amount").over(w).cast("double") / F.col("cohort_users")
+    return per.select("cohort_week", "week_offset", "cohort_users", "paying_users", "paid_amount",
+                      cumulative.alias("cumulative_per_user"))
+
+
+def cohort_weekly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend of each weekly sign-up cohort by weeks since registration (cohort lifetime value)."""
+    from emporium.plans.orders import order_events
+    return cohort_spend(read_table(spark, folder, "user_cdc"), order_events(spark, folder))
+
+
 def first_purchase(cdc: DataFrame, events: DataFrame) -> DataFrame:
     regs = (drop_copies(cdc).filter(F.col("op") == "c")
             .groupBy("user_id").agg(F.min(F.struct("change_id", "change_ts")).alias("_c"))
