@@ -654,6 +654,30 @@ def view_to_buy_latency(spark: SparkSession, folder: str) -> DataFrame:
                                goods_dim_lookup(spark, folder))
 
 
+def fav_conversion(clean: DataFrame) -> DataFrame:
+    """Per goods item: users who favourited it and how many of them bought it at or after their first favourite.
+
+    First favourite and last buy per (user, goods) come from one aggregate
+    combined map-side; the flash-sale item is one row per user, not a group
+    holding all its events.
+    """
+    a = F.col("action")
+    per = (clean.filter(F.col("user_id").isNotNull() & F.col("goods_id").isNotNull() & a.isin("fav", "buy"))
+           .groupBy("goods_id", "user_id")
+           .agg(F.min(F.when(a == "fav", F.col("event_ts"))).alias("_fav"),
+                F.max(F.when(a == "buy", F.col("event_ts"))).alias("_buy"))
+           .filter(F.col("_fav").isNotNull()))
+    return (per.groupBy("goods_id")
+            .agg(F.count(F.lit(1)).alias("fav_users"),
+                 F.count(F.when(F.col("_buy") >= F.col("_fav"), 1)).alias("bought_after_fav"))
+            .withColumn("fav_buy_rate", F.col("bought_after_fav") / F.col("fav_users")))
+
+
+def goods_fav_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each goods item's favouriting users who went on to buy it."""
+    return fav_conversion(clean_rows(spark, folder, "user_id", "goods_id", "action", "event_ts"))
+
+
 HESITANT_MIN_VIEWS = 3
 
 
