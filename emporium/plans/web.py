@@ -173,6 +173,23 @@ def approx_distinct_ips_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return approx_hourly_ips(parsed_requests(spark, folder))
 
 
+def not_found_routes(parsed: DataFrame, n: int = 10) -> DataFrame:
+    """The n route templates answered 404 most often, with the addresses and referring
+    requests hitting them: dead links to fix or redirect. Ties go to the route.
+    """
+    nf = parsed.filter(F.col("status") == 404)
+    per = (nf.groupBy(route("path").alias("route"))
+           .agg(F.count(F.lit(1)).alias("not_found"), F.count_distinct("ip").alias("ips"),
+                F.count(F.when(F.col("referer").isNotNull(), 1)).alias("referred")))
+    ranked = top_n(per, [F.col("not_found").desc(), F.col("route")], n)
+    return ranked.select(F.col("rank").cast("int"), "route", "not_found", "ips", "referred")
+
+
+def not_found_routes_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten routes most often answered 404 (dead links)."""
+    return not_found_routes(parsed_requests(spark, folder))
+
+
 def referer_domains(parsed: DataFrame, n: int = 10) -> DataFrame:
     per = (parsed.select(referer_domain("referer").alias("domain")).filter(F.col("domain").isNotNull())
            .groupBy("domain").agg(F.count(F.lit(1)).alias("requests")))
