@@ -678,6 +678,22 @@ def goods_fav_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return fav_conversion(clean_rows(spark, folder, "user_id", "goods_id", "action", "event_ts"))
 
 
+def active_days_histogram(clean: DataFrame) -> DataFrame:
+    """How many known users were active on exactly d distinct UTC days, for each d seen.
+
+    Distinct (user, day) first (map-side combined), then days per user, then
+    users per day count: three small aggregates, no per-user sort.
+    """
+    days = clean.filter(F.col("user_id").isNotNull()).select("user_id", "event_date").distinct()
+    per_user = days.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("active_days"))
+    return per_user.groupBy("active_days").agg(F.count(F.lit(1)).alias("users"))
+
+
+def user_active_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by number of days they used the app, the stickiness profile of the user base."""
+    return active_days_histogram(clean_rows(spark, folder, "user_id", "event_date"))
+
+
 HESITANT_MIN_VIEWS = 3
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.time import utc_date, week_monday
+from emporium.functions.time import MICROS_PER_HOUR, utc_date, week_monday
 from emporium.operators.runs import date_runs
 from emporium.sources.tables import read_table
 
@@ -104,3 +104,18 @@ def device_logins(logins: DataFrame) -> DataFrame:
 def login_device_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily login attempts, failures and users per device type (web, android, ios, mini program)."""
     return device_logins(read_table(spark, folder, "login_log"))
+
+
+def logins_by_hour(logins: DataFrame) -> DataFrame:
+    """Per UTC hour of day (0-23): successful logins, users logging in and failed attempts."""
+    hour = F.pmod(F.floor(F.unix_micros("login_ts") / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    ok = F.col("result") == "success"
+    return (logins.filter(F.col("login_ts").isNotNull()).groupBy(hour.alias("hour"))
+            .agg(F.count(F.when(ok, 1)).alias("logins"),
+                 F.count_distinct(F.when(ok, F.col("user_id"))).alias("users"),
+                 F.count(F.when(F.col("result") == "fail", 1)).alias("failures")))
+
+
+def login_hour_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """When users log in: logins, users and failures per hour of the day (UTC)."""
+    return logins_by_hour(read_table(spark, folder, "login_log"))
