@@ -694,6 +694,43 @@ def user_active_days_distribution(spark: SparkSession, folder: str) -> DataFrame
     return active_days_histogram(clean_rows(spark, folder, "user_id", "event_date"))
 
 
+NEW_GOODS_DAYS = 7
+
+
+def new_goods_week(clean: DataFrame, goods: DataFrame, days: int = NEW_GOODS_DAYS) -> DataFrame:
+    """For goods put on the shelf after the log begins: views, visitors (devices) and buyers in
+    the ``days`` days from shelving, and whether that span lies wholly inside the log.
+
+    The log's first and last event times are one aggregate row read by the
+    driver. Events meet only the new goods (a filtered goods table, whose
+    join strategy Spark picks from its size), and are then aggregated per
+    goods item.
+    """
+    start_us, end_us = clean.agg(F.min(F.unix_micros("event_ts")), F.max(F.unix_micros("event_ts"))).first()
+    span = days * MICROS_PER_DAY
+    shelf = F.unix_micros("on_shelf_ts")
+    fresh = goods.filter(shelf >= F.lit(start_us)).select("goods_id", "on_shelf_ts")
+    a = F.col("action")
+    ev = (clean.filter(a.isin("pv", "buy")).select("goods_id", "event_ts", "action", "device_id", "user_id")
+          .join(fresh, "goods_id")
+          .filter((F.unix_micros("event_ts") >= shelf) & (F.unix_micros("event_ts") < shelf + F.lit(span))))
+    per = (ev.groupBy("goods_id")
+           .agg(F.count(F.when(a == "pv", 1)).alias("views_7d"),
+                F.count_distinct(F.when(a == "pv", F.col("device_id"))).alias("visitors_7d"),
+                F.count_distinct(F.when(a == "buy", F.col("user_id"))).alias("buyers_7d")))
+    return (fresh.join(per, "goods_id", "left")
+            .select("goods_id", "on_shelf_ts",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("views_7d", "visitors_7d", "buyers_7d")],
+                    (shelf + F.lit(span) <= F.lit(end_us)).alias("full_week")))
+
+
+def new_goods_first_week(spark: SparkSession, folder: str) -> DataFrame:
+    """First-week traffic and buyers of goods shelved while the log runs (new arrivals)."""
+    return new_goods_week(clean_rows(spark, folder, "goods_id", "event_ts", "action", "device_id", "user_id"),
+                          read_table(spark, folder, "goods"))
+
+
 HESITANT_MIN_VIEWS = 3
 
 
