@@ -282,6 +282,25 @@ def channel_share(events: DataFrame) -> DataFrame:
     return per.withColumn("share", (F.col("amount") / total).cast("double"))
 
 
+def channel_daily(events: DataFrame) -> DataFrame:
+    """Per UTC pay date and payment channel: pay events, paying users, amount and the channel's share of the day.
+
+    The day's total is a window over that day's few channel rows.
+    """
+    pays = events.filter(F.col("event_type") == "pay")
+    per = (pays.groupBy(utc_date("event_ts").alias("pay_date"),
+                        F.coalesce("pay_channel", F.lit("unknown")).alias("pay_channel"))
+           .agg(F.count(F.lit(1)).alias("pays"), F.count_distinct("user_id").alias("users"),
+                F.sum("amount").cast("decimal(22,2)").alias("amount")))
+    day_total = F.sum("amount").over(Window.partitionBy("pay_date"))
+    return per.withColumn("day_share", (F.col("amount").cast("double") / day_total.cast("double")))
+
+
+def payment_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payments per channel with each channel's share of the day's paid amount."""
+    return channel_daily(order_events(spark, folder))
+
+
 def payment_channel_share(spark: SparkSession, folder: str) -> DataFrame:
     """Pay events, amount and amount share per payment channel."""
     return channel_share(order_events(spark, folder))
