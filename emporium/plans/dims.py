@@ -192,6 +192,20 @@ def cdc_change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return change_volume(read_table(spark, folder, "user_cdc"))
 
 
+def level_mix(users: DataFrame) -> DataFrame:
+    """Current users per user level (null kept as its own row), with each level's share of all users.
+
+    The share divides by a total taken over the per-level rows, a handful.
+    """
+    per = users.groupBy("user_level").agg(F.count(F.lit(1)).alias("users"))
+    return per.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy()))
+
+
+def user_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How the current user base spreads over membership levels, from the merged change feed."""
+    return level_mix(current_user_rows(read_table(spark, folder, "user_cdc")))
+
+
 def current_user_rows(cdc: DataFrame) -> DataFrame:
     return current_users(latest_user_changes(cdc))
 
