@@ -220,6 +220,20 @@ def host_error_rates(parsed: DataFrame) -> DataFrame:
             .withColumn("error_rate", F.col("errors_5xx") / F.col("requests")))
 
 
+def route_error_rates(parsed: DataFrame) -> DataFrame:
+    """Per route template: requests, 4xx and 5xx answers and the 5xx rate, which pages fail."""
+    return (parsed.groupBy(route("path").alias("route"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("status").between(400, 499), 1)).alias("errors_4xx"),
+                 F.count(F.when(F.col("status").between(500, 599), 1)).alias("errors_5xx"))
+            .withColumn("error_rate", F.col("errors_5xx") / F.col("requests")))
+
+
+def error_rate_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """4xx/5xx counts and 5xx rate per route template over the whole log."""
+    return route_error_rates(parsed_requests(spark, folder))
+
+
 def error_rate_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly 4xx/5xx counts and 5xx rate per web host."""
     return host_error_rates(parsed_requests(spark, folder))
