@@ -215,6 +215,22 @@ def decode(ids: Column, folder: str | None = None, named: bool = False) -> Colum
     return decode_ids(ids)
 
 
+def round_trip(text: Column, folder: str | None = None, named: bool = False) -> Column:
+    """A struct (ids, text): what :func:`encode` makes of a text, and what :func:`decode` makes of that.
+
+    One function for both, as Spark would encode twice for chained ones.
+    """
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        tokenizer = load(tokenizer_path(folder))
+        ids = [b"".join(tokenizer.encode(t.as_py() or "")) for t in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(("".join(tokenizer.decode(i, named)) for i in ids), pa.string())],
+            ["ids", "text"])
+
+    return there_and_back(text)
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """(doc_id, source, n_tokens, ids) for every row, repeated rows included."""
     ids = docs.select("doc_id", "source", encode(F.col("text"), folder).alias("ids"))
@@ -227,7 +243,6 @@ def _count(ids: Column) -> Column:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with checksums of their ids and of the text decoded from them."""
-    ids = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), named=True).alias("decoded"))
-    return both.select("doc_id", _count(F.col("ids")), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), named=True).alias("made"))
+    return docs.select("doc_id", _count(F.col("made.ids")), F.sha2("made.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("made.text").cast("binary"), 256).alias("decoded_sha256"))
