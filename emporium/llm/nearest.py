@@ -27,7 +27,7 @@ from emporium.sources.tables import read_table
 SAMPLE = 12_000
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 32_768
 BLOCK_QUERIES = 2048
 TARGET_RECALL = 0.97
 
@@ -152,8 +152,8 @@ def _rank_block(k: int):
         found = {"query": [], "entry": [], "score": []}
         if len(entries) and len(queries):
             x, ids = _matrix(entries["vector"]), entries["entry"].to_numpy()
-            for start in range(0, len(queries), 256):
-                part = queries.slice(start, 256)
+            for start in range(0, len(queries), 128):
+                part = queries.slice(start, 128)
                 scores = _matrix(part["vector"]) @ x.T
                 edge = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
                 row, col = np.nonzero(scores >= edge[:, None])  # with all that tie for the last place
@@ -192,8 +192,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = SAM
                                                    F.sort_array(F.collect_list("vec_id")).alias("ids")), "nearest-entries")
     total = entries.count()
     chosen = entries.orderBy(F.xxhash64("entry"), "entry").limit(sample).select("vector").toArrow()
-    # Partitions of about a thousand entries, as far as the sample can tell that many apart.
-    levels = int(np.clip(np.log2(max(1, total) / 1000), 0, np.log2(sample / 100)))
+    # Their number grows with the root of the data, as every partition searched costs a query k results; the
+    # sample can tell a hundredth of its size apart.
+    levels = int(np.clip(np.log2(max(1, total) ** 0.5 / 16), 0, np.log2(sample / 100)))
     router = (fit(_matrix(chosen["vector"]), levels, k) if len(chosen) else
               Router((np.zeros((0, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))))
     model = spark.sparkContext.broadcast(router)
