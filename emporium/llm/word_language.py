@@ -213,7 +213,9 @@ def _batches(texts: list[bytes]) -> Iterator[list[bytes]]:
 
 
 def predict(chain: Chain, texts: list[bytes]) -> tuple[list[str], list[float]]:
-    """Language and score of each text; ``und`` and 0 for texts without a letter."""
+    """Language and score of each text; ``und`` and 0 for texts without a letter, or if no language was learned."""
+    if not chain.langs:
+        return [UNKNOWN] * len(texts), [0.0] * len(texts)
     langs, scores = [], []
     for batch in _batches(texts):
         words = Words.of(batch)
