@@ -13,12 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# The errors that mean a table has no files yet; any other read error must not pass for an empty table.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def write_by_date(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` in folders by ``column``, each date in as few files as its size asks for.
+
+    Without the rebalancing every task of the stage before would write a
+    file of its own into every date. Spark splits dates that are too large
+    for one task.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
     """(version, rows of that version) or (0, None) for a table not yet written."""
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOT_WRITTEN:
+            raise
         return 0, None
     top = df.agg(F.max("version")).first()[0]
     if top is None:

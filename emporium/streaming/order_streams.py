@@ -2,158 +2,62 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emporium.functions.time import MICROS_PER_MINUTE, utc_date, utc_minute
 from emporium.session import new_run_dir
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import (drop_marker, latest_rows, read_keyed_snapshot, read_optional, run_available,
-                                      stream_end_marker, write_batch, write_keyed_snapshot)
-
-FAR_FUTURE = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
-# Order events may arrive hours late (about six hours behind the newest
-# event at worst in the shop's feed); the watermark trails the newest event
-# time by twice that before timers fire or late rows are dropped.
-WATERMARK_DELAY = "12 hours"
-# How long (event time) a half-finished record is kept waiting for its
-# other half after it has been reported.
-RETENTION_MICROS = 3 * 24 * 60 * MICROS_PER_MINUTE
-
-
-def _with_marker(spark: SparkSession, main: DataFrame, run_dir: str, name: str) -> DataFrame:
-    folder = f"{run_dir}/end_marker_{name}"
-    spark.createDataFrame([], main.schema).write.mode("append").parquet(folder)
-    marker = spark.readStream.schema(main.schema).option("maxFilesPerTrigger", "1").parquet(folder)
-    return main.withColumn("_eos", F.lit(False)).unionByName(marker.withColumn("_eos", F.lit(True)))
-
-
-def _close(spark: SparkSession, run_dir: str, name: str, schema, ts_col: str, values: dict) -> None:
-    stream_end_marker(spark, f"{run_dir}/end_marker_{name}", schema, {**values, ts_col: FAR_FUTURE})
-
-
-def _set_timer(state: GroupState, at_micros: int) -> bool:
-    """Arm an event-time timer; False when the watermark has already passed it."""
-    at_ms = at_micros // 1000
-    if at_ms <= state.getCurrentWatermarkMs():
-        return False
-    state.setTimeoutTimestamp(at_ms)
-    return True
-
+from emporium.streaming.sinks import (read_keyed_snapshot, read_optional, run_available, upsert_log_writer, write_batch,
+                                      write_keyed_snapshot)
 
 # ---------------------------------------------------------- order timeout
 
 PAY_DEADLINE_MICROS = 15 * MICROS_PER_MINUTE
-TIMEOUT_OUT = "order_id long, user_id long, create_us long, pay_us long, outcome string"
-TIMEOUT_STATE = "user_id long, create_us long, pay_us long, stage string"
+EARLIEST_SCHEMA = "order_id bigint, user_id bigint, create_us bigint, pay_us bigint, batch int"
 
 
-def _outcome(create_us, pay_us) -> str:
-    return "paid" if 0 <= pay_us - create_us <= PAY_DEADLINE_MICROS else "timeout"
+def _earliest(rows: DataFrame, create, pay) -> DataFrame:
+    return rows.groupBy("order_id").agg(F.min("user_id").alias("user_id"), F.min(create).alias("create_us"),
+                                        F.min(pay).alias("pay_us"))
 
 
-def _order_timer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: wait for the pay until create + 15 minutes (event time).
+def order_outcomes(earliest: DataFrame) -> DataFrame:
+    """Outcome per order from its earliest create and pay times."""
+    wait = F.col("pay_us") - F.col("create_us")
+    outcome = (F.when(F.col("create_us").isNull(), "pay_without_create")
+               .when(wait.between(0, PAY_DEADLINE_MICROS), "paid").otherwise("timeout"))
+    return earliest.select(
+        "order_id", "user_id", F.timestamp_micros("create_us").alias("create_ts"),
+        F.timestamp_micros("pay_us").alias("pay_ts"),
+        F.timestamp_micros(F.col("create_us") + PAY_DEADLINE_MICROS).alias("deadline"), outcome.alias("outcome"))
 
-    Emits 'paid' as soon as a pay lands inside the interval and forgets the
-    order; emits 'timeout' when the timer fires, then keeps a small record
-    for a retention period so that a late pay still fills pay_ts; emits
-    'pay_without_create' for a pay with no create yet, replaced if the create
-    shows up later.
-    """
-    order_id = int(key[0])
-
-    def out(user, c, p, outcome):
-        return pd.DataFrame({"order_id": [order_id], "user_id": [user], "create_us": [c], "pay_us": [p],
-                             "outcome": [outcome]}).astype({"user_id": "Int64", "create_us": "Int64", "pay_us": "Int64"})
-
-    if state.hasTimedOut:
-        user, c, p, stage = state.get
-        if stage == "waiting":
-            yield out(user, c, p, "timeout")
-            state.update((user, c, p, "timed_out"))
-            if not _set_timer(state, c + PAY_DEADLINE_MICROS + RETENTION_MICROS):
-                state.remove()
-        else:
-            state.remove()
-        return
-
-    user, c, p, stage = state.get if state.exists else (None, None, None, None)
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        if user is None:
-            user = int(pdf["user_id"].iloc[0])
-        creates = pdf.loc[pdf["event_type"] == "create", "ts_us"]
-        pays = pdf.loc[pdf["event_type"] == "pay", "ts_us"]
-        if len(creates):
-            c = int(creates.min()) if c is None else min(c, int(creates.min()))
-        if len(pays):
-            p = int(pays.min()) if p is None else min(p, int(pays.min()))
-
-    if c is not None and p is not None:
-        state.remove()
-        yield out(user, c, p, _outcome(c, p))
-    elif c is not None:
-        if stage == "timed_out":
-            state.update((user, c, None, stage))
-        elif _set_timer(state, c + PAY_DEADLINE_MICROS):
-            state.update((user, c, None, "waiting"))
-        else:
-            yield out(user, c, None, "timeout")
-            state.update((user, c, None, "timed_out"))
-            if not _set_timer(state, c + PAY_DEADLINE_MICROS + RETENTION_MICROS):
-                state.remove()
-    elif p is not None:
-        yield out(user, None, p, "pay_without_create")
-        state.update((user, None, p, "pay_only"))
-        if not _set_timer(state, p + RETENTION_MICROS):
-            state.remove()
-
-
-TIMEOUT_SCHEMA = ("order_id bigint, user_id bigint, create_ts timestamp, pay_ts timestamp, deadline timestamp, "
-                  "outcome string")
-
-
-def order_timeout_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None,
-                         close: bool = True) -> DataFrame:
+
+def order_timeout_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """Orders paid within 15 minutes, timed out, or paid without a create.
 
-    Redelivered events need no dedup: the state keeps earliest times only.
-    Every emitted row supersedes the order's previous row in the result log;
-    timed-out orders are also appended to a side output.
+    What has to be remembered of an order are its earliest create and pay. Each
+    micro-batch appends its own to a log, and reading takes the least of them.
+    Copies and late events in any later batch can't change that, so no state
+    waits for them: an order that is settled costs nothing more, and the
+    stream can stop and go on at any time. Orders timed out so far are also
+    written to a side output, one version per run.
     """
-    main = read_table_stream(spark, source, "order_events", max_files)
-    events = (_with_marker(spark, main, run_dir, "orders")
-              .filter(F.col("event_type").isin("create", "pay") | F.col("_eos"))
-              .withWatermark("event_ts", WATERMARK_DELAY).filter(drop_marker("event_ts"))
-              .select("order_id", "user_id", "event_type", "event_ts", F.unix_micros("event_ts").alias("ts_us")))
-    timed = events.groupBy("order_id").applyInPandasWithState(
-        _order_timer, TIMEOUT_OUT, TIMEOUT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    shaped = timed.select(
-        "order_id", "user_id", F.timestamp_micros("create_us").alias("create_ts"),
-        F.timestamp_micros("pay_us").alias("pay_ts"),
-        F.timestamp_micros(F.col("create_us") + PAY_DEADLINE_MICROS).alias("deadline"), "outcome")
+    events = (read_table_stream(spark, source, "order_events", max_files)
+              .filter(F.col("event_type").isin("create", "pay"))
+              .select("order_id", "user_id", "event_type", F.unix_micros("event_ts").alias("us")))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.cache()
-        write_batch(df, f"{run_dir}/orders", batch_id)
-        write_batch(df.filter(F.col("outcome") == "timeout"), f"{run_dir}/timed_out", batch_id)
-        df.unpersist()
+        kind = F.col("event_type")
+        write_batch(_earliest(df, F.when(kind == "create", F.col("us")), F.when(kind == "pay", F.col("us"))),
+                    f"{run_dir}/earliest", batch_id)
 
-    writer = shaped.writeStream.outputMode("update").foreachBatch(sink)
-    run_available(writer, f"{run_dir}/checkpoints/orders")
-    if close:
-        _close(spark, run_dir, "orders", main.schema, "event_ts",
-               {"event_id": -1, "order_id": -1, "user_id": -1, "event_type": "create"})
-        run_available(shaped.writeStream.outputMode("update").foreachBatch(sink), f"{run_dir}/checkpoints/orders")
-    log = read_optional(spark, f"{run_dir}/orders", TIMEOUT_SCHEMA + ", batch int")
-    return latest_rows(log, ["order_id"])
+    run_available(events.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/orders")
+    log = read_optional(spark, f"{run_dir}/earliest", EARLIEST_SCHEMA)
+    result = order_outcomes(_earliest(log, F.col("create_us"), F.col("pay_us")))
+    newest = log.agg(F.max("batch")).first()[0]
+    write_batch(result.filter(F.col("outcome") == "timeout"), f"{run_dir}/timed_out", newest or 0)
+    return result
 
 
 def stream_order_timeout(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,121 +68,52 @@ def stream_order_timeout(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------- pay reconciliation
 
 MATCH_WINDOW_MICROS = 30 * 1_000_000
-RECON_OUT = ("tx_no string, order_id long, pay_us long, receipt_us long, pay_cents long, receipt_cents long, "
-             "status string, final boolean")
-RECON_STATE = ("order_id long, pay_us long, pay_event long, pay_cents long, receipt_us long, receipt_cents long")
-
-
-def _opt_int(v):
-    return None if pd.isna(v) else int(v)
-
-
-def _reconcile(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction number: pair the shop's pay with the platform receipt.
-
-    A pair settles at once (matched within 30 seconds, else late_receipt)
-    and its state is dropped. A lone side is reported provisionally and kept
-    for the retention period; when its timer fires it is reported as final.
-    """
-    tx_no = key[0]
-
-    def out(s, status, final):
-        return pd.DataFrame({"tx_no": [tx_no], "order_id": [s[0]], "pay_us": [s[1]], "receipt_us": [s[4]],
-                             "pay_cents": [s[3]], "receipt_cents": [s[5]], "status": [status],
-                             "final": [final]}).astype({"order_id": "Int64", "pay_us": "Int64", "receipt_us": "Int64",
-                                                         "pay_cents": "Int64", "receipt_cents": "Int64"})
-
-    def lone_status(s):
-        return "pay_only" if s[1] is not None else "receipt_only"
-
-    if state.hasTimedOut:
-        s = state.get
-        state.remove()
-        yield out(s, lone_status(s), True)
-        return
-
-    s = list(state.get) if state.exists else [None] * 6
-    for pdf in batches:
-        pays = pdf[pdf["side"] == "pay"]
-        if len(pays):
-            best = pays.sort_values(["ts_us", "event_id"]).iloc[0]
-            cand = (int(best["ts_us"]), int(best["event_id"]))
-            if s[1] is None or cand < (s[1], s[2]):
-                s[0], s[1], s[2], s[3] = _opt_int(best["order_id"]), cand[0], cand[1], _opt_int(best["cents"])
-        recs = pdf[pdf["side"] == "receipt"]
-        if len(recs):
-            best = recs.sort_values("ts_us").iloc[0]
-            if s[4] is None or int(best["ts_us"]) < s[4]:
-                s[4], s[5] = int(best["ts_us"]), _opt_int(best["cents"])
-
-    if s[1] is not None and s[4] is not None:
-        state.remove()
-        status = "matched" if abs(s[4] - s[1]) <= MATCH_WINDOW_MICROS else "late_receipt"
-        yield out(s, status, True)
-        return
-    state.update(tuple(s))
-    lone_ts = s[1] if s[1] is not None else s[4]
-    if _set_timer(state, lone_ts + RETENTION_MICROS):
-        yield out(s, lone_status(s), False)
-    else:
-        state.remove()
-        yield out(s, lone_status(s), True)
-
-
-RECON_SCHEMA = ("tx_no string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, pay_amount decimal(12,2), "
-                "receipt_amount decimal(12,2), status string, amount_match boolean")
-
-
-def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None,
-                              close: bool = True) -> DataFrame:
+PAY_SIDE = "struct<us: bigint, event_id: bigint, order_id: bigint, amount: decimal(12,2)>"
+RECEIPT_SIDE = "struct<us: bigint, amount: decimal(12,2)>"
+
+
+def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per tx_no from logs of earliest pays (tx_no, pay) and receipts (tx_no, receipt)."""
+    both = (pays.select("tx_no", "pay", F.lit(None).cast(RECEIPT_SIDE).alias("receipt"))
+            .unionByName(receipts.select("tx_no", F.lit(None).cast(PAY_SIDE).alias("pay"), "receipt"))
+            .groupBy("tx_no").agg(F.min("pay").alias("pay"), F.min("receipt").alias("receipt")))
+    gap = F.abs(F.col("receipt.us") - F.col("pay.us"))
+    status = (F.when(F.col("receipt").isNull(), "pay_only").when(F.col("pay").isNull(), "receipt_only")
+              .when(gap <= MATCH_WINDOW_MICROS, "matched").otherwise("late_receipt"))
+    return both.select(
+        "tx_no", F.col("pay.order_id").alias("order_id"), F.timestamp_micros("pay.us").alias("pay_ts"),
+        F.timestamp_micros("receipt.us").alias("receipt_ts"), F.col("pay.amount").alias("pay_amount"),
+        F.col("receipt.amount").alias("receipt_amount"), status.alias("status"),
+        (F.col("pay.amount") == F.col("receipt.amount")).alias("amount_match"))
+
+
+def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """Shop pay events matched with payment receipts by transaction number.
 
-    Both feeds are one stream keyed by tx_no with one watermark. Amounts
-    travel as integer cents so equality is exact.
+    Both feeds append the earliest pay or receipt per transaction of each
+    micro-batch to a log of their own, and reading pairs the least of each.
+    Neither feed waits for the other, and copies in later batches change
+    nothing. Lone sides are also written to side outputs, one version per run.
     """
-    pays_raw = read_table_stream(spark, source, "order_events", max_files)
-    recs_raw = read_table_stream(spark, source, "pay_receipts", max_files)
-    pays = pays_raw.filter((F.col("event_type") == "pay") & F.col("tx_no").isNotNull()).select(
-        "tx_no", F.lit("pay").alias("side"), F.col("event_ts").alias("ts"), "order_id", "event_id",
-        (F.col("amount") * 100).cast("long").alias("cents"))
-    recs = recs_raw.select("tx_no", F.lit("receipt").alias("side"), F.col("receipt_ts").alias("ts"),
-                           F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("long").alias("event_id"),
-                           (F.col("amount") * 100).cast("long").alias("cents"))
-    # One watermark per feed: Spark's global watermark is the minimum, so a
-    # receipt feed running behind the pay feed never has its rows dropped
-    # as late because the pay feed has moved on.
-    pays_w = (_with_marker(spark, pays, run_dir, "recon_pays")
-              .withWatermark("ts", WATERMARK_DELAY).filter(drop_marker("ts")))
-    recs_w = (_with_marker(spark, recs, run_dir, "recon_receipts")
-              .withWatermark("ts", WATERMARK_DELAY).filter(drop_marker("ts")))
-    both = pays_w.unionByName(recs_w).select(
-        "tx_no", "side", "ts", F.unix_micros("ts").alias("ts_us"), "order_id", "event_id", "cents")
-    matched = both.groupBy("tx_no").applyInPandasWithState(
-        _reconcile, RECON_OUT, RECON_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    shaped = matched.select(
-        "tx_no", "order_id", F.timestamp_micros("pay_us").alias("pay_ts"),
-        F.timestamp_micros("receipt_us").alias("receipt_ts"),
-        (F.col("pay_cents").cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("pay_amount"),
-        (F.col("receipt_cents").cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("receipt_amount"), "status",
-        F.when(F.col("pay_cents").isNotNull() & F.col("receipt_cents").isNotNull(),
-               F.col("pay_cents") == F.col("receipt_cents")).alias("amount_match"), "final")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.cache()
-        write_batch(df.drop("final"), f"{run_dir}/result", batch_id)
-        final = df.filter(F.col("final"))
-        write_batch(final.filter(F.col("status") == "pay_only").drop("final"), f"{run_dir}/unmatched_pays", batch_id)
-        write_batch(final.filter(F.col("status") == "receipt_only").drop("final"), f"{run_dir}/unmatched_receipts",
-                    batch_id)
-        df.unpersist()
-
-    run_available(shaped.writeStream.outputMode("update").foreachBatch(sink), f"{run_dir}/checkpoints/recon")
-    if close:
-        for feed in ("recon_pays", "recon_receipts"):
-            _close(spark, run_dir, feed, pays.schema, "ts", {"tx_no": "", "side": "pay", "cents": 0})
-        run_available(shaped.writeStream.outputMode("update").foreachBatch(sink), f"{run_dir}/checkpoints/recon")
-    log = read_optional(spark, f"{run_dir}/result", RECON_SCHEMA + ", batch int")
-    return latest_rows(log, ["tx_no"])
+    pays = (read_table_stream(spark, source, "order_events", max_files)
+            .filter((F.col("event_type") == "pay") & F.col("tx_no").isNotNull())
+            .select("tx_no", F.struct(F.unix_micros("event_ts").alias("us"), "event_id", "order_id", "amount").alias("side")))
+    receipts = read_table_stream(spark, source, "pay_receipts", max_files).select(
+        "tx_no", F.struct(F.unix_micros("receipt_ts").alias("us"), "amount").alias("side"))
+    logs = []
+    for name, rows, kind in (("pay", pays, PAY_SIDE), ("receipt", receipts, RECEIPT_SIDE)):
+        write = upsert_log_writer(f"{run_dir}/{name}")
+
+        def sink(df: DataFrame, batch_id: int, name: str = name, write=write) -> None:
+            write(df.groupBy("tx_no").agg(F.min("side").alias(name)), batch_id)
+
+        run_available(rows.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/{name}")
+        logs.append(read_optional(spark, f"{run_dir}/{name}", f"tx_no string, {name} {kind}, batch int"))
+    result = reconcile(*logs)
+    newest = sum((log.agg(F.max("batch")).first()[0] or 0) for log in logs)
+    write_batch(result.filter(F.col("status") == "pay_only"), f"{run_dir}/unmatched_pays", newest)
+    write_batch(result.filter(F.col("status") == "receipt_only"), f"{run_dir}/unmatched_receipts", newest)
+    return result
 
 
 def stream_pay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

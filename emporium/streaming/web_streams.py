@@ -46,15 +46,17 @@ def hot_pages_stream(spark: SparkSession, source: str, run_dir: str, max_files:
                      n: int = 5) -> DataFrame:
     """Per ten-minute window sliding by five minutes, the n most viewed pages.
 
-    Raw lines are parsed inside the stream; unparsable lines simply yield no
-    row. The stream keeps (window, url) counts, combined per partition
+    Raw lines are parsed inside the stream; unparsable lines and lines dated
+    more than a day ahead of the clock yield no row. The stream keeps (window, url) counts, combined per partition
     before the shuffle, and writes each changed count to a replay-safe
     upsert log (update mode). Ranking runs when the report is read, over the
     newest count of each (window, url), since a window's top list can change
     with every batch until the watermark closes it.
     """
     lines = read_table_stream(spark, source, "access_log", max_files).select("line_id", "host", "line")
-    views = page_view_rows(parse_access_lines(lines)).withWatermark("req_ts", WATERMARK_DELAY)
+    # A line dated far ahead would push the watermark past all real ones.
+    plausible = F.col("req_ts") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY")
+    views = page_view_rows(parse_access_lines(lines)).filter(plausible).withWatermark("req_ts", WATERMARK_DELAY)
     writer = windowed_page_views(views).writeStream.outputMode("update")
     run_available(writer.foreachBatch(upsert_log_writer(f"{run_dir}/counts")), f"{run_dir}/checkpoints/counts")
     counts = latest_rows(read_optional(spark, f"{run_dir}/counts", HOT_PAGES_SCHEMA + ", batch int"),
