@@ -43,10 +43,6 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
-def add_seconds(ts, seconds: float) -> Column:
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(int(seconds * MICROS_PER_SECOND)))
-
-
 def week_monday(d) -> Column:
     """Monday of the ISO week (Monday to Sunday) holding date ``d``."""
     d = _col(d)

@@ -11,7 +11,7 @@ def _col(c) -> Column:
 
 
 # A dotted IPv4 address: four decimal parts of one to three digits.
-_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def ipv4_number(ip) -> Column:

@@ -32,13 +32,6 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def dense_order_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                     rank_col: str = "rank") -> DataFrame:
-    """Rank every row 1, 2, 3, ... within its group in ``order``."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row 1..N in ``order`` without funnelling rows into one task.
 

@@ -16,6 +16,7 @@ from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import bernoulli_sample, heavy_hitter_candidates
+from emporium.plans.tables import write_by_date
 from emporium.session import new_run_dir
 from emporium.sources.tables import read_table
 
@@ -73,7 +74,7 @@ def write_clean_behavior(raw: DataFrame, out: str) -> tuple[str, str]:
     The whole output is rebuilt from the input, so a rerun after a stop or
     over input with repeated rows leaves the same table.
     """
-    clean_behavior(raw).write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
+    write_by_date(clean_behavior(raw), f"{out}/events", "event_date")
     behavior_quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     return f"{out}/events", f"{out}/quarantine"
 

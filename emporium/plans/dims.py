@@ -288,7 +288,7 @@ def _quality_flags(users: DataFrame) -> DataFrame:
     email_ok = F.col("email").isNotNull() & F.coalesce(trimmed.rlike(_EMAIL), F.lit(False))
     return users.select(
         "user_id",
-        (~F.coalesce(F.col("phone").rlike(r"^[0-9]{11}$"), F.lit(False))).alias("bad_phone"),
+        (~F.coalesce(F.col("phone").rlike(r"^[0-9]{11}\z"), F.lit(False))).alias("bad_phone"),
         (~email_ok).alias("bad_email"),
         (email_ok & (F.col("email") != F.lower(trimmed))).alias("email_not_clean"),
         (~F.coalesce(F.col("gender").isin("F", "M"), F.lit(False))).alias("bad_gender"),

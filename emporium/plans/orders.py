@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from emporium.operators.dedup import drop_copies
 from emporium.operators.pairs import mirrored, pair_counts
 from emporium.operators.percentiles import bracketed_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
-from emporium.plans.tables import latest_version, write_version
+from emporium.plans.tables import latest_version, write_by_date, write_version
 from emporium.session import new_run_dir
 from emporium.sources.tables import read_table
 
@@ -20,13 +22,13 @@ EVENT_COLUMNS = ("event_id", "order_id", "user_id", "event_type", "amount", "tx_
                  "province", "event_ts")
 
 
-def distinct_order_events(raw: DataFrame) -> DataFrame:
-    """One row per event_id (redelivered copies are identical)."""
-    return drop_copies(raw)
+def distinct_order_events(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per event_id (redelivered copies are identical), with ``columns`` only if given."""
+    return drop_copies(raw.select("event_id", *columns) if columns else raw)
 
 
-def order_events(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_order_events(read_table(spark, folder, "order_events"))
+def order_events(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return distinct_order_events(read_table(spark, folder, "order_events"), columns)
 
 
 # -------------------------------------------------------------- ingestion
@@ -61,7 +63,7 @@ def ingest_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "order_events")
     out = new_run_dir(spark, "ingest_order_events")
-    valid_order_events(raw).write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
+    write_by_date(valid_order_events(raw), f"{out}/events", "event_date")
     order_event_quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS, "event_date")
 
@@ -148,7 +150,7 @@ def refunds_by_day(events: DataFrame) -> DataFrame:
 
 def refund_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily refunds: events, distinct orders and amount, over the deduplicated order events."""
-    return refunds_by_day(order_events(spark, folder))
+    return refunds_by_day(order_events(spark, folder, ("order_id", "event_type", "amount", "event_ts")))
 
 
 def line_amount() -> Column:
@@ -186,7 +188,7 @@ def wide_rows(spark: SparkSession, folder: str) -> DataFrame:
 def order_wide_build(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line wide fact table, written by order date."""
     out = new_run_dir(spark, "order_wide_build")
-    wide_rows(spark, folder).write.mode("overwrite").partitionBy("order_date").parquet(out)
+    write_by_date(wide_rows(spark, folder), out, "order_date")
     return spark.read.parquet(out).select(*WIDE_COLUMNS)
 
 
@@ -298,12 +300,12 @@ def channel_daily(events: DataFrame) -> DataFrame:
 
 def payment_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily payments per channel with each channel's share of the day's paid amount."""
-    return channel_daily(order_events(spark, folder))
+    return channel_daily(order_events(spark, folder, ("user_id", "event_type", "amount", "pay_channel", "event_ts")))
 
 
 def payment_channel_share(spark: SparkSession, folder: str) -> DataFrame:
     """Pay events, amount and amount share per payment channel."""
-    return channel_share(order_events(spark, folder))
+    return channel_share(order_events(spark, folder, ("event_type", "amount", "pay_channel")))
 
 
 STAGES = (("create_to_pay", "create", "pay"), ("pay_to_ship", "pay", "ship"), ("ship_to_receive", "ship", "receive"))
@@ -324,7 +326,7 @@ def stage_durations(events: DataFrame) -> DataFrame:
 
 def order_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Median and p90 time from create to pay, pay to ship and ship to receive."""
-    return stage_durations(order_events(spark, folder))
+    return stage_durations(order_events(spark, folder, ("order_id", "event_type", "event_ts")))
 
 
 def goods_refund_rate(details: DataFrame, events: DataFrame) -> DataFrame:
@@ -520,7 +522,7 @@ def month_to_date(events: DataFrame) -> DataFrame:
 
 def month_to_date_gmv(spark: SparkSession, folder: str) -> DataFrame:
     """Daily paid amount with its month-to-date running total."""
-    return month_to_date(order_events(spark, folder))
+    return month_to_date(order_events(spark, folder, ("event_type", "amount", "event_ts")))
 
 
 def week_over_week(events: DataFrame) -> DataFrame:
@@ -543,7 +545,7 @@ def week_over_week(events: DataFrame) -> DataFrame:
 
 def weekly_gmv_change(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly paid turnover and its change against the week before."""
-    return week_over_week(order_events(spark, folder))
+    return week_over_week(order_events(spark, folder, ("event_type", "amount", "event_ts")))
 
 
 MIN_PAIR_SUPPORT = 3

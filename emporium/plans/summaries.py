@@ -7,12 +7,16 @@ joining per-source aggregates: one shuffle, and no side can fan out.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.time import utc_date
+from emporium.functions.time import MICROS_PER_DAY, utc_date
 from emporium.plans.behavior import clean_behavior
 from emporium.plans.orders import distinct_order_events, line_amount, order_facts
+from emporium.plans.tables import write_by_date
+from emporium.session import new_run_dir
 from emporium.sources.tables import read_table
 
 USER_SUMMARY_COLUMNS = ("user_id", "summary_date", "pv", "fav", "cart", "buy", "goods", "logins", "failed_logins",
@@ -49,32 +53,37 @@ def user_daily(clean: DataFrame, logins: DataFrame, events: DataFrame) -> DataFr
             .select(*USER_SUMMARY_COLUMNS))
 
 
-def user_daily_inputs(spark: SparkSession, folder: str):
-    clean = clean_behavior(read_table(spark, folder, "behavior_log"), ("user_id", "event_date", "action", "goods_id"))
-    return (clean, read_table(spark, folder, "login_log"),
-            distinct_order_events(read_table(spark, folder, "order_events")))
+def user_daily_inputs(spark: SparkSession, folder: str, date: dt.date | None = None):
+    def rows(table: str, ts: str) -> DataFrame:
+        df = read_table(spark, folder, table)
+        if date is None:
+            return df
+        # A range over the stored timestamp, which the Parquet scan can use to skip row groups.
+        start = int(dt.datetime(date.year, date.month, date.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        first, end = (F.timestamp_micros(F.lit(us)) for us in (start, start + MICROS_PER_DAY))
+        return df.filter((F.col(ts) >= first) & (F.col(ts) < end))
+
+    return (clean_behavior(rows("behavior_log", "event_ts"), ("user_id", "event_date", "action", "goods_id")),
+            rows("login_log", "login_ts"),
+            distinct_order_events(rows("order_events", "event_ts"), ("user_id", "event_type", "amount", "event_ts")))
 
 
 def write_user_daily(spark: SparkSession, folder: str, out: str, date: str | None = None) -> None:
-    """Write the summary partitioned by summary_date; with ``date`` only that partition is replaced.
+    """Write the summary by summary_date; with ``date`` (yyyy-mm-dd) only that date is replaced.
 
-    Inputs are filtered to the date before aggregating (the filters reach
-    the Parquet scans), and dynamic partition overwrite leaves every other
-    date's files untouched.
+    Only the date's rows are read, and only its folder is written. A date
+    without source rows ends up empty, whatever it held before.
     """
-    clean, logins, events = user_daily_inputs(spark, folder)
-    if date is not None:
-        d = F.to_date(F.lit(date))
-        clean = clean.filter(F.col("event_date") == d)
-        logins = logins.filter(utc_date("login_ts") == d)
-        events = events.filter(utc_date("event_ts") == d)
-    (user_daily(clean, logins, events).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("summary_date").parquet(out))
+    if date is None:
+        write_by_date(user_daily(*user_daily_inputs(spark, folder)), out, "summary_date")
+        return
+    day = dt.date.fromisoformat(date)
+    (user_daily(*user_daily_inputs(spark, folder, day)).drop("summary_date").coalesce(1)
+     .write.mode("overwrite").parquet(f"{out}/summary_date={day.isoformat()}"))
 
 
 def user_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and day: app actions, logins, orders and paid amount."""
-    from emporium.session import new_run_dir
     out = new_run_dir(spark, "user_daily_summary")
     write_user_daily(spark, folder, out)
     return spark.read.parquet(out).select(*USER_SUMMARY_COLUMNS)
@@ -100,11 +109,10 @@ def goods_daily(clean: DataFrame, details: DataFrame, events: DataFrame) -> Data
 
 def goods_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per goods item and day: views, visitors, carts, buys and paid sales, written by date."""
-    from emporium.session import new_run_dir
     out = new_run_dir(spark, "goods_daily_summary")
     df = goods_daily(clean_behavior(read_table(spark, folder, "behavior_log"),
                                     ("goods_id", "event_date", "action", "user_id")),
                      read_table(spark, folder, "order_details"),
                      distinct_order_events(read_table(spark, folder, "order_events")))
-    df.write.mode("overwrite").partitionBy("summary_date").parquet(out)
+    write_by_date(df, out, "summary_date")
     return spark.read.parquet(out).select(*GOODS_SUMMARY_COLUMNS)

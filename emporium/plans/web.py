@@ -11,6 +11,7 @@ from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import top_n
 from emporium.operators.sessions import assign_sessions
+from emporium.plans.tables import write_by_date
 from emporium.session import new_run_dir
 from emporium.sources.access_log import access_quarantine, parse_access_lines
 from emporium.sources.tables import read_table, spread_small_input
@@ -31,7 +32,7 @@ def page_views(parsed: DataFrame) -> DataFrame:
 def write_parsed_requests(raw: DataFrame, out: str) -> tuple[str, str]:
     """Write parsed rows partitioned by UTC request date and the quarantine beside them."""
     parsed = parse_access_lines(raw).withColumn("req_date", utc_date("req_ts"))
-    parsed.write.mode("overwrite").partitionBy("req_date").parquet(f"{out}/requests")
+    write_by_date(parsed, f"{out}/requests", "req_date")
     access_quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     return f"{out}/requests", f"{out}/quarantine"
 

@@ -8,12 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHOP_TABLES = (
-    "behavior_log", "access_log", "login_log", "ad_log", "goods", "category",
-    "ip_ranges", "user_cdc", "order_events", "order_details", "pay_receipts",
-)
-TEXT_TABLES = ("documents",)
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
