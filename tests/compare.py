@@ -19,8 +19,9 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        if glob.glob(f"{folder}/{t}*.parquet"):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}*.parquet')")
+        files = glob.glob(f"{folder}/{t}.parquet") + sorted(glob.glob(f"{folder}/{t}-*.parquet"))
+        if files:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet({files})")
     return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
