@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.time import utc_date, utc_hour
+from emporium.functions.time import MICROS_PER_HOUR, utc_date, utc_hour
+from emporium.operators.adjacent import last_value_before
 from emporium.operators.dedup import drop_copies
 from emporium.operators.ranking import top_n_per_group
+from emporium.plans.orders import order_events
 from emporium.sources.tables import read_table
 from emporium.streaming.ad_streams import BLACKLIST_CLICKS, CLICK_COLUMNS, province_counts
 
@@ -58,3 +60,35 @@ def hourly_ad_clicks(clicks: DataFrame) -> DataFrame:
 def ad_clicks_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly clicks, clickers and guest clicks per ad over the deduplicated click log."""
     return hourly_ad_clicks(clean_clicks(read_table(spark, folder, "ad_log")))
+
+
+def credit_orders(clicks: DataFrame, events: DataFrame) -> DataFrame:
+    """Paid orders per ad that their buyer clicked last before paying; a null ad holds the orders without one.
+
+    Clicks and payments are one timeline per user. At equal times the payment
+    comes first, as only earlier clicks count.
+    """
+    pays = (events.filter(F.col("event_type") == "pay").groupBy("order_id")
+            .agg(F.min(F.struct("event_ts", "event_id", "user_id", "amount")).alias("p"))
+            .select("p.user_id", F.col("p.event_ts").alias("ts"), F.lit(-1).cast("long").alias("click_id"),
+                    F.lit(None).cast(clicks.schema["ad_id"].dataType).alias("ad_id"), "order_id", "p.amount"))
+    known = clicks.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("click_ts").alias("ts"), "click_id", "ad_id", F.lit(None).cast("long").alias("order_id"),
+        F.lit(None).cast("decimal(12,2)").alias("amount"))
+    credited = last_value_before(pays.unionByName(known), ["user_id"], F.unix_micros("ts"), "click_id", "ad_id",
+                                 24 * MICROS_PER_HOUR, "last_ad").filter(F.col("order_id").isNotNull())
+    sales = credited.select(F.col("last_ad").alias("ad_id"), F.lit(0).cast("long").alias("click"), "order_id", "user_id",
+                            "amount")
+    shown = clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("click")).select(
+        "ad_id", "click", F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("long").alias("user_id"),
+        F.lit(None).cast("decimal(12,2)").alias("amount"))
+    return (sales.unionByName(shown).groupBy("ad_id")
+            .agg(F.sum("click").alias("clicks"), F.count("order_id").alias("orders"),
+                 F.count_distinct("user_id").alias("buyers"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("amount")))
+
+
+def ad_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ads bring sales: orders, buyers and amount by the last ad clicked before paying."""
+    clicks = drop_copies(read_table(spark, folder, "ad_log").select("click_id", "click_ts", "user_id", "ad_id"))
+    return credit_orders(clicks, order_events(spark, folder, ("order_id", "user_id", "event_type", "amount", "event_ts")))

@@ -192,6 +192,29 @@ def order_wide_build(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*WIDE_COLUMNS)
 
 
+def amount_audit(details: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders whose lines, total and payment disagree, or that lack lines or events."""
+    cost = F.col("sku_num") * F.col("sale_price") - F.coalesce("coupon_reduce", F.lit(0))
+    unpriced = F.max(F.col("sale_price").isNull())
+    lines = details.groupBy("order_id").agg(
+        F.when(~unpriced, F.sum(cost)).cast("decimal(32,2)").alias("line_total"), F.lit(True).alias("_lines"))
+    t = F.col("event_type")
+    first = {k: F.min(F.when(t == k, F.struct("event_ts", "event_id", "amount")))["amount"] for k in ("create", "pay")}
+    totals = events.groupBy("order_id").agg(first["create"].alias("order_amount"), first["pay"].alias("paid_amount"),
+                                            F.lit(True).alias("_events"))
+    both = lines.join(totals, "order_id", "full_outer").select(
+        "order_id", F.col("_lines").isNotNull().alias("has_lines"), F.col("_events").isNotNull().alias("has_events"),
+        "line_total", "order_amount", "paid_amount", (F.col("line_total") == F.col("order_amount")).alias("lines_match"),
+        (F.col("paid_amount") == F.col("order_amount")).alias("paid_match"))
+    return both.filter("NOT has_lines OR NOT has_events OR NOT lines_match OR NOT paid_match")
+
+
+def order_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders to look into before sales figures are reported."""
+    return amount_audit(read_table(spark, folder, "order_details"),
+                        order_events(spark, folder, ("order_id", "event_type", "amount", "event_ts")))
+
+
 # ------------------------------------------------------------ order state
 
 STATE_COLUMNS = ("order_id", "user_id", "status", "status_ts", "create_ts", "pay_ts", "cancel_ts", "ship_ts",
