@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emporium.functions.time import utc_date, week_monday
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.dedup import drop_copies, latest_by
-from emporium.plans.tables import latest_version, write_version
-from emporium.session import new_run_dir
+from emporium.plans.tables import merge_rows, stored_rows
+from emporium.session import new_run_dir, table_root
 from emporium.sources.tables import read_table
 
 # Change ids handled per task and user when walking a user's changes in order.
@@ -132,24 +132,19 @@ def current_users(latest: DataFrame) -> DataFrame:
         *IMAGE_COLUMNS, F.col("change_ts").alias("updated_ts"), F.col("change_id").alias("last_change_id"))
 
 
-def merge_user_changes(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
+def merge_user_changes(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
     """Merge a batch of changes into the persistent user table; returns current users.
 
-    The stored version holds the latest change per user (tombstones too), so
-    merging is ``latest(stored + batch)``: any split or order of the feed, or
+    The table holds the latest change per user (tombstones too), so merging
+    is ``latest(stored + batch)``: any split or order of the feed, or
     replaying a batch, ends in the same table.
     """
-    version, stored = latest_version(spark, table_root)
-    batch = changes.select("change_id", "op", *IMAGE_COLUMNS, "change_ts")
-    merged = latest_user_changes(batch if stored is None else stored.unionByName(batch))
-    write_version(merged, table_root, version + 1)
-    return current_users(latest_version(spark, table_root)[1])
+    return current_users(merge_rows(spark, root, latest_user_changes(changes), latest_user_changes))
 
 
 def user_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current user table after applying the whole change feed."""
-    root = new_run_dir(spark, "user_dim_merge")
-    return merge_user_changes(spark, root, read_table(spark, folder, "user_cdc"))
+    return merge_user_changes(spark, table_root(spark, "user_dim_merge"), read_table(spark, folder, "user_cdc"))
 
 
 def province_gender_mix(users: DataFrame) -> DataFrame:
@@ -210,46 +205,54 @@ def current_user_rows(cdc: DataFrame) -> DataFrame:
     return current_users(latest_user_changes(cdc))
 
 
+CHANGE_COLUMNS = ("change_id", "op", *IMAGE_COLUMNS, "change_ts")
+HISTORY_COLUMNS = ("user_id", "change_id", *IMAGE_COLUMNS[1:], "valid_from", "valid_to", "is_current")
+
+
 def history_rows(changes: DataFrame) -> DataFrame:
-    """Zipper rows: every non-delete version with its validity interval.
+    """Zipper rows: every change with its validity interval and its ``op``.
 
     ``changes`` may hold copies. Each change's valid_to is the change_ts of
     the user's next change by change_id, found per user and block of change
     ids, so a user with a huge share of the feed is spread over many tasks.
+    Deletes are kept: they end the interval before them, and a late change
+    needs to find them. They are never current.
     """
-    ch = drop_copies(changes)
-    nxt = neighbour_in_order(ch, ["user_id"], F.col("change_id"), "change_id", ["change_ts"], CHANGE_ID_BLOCK,
-                             prefix="next_", following=True)
-    return (nxt.withColumnRenamed("next_change_ts", "valid_to")
-            .filter(F.col("op") != "d")
-            .select("user_id", "change_id", *IMAGE_COLUMNS[1:], F.col("change_ts").alias("valid_from"),
-                    "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    nxt = neighbour_in_order(drop_copies(changes), ["user_id"], F.col("change_id"), "change_id", ["change_ts"],
+                             CHANGE_ID_BLOCK, prefix="next_", following=True)
+    current = F.col("next_change_ts").isNull() & (F.col("op") != "d")
+    return nxt.select("user_id", "change_id", *IMAGE_COLUMNS[1:], F.col("change_ts").alias("valid_from"),
+                      F.col("next_change_ts").alias("valid_to"), current.alias("is_current"), "op")
 
 
-HISTORY_COLUMNS = ("user_id", "change_id", *IMAGE_COLUMNS[1:], "valid_from", "valid_to", "is_current")
+def newest_history(rows: DataFrame) -> DataFrame:
+    """The history of each user as the last merge that touched the user wrote it."""
+    newest = rows.groupBy(F.col("user_id").alias("_user")).agg(F.max("version").alias("_newest"))
+    current = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("version") == F.col("_newest"))
+    return rows.join(newest, current, "left_semi").select(*HISTORY_COLUMNS, "op")
 
 
-def extend_user_history(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
-    """Add a batch of changes (for example one day) to the stored history.
+def extend_user_history(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Add a batch of changes (for example one day) to the stored history; returns all versions of all users.
 
-    The stored version keeps every change, deletes included, as
-    (change_id, op, image, change_ts). Users untouched by the batch keep
-    their rows; touched users are recomputed from their stored and new
-    changes, so a late change splits the interval it falls into exactly as a
-    full rebuild would.
+    Only users in the batch are computed and written, from their stored and
+    new changes, so a late change splits the interval it falls into exactly
+    as a full rebuild would.
     """
-    cols = ["change_id", "op", *IMAGE_COLUMNS, "change_ts"]
-    version, stored = latest_version(spark, table_root)
-    batch = drop_copies(changes.select(*cols))
-    all_changes = batch if stored is None else drop_copies(stored.select(*cols).unionByName(batch))
-    write_version(all_changes, table_root, version + 1)
-    return history_rows(latest_version(spark, table_root)[1]).select(*HISTORY_COLUMNS)
+    batch = changes.select(*CHANGE_COLUMNS)
+    stored = stored_rows(spark, root)[1]
+    if stored is not None:
+        users = batch.select(F.col("user_id").alias("_touched")).distinct()
+        touched = stored.join(users, F.col("user_id").eqNullSafe(F.col("_touched")), "left_semi")
+        batch = batch.unionByName(newest_history(touched).withColumnRenamed("valid_from", "change_ts")
+                                  .select(*CHANGE_COLUMNS))
+    history = merge_rows(spark, root, history_rows(batch), newest_history)
+    return history.filter(F.col("op") != "d").select(*HISTORY_COLUMNS)
 
 
 def user_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """User history (zipper) table built from the change feed."""
-    root = new_run_dir(spark, "user_scd2_history")
-    return extend_user_history(spark, root, read_table(spark, folder, "user_cdc"))
+    return extend_user_history(spark, table_root(spark, "user_scd2_history"), read_table(spark, folder, "user_cdc"))
 
 
 def level_changes(cdc: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from emporium.operators.dedup import drop_copies
 from emporium.operators.pairs import mirrored, pair_counts
 from emporium.operators.percentiles import bracketed_percentiles
 from emporium.operators.ranking import top_n, top_n_per_group
-from emporium.plans.tables import latest_version, write_by_date, write_version
-from emporium.session import new_run_dir
+from emporium.plans.tables import merge_rows, write_by_date
+from emporium.session import new_run_dir, table_root
 from emporium.sources.tables import read_table
 
 EVENT_TYPES = ("create", "pay", "cancel", "ship", "receive", "refund")
@@ -245,19 +245,14 @@ def order_state_view(state: DataFrame) -> DataFrame:
                         F.col("_pay.amount").cast("decimal(12,2)").alias("paid_amount"))
 
 
-def merge_order_events(spark: SparkSession, table_root: str, events: DataFrame) -> DataFrame:
+def merge_order_events(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
     """Merge a batch of events into the persistent order-state table.
 
     Every field is a min or max over events, so ``merge(state, batch)``
     equals a single run over all events whatever the batches, their order or
-    repeats. The stored version keeps the tie-break fields (event ids).
+    repeats. The stored rows keep the tie-break fields (event ids).
     """
-    version, stored = latest_version(spark, table_root)
-    parts = _state_partials(events)
-    if stored is not None:
-        parts = parts.unionByName(stored)
-    write_version(_merge_partials(parts), table_root, version + 1)
-    return order_state_view(latest_version(spark, table_root)[1])
+    return order_state_view(merge_rows(spark, root, _merge_partials(_state_partials(events)), _merge_partials))
 
 
 def order_status(events: DataFrame) -> DataFrame:
@@ -266,8 +261,7 @@ def order_status(events: DataFrame) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per order merged into a persistent table."""
-    root = new_run_dir(spark, "order_status_upsert")
-    return merge_order_events(spark, root, read_table(spark, folder, "order_events"))
+    return merge_order_events(spark, table_root(spark, "order_status_upsert"), read_table(spark, folder, "order_events"))
 
 
 # -------------------------------------------------------------- reports

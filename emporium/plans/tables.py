@@ -1,20 +1,25 @@
-"""Versioned tables for jobs that merge new input into earlier results.
+"""Tables for jobs that merge new input into earlier results.
 
-A table is a folder partitioned by ``version``. A merge reads the newest
-version, combines it with new rows and appends the result as the next
-version. Spark only moves a version's files into place when its job commits,
-so a run stopped half-way leaves no visible partial version: rerunning
-starts again from the last complete one and nothing is lost or doubled.
+A merge writes only the keys that its input touches, to a folder of its own,
+and then adds that folder to the table's list of commits. Readers combine the
+listed folders. Every ``FULL_EVERY``-th merge writes the whole table, so a
+reader never combines more folders than that. A run stopped half-way has
+added nothing to the list: rerunning it neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 # The errors that mean a table has no files yet; any other read error must not pass for an empty table.
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+COMMIT_SCHEMA = "version int, folder string"
+FULL_EVERY = 30
 
 
 def write_by_date(df: DataFrame, path: str, column: str) -> None:
@@ -27,19 +32,42 @@ def write_by_date(df: DataFrame, path: str, column: str) -> None:
     df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """(version, rows of that version) or (0, None) for a table not yet written."""
+def stored_rows(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """(number of merges so far, rows to combine), or (0, None) for a table not yet written.
+
+    The rows are those of the last full merge and of the merges since; column
+    ``version`` tells which merge wrote a row.
+    """
     try:
-        df = spark.read.parquet(root)
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
     except AnalysisException as error:
         if error.getCondition() not in NOT_WRITTEN:
             raise
         return 0, None
-    top = df.agg(F.max("version")).first()[0]
-    if top is None:
+    recent = commits.orderBy(F.col("version").desc()).limit(FULL_EVERY).collect()
+    if not recent:
         return 0, None
-    return int(top), df.filter(F.col("version") == top).drop("version")
+    top = recent[0].version
+    live = [c.folder for c in recent if c.version >= top - top % FULL_EVERY]
+    return top, spark.read.parquet(*[f"{root}/rows/{folder}" for folder in live])
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(root)
+def merge_rows(spark: SparkSession, root: str, batch: DataFrame,
+               combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``batch`` to the table at ``root``; returns the whole table, combined.
+
+    ``combine`` turns rows of several merges into one state per key. It must
+    give the same result when it is applied to its own output together with
+    newer rows. A table has one writer at a time.
+    """
+    top, stored = stored_rows(spark, root)
+    version = top + 1
+    rows = batch.withColumn("version", F.lit(version))
+    full = version % FULL_EVERY == 0
+    if full and stored is not None:
+        rows = combine(stored.unionByName(rows)).withColumn("version", F.lit(version))
+    folder = uuid.uuid4().hex
+    rows.write.parquet(f"{root}/rows/{folder}")
+    commit = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+    commit.write.mode("append").parquet(f"{root}/commits")
+    return combine(stored_rows(spark, root)[1])

@@ -88,3 +88,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/emporium/{job}/{uuid.uuid4().hex}"
+
+
+def table_root(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps tables and checkpoints that its next run continues.
+
+    That is a folder below the setting ``spark.emporium.tables``. Where it is
+    unset, each run starts anew in a folder of its own.
+    """
+    tables = spark.conf.get("spark.emporium.tables", None)
+    return f"{tables.rstrip('/')}/{job}" if tables else new_run_dir(spark, job)

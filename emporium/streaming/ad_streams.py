@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.time import utc_date
-from emporium.session import new_run_dir
+from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
 from emporium.streaming.sinks import read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
 
@@ -96,9 +96,9 @@ def province_count_stream(spark: SparkSession, source: str, run_dir: str, max_fi
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Users clicking one ad 100 or more times in a day, kept in a persistent table."""
-    return blacklist_stream(spark, folder, new_run_dir(spark, "stream_ad_blacklist"))
+    return blacklist_stream(spark, folder, table_root(spark, "stream_ad_blacklist"))
 
 
 def stream_ad_province_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily clicks per province, city and ad without blacklisted users."""
-    return province_count_stream(spark, folder, new_run_dir(spark, "stream_ad_province_counts"))
+    return province_count_stream(spark, folder, table_root(spark, "stream_ad_province_counts"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from emporium.operators.adjacent import neighbour_in_order
-from emporium.session import new_run_dir
+from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
 from emporium.streaming.sinks import read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
 
@@ -73,4 +73,4 @@ def login_alert_stream(spark: SparkSession, source: str, run_dir: str, max_files
 
 def stream_login_fail_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Two failed logins of one account within two seconds."""
-    return login_alert_stream(spark, folder, new_run_dir(spark, "stream_login_fail_alert"))
+    return login_alert_stream(spark, folder, table_root(spark, "stream_login_fail_alert"))

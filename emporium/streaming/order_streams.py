@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.time import MICROS_PER_MINUTE, utc_date, utc_minute
-from emporium.session import new_run_dir
+from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
 from emporium.streaming.sinks import (read_keyed_snapshot, read_optional, run_available, upsert_log_writer, write_batch,
                                       write_keyed_snapshot)
@@ -62,7 +62,7 @@ def order_timeout_stream(spark: SparkSession, source: str, run_dir: str, max_fil
 
 def stream_order_timeout(spark: SparkSession, folder: str) -> DataFrame:
     """Orders not paid within 15 minutes of creation, from the event stream."""
-    return order_timeout_stream(spark, folder, new_run_dir(spark, "stream_order_timeout"))
+    return order_timeout_stream(spark, folder, table_root(spark, "stream_order_timeout"))
 
 
 # ---------------------------------------------------- pay reconciliation
@@ -118,7 +118,7 @@ def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, ma
 
 def stream_pay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Pay events against payment receipts, with unmatched sides set aside."""
-    return pay_reconciliation_stream(spark, folder, new_run_dir(spark, "stream_pay_reconciliation"))
+    return pay_reconciliation_stream(spark, folder, table_root(spark, "stream_pay_reconciliation"))
 
 
 # ------------------------------------------------------------ gmv by minute
@@ -170,4 +170,4 @@ def gmv_minute_stream(spark: SparkSession, source: str, run_dir: str, max_files:
 
 def stream_gmv_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Minute-by-minute running paid turnover of each day."""
-    return gmv_minute_stream(spark, folder, new_run_dir(spark, "stream_gmv_by_minute"))
+    return gmv_minute_stream(spark, folder, table_root(spark, "stream_gmv_by_minute"))

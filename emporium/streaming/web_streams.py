@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.web import is_page_view, url_path
 from emporium.operators.ranking import top_n_per_group
-from emporium.session import new_run_dir
+from emporium.session import table_root
 from emporium.sources.access_log import parse_access_lines
 from emporium.sources.tables import read_table_stream
 from emporium.streaming.sinks import latest_rows, read_optional, run_available, upsert_log_writer
@@ -66,4 +66,4 @@ def hot_pages_stream(spark: SparkSession, source: str, run_dir: str, max_files:
 
 def stream_hot_pages_topn(spark: SparkSession, folder: str) -> DataFrame:
     """Top five most viewed web pages per ten-minute window sliding every five minutes."""
-    return hot_pages_stream(spark, folder, new_run_dir(spark, "stream_hot_pages_topn"))
+    return hot_pages_stream(spark, folder, table_root(spark, "stream_hot_pages_topn"))

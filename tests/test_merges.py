@@ -5,8 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from emporium.plans import dims, orders
+from emporium.plans import dims, orders, tables
 from emporium.plans.summaries import write_user_daily
+from emporium.plans.tables import merge_rows, stored_rows
 
 
 def _rows(df, key):
@@ -46,6 +47,45 @@ def test_history_daily_increments_equal_rebuild(spark, odd):
     for d in days:
         last = dims.extend_user_history(spark, root, cdc.filter(F.to_date("change_ts") == d))
     assert _rows(last, ["change_id"]) == _rows(full, ["change_id"])
+    merges, stored = stored_rows(spark, root)
+    assert merges == len(days)
+    current = dims.newest_history(stored).filter("is_current").select("user_id", "valid_from")
+    assert _rows(current, ["user_id"]) == _rows(full.filter("is_current").select("user_id", "valid_from"), ["user_id"])
+
+
+def test_history_merge_writes_only_touched_users(spark, odd):
+    cdc = spark.read.parquet(f"{odd}/user_cdc.parquet").filter("user_id IS NOT NULL")
+    root = _fresh("hist-c-")
+    dims.extend_user_history(spark, root, cdc)
+    one = cdc.limit(1).collect()[0].user_id
+    again = dims.extend_user_history(spark, root, cdc.filter(F.col("user_id") == one))
+    rewritten = stored_rows(spark, root)[1].filter("version = 2").select("user_id").distinct().collect()
+    assert [r.user_id for r in rewritten] == [one]
+    assert _rows(again, ["change_id"]) == _rows(dims.extend_user_history(spark, _fresh("hist-d-"), cdc), ["change_id"])
+
+
+def test_full_merges_replace_older_folders(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FULL_EVERY", 3)
+    root = _fresh("full-")
+
+    def largest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    for n in range(1, 8):
+        out = merge_rows(spark, root, spark.createDataFrame([(n % 4, n)], "k int, v int"), largest)
+        assert _rows(out, ["k"]) == sorted({m % 4: m for m in range(1, n + 1)}.items())
+        assert stored_rows(spark, root)[1].select("version").distinct().count() == (n if n < 3 else n % 3 + 1)
+
+
+def test_second_run_continues_the_named_table(spark, odd):
+    tables_at = _fresh("tables-")
+    spark.conf.set("spark.emporium.tables", tables_at)
+    try:
+        first = _rows(orders.order_status_upsert(spark, odd), ["order_id"])
+        assert _rows(orders.order_status_upsert(spark, odd), ["order_id"]) == first
+    finally:
+        spark.conf.unset("spark.emporium.tables")
+    assert stored_rows(spark, f"{tables_at}/order_status_upsert")[0] == 2
 
 
 def test_user_daily_recompute_one_date(spark, sf001):
