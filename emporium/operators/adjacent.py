@@ -11,7 +11,8 @@ most of the job. Here the key is split by buckets of a numeric order column:
    each bucket the last row of the key's previous bucket.
 
 The hottest key is spread over as many tasks as it has buckets, and the
-summaries are what stays per key.
+summaries are what stays per key. The rows of step 1 are stored, since both
+steps read them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.session import stored
+
 
 def neighbour_in_order(df: DataFrame, key: Sequence[str], order: Column, tiebreak: str, cols: Sequence[str],
                        bucket_width: int, prefix: str = "prev_", following: bool = False) -> DataFrame:
@@ -44,6 +47,7 @@ def neighbour_in_order(df: DataFrame, key: Sequence[str], order: Column, tiebrea
     for c in cols:
         ev = ev.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
 
+    ev = stored(ev, "neighbours")
     last = F.max(F.struct("_o", "_t", *cols)).alias("_last")
     summary = ev.groupBy(*key, "_b").agg(last)
     w_chain = Window.partitionBy(*key).orderBy("_b")
@@ -74,6 +78,7 @@ def last_value_before(df: DataFrame, key: Sequence[str], order: Column, tiebreak
     w_local = Window.partitionBy(*key, "_b").orderBy("_o", "_t")
     ev = ev.withColumn("_in", F.last(value, ignorenulls=True).over(
         w_local.rowsBetween(Window.unboundedPreceding, -1)))
+    ev = stored(ev, "neighbours")
     summary = ev.groupBy(*key, "_b").agg(
         F.max(F.when(F.col(value).isNotNull(), F.struct("_o", "_t", F.col(value).alias("_v")))).alias("_last"))
     w_chain = Window.partitionBy(*key).orderBy("_b")

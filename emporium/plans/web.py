@@ -10,7 +10,7 @@ from emporium.functions.web import client_type, ipv4_number, is_page_view, refer
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import top_n
-from emporium.operators.sessions import assign_sessions
+from emporium.operators.sessions import assign_sessions, summarise_sessions
 from emporium.plans.tables import write_by_date
 from emporium.session import new_run_dir
 from emporium.sources.access_log import access_quarantine, parse_access_lines
@@ -243,22 +243,13 @@ def error_rate_by_host(spark: SparkSession, folder: str) -> DataFrame:
 VISIT_GAP_SECONDS = 1800
 
 
-def sessionized_views(parsed: DataFrame) -> DataFrame:
-    """Page views tagged with their visit start; visitor = (ip, user_agent)."""
-    views = page_views(parsed).select("line_id", "ip", "user_agent", "req_ts", "path")
-    return assign_sessions(views, ["ip", "user_agent"], "req_ts", "line_id", VISIT_GAP_SECONDS)
-
-
 def visits(parsed: DataFrame) -> DataFrame:
-    tagged = sessionized_views(parsed)
-    first = F.min(F.struct("req_ts", "line_id", url_path("path").alias("url")))
-    last = F.max(F.struct("req_ts", "line_id", url_path("path").alias("url")))
-    return (tagged.groupBy("ip", "user_agent", "session_start")
-            .agg(F.max("req_ts").alias("session_end"), F.count(F.lit(1)).alias("views"),
-                 first.alias("_f"), last.alias("_l"))
-            .select("ip", "user_agent", "session_start", "session_end", "views",
-                    F.col("_f.url").alias("landing"), F.col("_l.url").alias("exit_url"),
-                    (F.col("views") == 1).alias("bounced")))
+    """Visits with their landing and exit pages; visitor = (ip, user_agent)."""
+    views = page_views(parsed).select("line_id", "ip", "user_agent", "req_ts", url_path("path").alias("url"))
+    found = summarise_sessions(views, ["ip", "user_agent"], "req_ts", "line_id", "url", VISIT_GAP_SECONDS)
+    return found.select("ip", "user_agent", "session_start", "session_end", F.col("events").alias("views"),
+                        F.col("first_url").alias("landing"), F.col("last_url").alias("exit_url"),
+                        (F.col("events") == 1).alias("bounced"))
 
 
 def web_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects. Time zone matters only for how
 # timestamps are displayed: all date and hour logic is computed from epoch
@@ -90,6 +90,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/emporium/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    For a frame that a job uses twice: its input is then read and prepared
+    once, and lost executors don't lose it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_root(spark: SparkSession, job: str) -> str:
     """Where ``job`` keeps tables and checkpoints that its next run continues.
 

@@ -16,7 +16,7 @@ def spark():
     session = build_session("emporium-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emporium-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-ckpt-"))
     yield session
 
 

@@ -10,7 +10,7 @@ from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import global_row_number
 from emporium.operators.runs import date_runs
-from emporium.operators.sessions import assign_sessions
+from emporium.operators.sessions import assign_sessions, summarise_sessions
 from emporium.operators.sketches import heavy_hitter_candidates
 
 T0 = dt.datetime(2026, 3, 2, 23, 50, 0)
@@ -179,3 +179,15 @@ def test_last_value_before_brute_force(spark):
             if v is not None:
                 last = v
     assert got == want
+
+
+def test_session_summaries_equal_sessions_of_events(spark):
+    rows = [(k, i, f"p{i % 5}", 1_772_000_000 + (i * i * 37 + i * 611) % 40_000) for i in range(120) for k in ("a", None)]
+    df = spark.createDataFrame(rows + [("a", 999, "lost", None)], "k string, id long, page string, s long")
+    df = df.withColumn("t", F.timestamp_seconds("s"))
+    got = summarise_sessions(df, ["k"], "t", "id", "page", 300)
+    place = F.struct("t", "id", "page")
+    want = (assign_sessions(df, ["k"], "t", "id", 300).groupBy("k", "session_start")
+            .agg(F.max("t"), F.count("*"), F.min(place)["page"], F.max(place)["page"]))
+    assert got.count() > 10
+    assert sorted(map(str, got.collect())) == sorted(str(r) for r in want.toDF(*got.columns).collect())
