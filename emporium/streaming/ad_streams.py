@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emporium.functions.time import utc_date
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
+from emporium.streaming.sinks import (on_dates, read_keyed_snapshot, read_optional, run_available, write_batch,
+                                      write_keyed_snapshot)
 
 BLACKLIST_CLICKS = 100
 CLICK_COLUMNS = ("click_id", "click_ts", "user_id", "ad_id", "province", "city")
@@ -16,7 +17,7 @@ STORED_SCHEMA = ("click_id bigint, click_ts timestamp, user_id bigint, ad_id big
                  "batch int, click_date date")
 BLACKLIST_SCHEMA = "user_id bigint, ad_id bigint, click_date date, clicks bigint, listed_at timestamp"
 BLACKLIST_KEY = "user_id bigint, ad_id bigint, click_date date"
-COUNTS_SCHEMA = "click_date date, province string, city string, ad_id bigint, clicks bigint"
+COUNTS_SCHEMA = "user_id bigint, click_date date, province string, city string, ad_id bigint, clicks bigint, batch int"
 
 
 def blacklist_rows(clicks: DataFrame, threshold: int = BLACKLIST_CLICKS) -> DataFrame:
@@ -32,66 +33,66 @@ def blacklist_rows(clicks: DataFrame, threshold: int = BLACKLIST_CLICKS) -> Data
                                                                      "listed_at")
 
 
-def province_counts(clicks: DataFrame, blacklisted_users: DataFrame) -> DataFrame:
-    kept = clicks.join(blacklisted_users, "user_id", "left_anti")
+def click_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per user, date, place and ad."""
     province = F.coalesce(F.lower(F.regexp_replace("province", r"^\s+|\s+$", "")), F.lit("unknown"))
-    return (kept.groupBy("click_date", province.alias("province"), F.coalesce("city", F.lit("unknown")).alias("city"),
-                         "ad_id").agg(F.count(F.lit(1)).alias("clicks")))
+    return (clicks.groupBy("user_id", "click_date", province.alias("province"),
+                           F.coalesce("city", F.lit("unknown")).alias("city"), "ad_id")
+            .agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def province_counts(counts: DataFrame, blacklisted_users: DataFrame) -> DataFrame:
+    """Clicks per date, place and ad, from counts per user, without blacklisted users."""
+    kept = counts.join(blacklisted_users, "user_id", "left_anti")
+    return kept.groupBy("click_date", "province", "city", "ad_id").agg(F.sum("clicks").alias("clicks"))
 
 
 def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> None:
-    """Store each click once, keep the blacklist and the per-province counts current.
-
-    Per batch: new clicks (click_id not stored yet) are stored by click date;
-    blacklist entries are recomputed for the (user, ad, date) keys the batch
-    touched; per-province counts are recomputed for the dates touched by the
-    batch or by any click of a user the batch blacklisted. All writes are
-    keyed by batch id, so the blacklist table survives restarts and a
-    replayed batch replaces its own output.
+    """Store each click once, count clicks per user, and keep the blacklist current.
+
+    Per batch: new clicks (click_id not stored yet) are stored by click date
+    and counted; blacklist entries are recomputed for the (user, ad, date)
+    keys the batch touched. Only the batch's dates are read. Counts are kept
+    per user, so a user blacklisted later is left out on read. All writes
+    are keyed by batch id, so the tables survive restarts and a replayed
+    batch replaces its own output.
     """
     stream = read_table_stream(spark, source, "ad_log", max_files).select(*CLICK_COLUMNS)
     store = f"{run_dir}/clicks"
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.dropDuplicates(["click_id"]).withColumn("click_date", utc_date("click_ts")).cache()
-        batch_dates = rows.select("click_date").distinct()
-        stored_all = read_optional(spark, store, STORED_SCHEMA).filter(F.col("batch") != batch_id).drop("batch")
-        # A copy repeats click_ts, hence its date: only the batch's dates are read (partition pruning).
-        stored = stored_all.join(batch_dates, "click_date", "left_semi")
+        stored = read_optional(spark, store, STORED_SCHEMA).filter(F.col("batch") != batch_id).drop("batch")
+        stored = on_dates(stored, rows.select("click_date"))  # a copy repeats click_ts, hence its date
         new = rows.join(stored.select("click_id"), "click_id", "left_anti")
         new.write.mode("overwrite").partitionBy("click_date").parquet(f"{store}/batch={batch_id}")
         # read the batch's stored clicks back rather than recomputing the anti-join for every use
         new_rows = spark.read.schema(STORED_SCHEMA.replace(", batch int", "")).parquet(f"{store}/batch={batch_id}") \
             .select(*CLICK_COLUMNS, "click_date")
-        allc = stored_all.unionByName(new_rows)
+        write_batch(click_counts(new_rows), f"{run_dir}/click_counts", batch_id)
 
         keys = rows.filter(F.col("user_id").isNotNull()).select("user_id", "ad_id", "click_date").distinct()
         touched = stored.unionByName(new_rows).join(keys, ["user_id", "ad_id", "click_date"], "left_semi")
-        listed = blacklist_rows(touched).cache()
-        write_keyed_snapshot(listed, keys, f"{run_dir}/blacklist", batch_id)
-
-        black = read_keyed_snapshot(spark, f"{run_dir}/blacklist", ["user_id", "ad_id", "click_date"],
-                                    BLACKLIST_SCHEMA, BLACKLIST_KEY).select("user_id").distinct()
-        new_users = listed.select("user_id").distinct()
-        dates = (rows.select("click_date")
-                 .unionByName(allc.join(new_users, "user_id", "left_semi").select("click_date")).distinct())
-        counts = province_counts(allc.join(dates, "click_date", "left_semi"), black)
-        write_keyed_snapshot(counts, dates, f"{run_dir}/province_counts", batch_id)
-        listed.unpersist()
+        write_keyed_snapshot(blacklist_rows(touched), keys, f"{run_dir}/blacklist", batch_id)
         rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/ads")
 
 
-def blacklist_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
-    ad_click_stream(spark, source, run_dir, max_files)
+def read_blacklist(spark: SparkSession, run_dir: str) -> DataFrame:
     return read_keyed_snapshot(spark, f"{run_dir}/blacklist", ["user_id", "ad_id", "click_date"], BLACKLIST_SCHEMA,
                                BLACKLIST_KEY)
 
 
+def blacklist_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
+    ad_click_stream(spark, source, run_dir, max_files)
+    return read_blacklist(spark, run_dir)
+
+
 def province_count_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     ad_click_stream(spark, source, run_dir, max_files)
-    return read_keyed_snapshot(spark, f"{run_dir}/province_counts", ["click_date"], COUNTS_SCHEMA, "click_date date")
+    counts = read_optional(spark, f"{run_dir}/click_counts", COUNTS_SCHEMA).filter(F.col("click_date").isNotNull())
+    return province_counts(counts, read_blacklist(spark, run_dir).select("user_id").distinct())
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
+from emporium.streaming.sinks import on_dates, read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
 
 ALERT_WINDOW_MICROS = 2 * MICROS_PER_SECOND
 LOGIN_COLUMNS = ("login_id", "user_id", "ip", "result", "login_ts")
@@ -59,8 +59,8 @@ def login_alert_stream(spark: SparkSession, source: str, run_dir: str, max_files
                 .distinct())
         span = (keys.unionByName(keys.select("user_id", F.date_sub("login_date", 1).alias("login_date")))
                 .distinct())
-        stored = read_optional(spark, store, STORED_SCHEMA).drop("batch").dropDuplicates(["login_id"])
-        attempts = stored.join(span, ["user_id", "login_date"], "left_semi")
+        stored = on_dates(read_optional(spark, store, STORED_SCHEMA).drop("batch"), span.select("login_date"))
+        attempts = stored.join(span, ["user_id", "login_date"], "left_semi").dropDuplicates(["login_id"])
         alerts = fail_pairs(attempts).join(keys, ["user_id", "login_date"], "left_semi")
         write_keyed_snapshot(alerts, keys, f"{run_dir}/alerts", batch_id)
         rows.unpersist()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emporium.functions.time import MICROS_PER_MINUTE, utc_date, utc_minute
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import (read_keyed_snapshot, read_optional, run_available, upsert_log_writer, write_batch,
-                                      write_keyed_snapshot)
+from emporium.streaming.sinks import (on_dates, read_keyed_snapshot, read_optional, run_available, upsert_log_writer,
+                                      write_batch, write_keyed_snapshot)
 
 # ---------------------------------------------------------- order timeout
 
@@ -157,7 +157,7 @@ def gmv_minute_stream(spark: SparkSession, source: str, run_dir: str, max_files:
         dates = rows.select("pay_date").distinct()
         stored = read_optional(spark, store, "event_id bigint, order_id bigint, amount decimal(12,2), "
                                              "event_ts timestamp, batch int, pay_date date")
-        older = stored.filter(F.col("batch") != batch_id).join(dates, "pay_date", "left_semi")
+        older = on_dates(stored.filter(F.col("batch") != batch_id), dates)
         new = rows.join(older.select("event_id"), "event_id", "left_anti")
         new.write.mode("overwrite").partitionBy("pay_date").parquet(f"{store}/batch={batch_id}")
         current = older.drop("batch").unionByName(new.select(*PAY_COLUMNS, "pay_date"))
