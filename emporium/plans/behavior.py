@@ -13,7 +13,7 @@ from emporium.operators.adjacent import last_value_before
 from emporium.operators.dedup import drop_copies
 from emporium.operators.interval_join import range_lookup
 from emporium.operators.percentiles import exact_percentiles
-from emporium.operators.ranking import top_n, top_n_per_group
+from emporium.operators.ranking import global_row_number, top_n, top_n_per_group
 from emporium.operators.sessions import assign_sessions
 from emporium.operators.sketches import bernoulli_sample, heavy_hitter_candidates
 from emporium.plans.tables import write_by_date
@@ -363,9 +363,17 @@ def province_top3_goods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pv_rank_change(clean: DataFrame) -> DataFrame:
+    """Goods ranked by views per date, with their rank of the date before.
+
+    A day's catalogue is too much for one task, so all (date, goods) rows are
+    numbered together, by date first; the rank is the distance to the date's
+    first number. The numbered rows are checkpointed, so the log is read once.
+    """
     per = _pv(clean).groupBy("event_date", "goods_id").agg(F.count(F.lit(1)).alias("pv"))
-    w = Window.partitionBy("event_date").orderBy(F.col("pv").desc(), F.col("goods_id"))
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    placed = global_row_number(per, [F.col("event_date"), F.col("pv").desc(), F.col("goods_id")], "_place")
+    days = placed.groupBy("event_date").agg(F.min("_place").alias("_first"))  # a row per calendar day
+    ranked = (placed.join(F.broadcast(days), "event_date")
+              .select("event_date", "goods_id", "pv", (F.col("_place") - F.col("_first") + 1).cast("int").alias("rank")))
     prev = ranked.select(F.date_add("event_date", 1).alias("event_date"), "goods_id",
                          F.col("rank").alias("prev_rank"))
     return (ranked.join(prev, ["event_date", "goods_id"], "left")
