@@ -720,13 +720,17 @@ def new_goods_week(clean: DataFrame, goods: DataFrame, days: int = NEW_GOODS_DAY
     shelf = F.unix_micros("on_shelf_ts")
     fresh = goods.filter(shelf >= F.lit(start_us)).select("goods_id", "on_shelf_ts")
     a = F.col("action")
-    ev = (clean.filter(a.isin("pv", "buy")).select("goods_id", "event_ts", "action", "device_id", "user_id")
+    who = F.when(a == "pv", F.col("device_id").cast("string")).otherwise(F.col("user_id").cast("string"))
+    ev = (clean.filter(a.isin("pv", "buy")).select("goods_id", "event_ts", "action", who.alias("who"))
           .join(fresh, "goods_id")
           .filter((F.unix_micros("event_ts") >= shelf) & (F.unix_micros("event_ts") < shelf + F.lit(span))))
-    per = (ev.groupBy("goods_id")
-           .agg(F.count(F.when(a == "pv", 1)).alias("views_7d"),
-                F.count_distinct(F.when(a == "pv", F.col("device_id"))).alias("visitors_7d"),
-                F.count_distinct(F.when(a == "buy", F.col("user_id"))).alias("buyers_7d")))
+    # One struct as the key: the rows then leave the join's partitions, so a hot item is counted by many tasks.
+    visitors = ev.groupBy(F.struct("goods_id", "action", "who").alias("k")).agg(F.count(F.lit(1)).alias("n")).select("k.*", "n")
+    known = F.col("who").isNotNull()
+    per = (visitors.groupBy("goods_id")
+           .agg(F.sum(F.when(a == "pv", F.col("n"))).alias("views_7d"),
+                F.count(F.when((a == "pv") & known, 1)).alias("visitors_7d"),
+                F.count(F.when((a == "buy") & known, 1)).alias("buyers_7d")))
     return (fresh.join(per, "goods_id", "left")
             .select("goods_id", "on_shelf_ts",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.time import utc_date, utc_hour
 from emporium.functions.web import client_type, ipv4_number, is_page_view, referer_domain, route, url_path
 from emporium.operators.interval_join import range_lookup
+from emporium.operators.page_rank import page_rank
 from emporium.operators.percentiles import exact_percentiles
 from emporium.operators.ranking import top_n
 from emporium.operators.sessions import assign_sessions, summarise_sessions
 from emporium.plans.tables import write_by_date
-from emporium.session import new_run_dir
+from emporium.session import new_run_dir, stored
 from emporium.sources.access_log import access_quarantine, parse_access_lines
 from emporium.sources.tables import read_table, spread_small_input
 
@@ -325,3 +326,29 @@ def route_transitions(parsed: DataFrame) -> DataFrame:
 def page_transition_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of next-page routes after each route within web visits."""
     return route_transitions(parsed_requests(spark, folder))
+
+
+SITE = "https://shop.example.com"
+
+
+def followed_links(parsed: DataFrame, site: str = SITE) -> DataFrame:
+    """Distinct links (source, target) between two pages of ``site`` that a visitor followed.
+
+    The referer of a page view is the source. Query strings are cut, and the
+    bare site is its front page ``/``.
+    """
+    after = F.substring("referer", len(site) + 1, 1 << 30)
+
+    def page(path) -> Column:
+        cut = url_path(path)
+        return F.when(cut == "", "/").otherwise(cut)
+
+    inside = F.col("referer").startswith(site) & ((after == "") | after.startswith("/") | after.startswith("?"))
+    return (page_views(parsed).filter(inside).select(page(after).alias("source"), page("path").alias("target"))
+            .filter(~F.col("source").startswith("/static/") & (F.col("source") != F.col("target"))).distinct())
+
+
+def site_page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's pages by PageRank over the links visitors followed: which pages visitors end up on."""
+    links = stored(followed_links(parsed_requests(spark, folder)), "site_page_rank")
+    return page_rank(links).withColumnRenamed("page", "url")
