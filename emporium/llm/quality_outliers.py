@@ -9,9 +9,10 @@ documents of the same language and source:
    spread that a text of that length has by chance. Short and long texts are
    then on one scale.
 2. The minimum covariance determinant (MCD) of each group is found by
-   concentration steps: take the three quarters of the rows nearest to the
-   current centre, estimate centre and covariance from them, repeat. Junk
-   can't stretch the estimate, as long as it is the minority.
+   concentration steps: take the half of the rows nearest to the current
+   centre, estimate centre and covariance from them, repeat. The first centre
+   and spread are medians. Far junk can't stretch the estimate, as long as it
+   is the minority, even if all of it is one text.
 3. Documents beyond a fixed Mahalanobis distance are rejected.
 
 A concentration step is one aggregation: rows are summed by (group, distance
@@ -42,7 +43,7 @@ MAX_REPEATED_PERCENT = 20
 COMPARED = {"word_chars": 1.0, "n_symbols": 0.5, "n_capitals": 0.5, "n_repeat_words": 1.5}
 FIXED_POINT = 256  # statistics are whole multiples of 1/256
 LARGEST = 200.0  # statistics are clipped here, far beyond any cut
-NEAREST = 0.75  # share of a group that the estimate rests on
+NEAREST = 0.5  # share of a group that the estimate rests on
 STEPS = 5
 
 
@@ -161,9 +162,11 @@ def _concentrate(x: DataFrame, est: DataFrame, floors: Sequence[float]) -> DataF
     by_cell = Window.partitionBy("cell")
     nearer = F.sum("n").over(by_cell.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
     near = (bins.withColumn("nearer", F.coalesce(nearer, F.lit(0))).withColumn("all", F.sum("n").over(by_cell))
-            .filter(F.col("nearer") < NEAREST * F.col("all")))
-    sums = near.groupBy("cell").agg(*[F.sum(c).cast("double").alias(c) for c in near.columns
-                                      if c == "n" or c[:2] in ("s_", "p_")])
+            .withColumn("room", F.ceil(NEAREST * F.col("all")) - F.col("nearer")).filter("room > 0"))
+    # Of the bin that crosses the limit only the needed share counts: copies of one text all lie in one bin.
+    sums = near.groupBy("cell").agg(*[
+        F.sum(F.when(F.col("n") <= F.col("room"), F.col(c)).otherwise(F.round(F.col(c) * (F.col("room") / F.col("n"))))
+              .cast("long")).cast("double").alias(c) for c in near.columns if c == "n" or c[:2] in ("s_", "p_")])
     # Rows near the centre understate the spread; this factor makes it right for normal data.
     reach = chi_square_quantile(NEAREST, len(floors))
     widen = NEAREST / chi_square_cdf(reach, len(floors) + 2)
@@ -222,15 +225,18 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
          .join(cells, ["lang_key", "source_key"]).select("cell", *placed))
     x = written(x, "quality-points")
 
-    quartiles = x.groupBy("cell").agg(*[F.percentile(f"x_{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-                                        .alias(f"q_{i}") for i in dims])
+    centres = written(x.groupBy("cell").agg(*[F.percentile(f"x_{i}", F.lit(0.5)).alias(f"mid_{i}") for i in dims]),
+                      "quality-centres")
+    widths = x.join(centres, "cell").groupBy("cell").agg(
+        *[F.first(f"mid_{i}").alias(f"mid_{i}") for i in dims],
+        *[F.percentile(F.abs(F.col(f"x_{i}") - F.col(f"mid_{i}")), F.lit(0.5)).alias(f"off_{i}") for i in dims])
 
-    def width(i: int) -> Column:
-        return (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / FIXED_POINT / 1.349
+    def width(i: int) -> Column:  # 1.4826 median deviations are a standard deviation of normal data
+        return 1.4826 * F.col(f"off_{i}") / FIXED_POINT
 
-    est = quartiles.select("cell", *[(F.col(f"q_{i}")[1] / FIXED_POINT).alias(f"mu_{i}") for i in dims],
-                           *[(width(i) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-                             for i in dims for j in range(i + 1)])
+    est = widths.select("cell", *[(F.col(f"mid_{i}") / FIXED_POINT).alias(f"mu_{i}") for i in dims],
+                        *[(width(i) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
+                          for i in dims for j in range(i + 1)])
     est = written(_inverse_factor(est, dims), "quality-estimates")
     for _ in range(STEPS):
         est = _concentrate(x, est, floors)

@@ -4,6 +4,7 @@ import collections
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm import quality_outliers, quality_trees
@@ -53,6 +54,17 @@ def test_junk_is_rejected_and_columns_stay(spark):
     assert quality_outliers.judge(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [108, 164])  # 35 and 45 percent of the group
+def test_copies_of_one_junk_text_are_rejected(spark, copies):
+    rng = np.random.default_rng(9)
+    letters = list("abcdefghij")
+    plain = [" ".join("".join(rng.choice(letters, int(k))) for k in rng.integers(2, 9, 120)) for _ in range(200)]
+    junk = " ".join(w + "%" * (k % 3 == 0) for k, w in enumerate(plain[0].split()))  # made up for the test
+    rows = [(i, t, "en", "a", "x", "y") for i, t in enumerate(plain + [junk] * copies)]
+    ids = {r.doc_id for r in quality_outliers.reject_outliers(spark.createDataFrame(rows, SCHEMA)).select("doc_id").collect()}
+    assert len(ids & set(range(200))) >= 198 and max(ids) < 200
+
+
 def test_trees_separate_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     rows = quality_trees.document_quality(spark, sf001).filter("held_out").join(labels, "doc_id").collect()
