@@ -3,7 +3,9 @@
 Every document gets counts of its words, symbols, capitals and repetitions. A
 document fails outright when it has under ten words or when over a fifth of
 its words lie in passages that it repeats. The others are compared with
-documents of the same language and source:
+documents of the same language and source, those of small sources with all
+of their language. A language with too few documents for an estimate gets the
+first two rules only:
 
 1. Each count becomes its excess over the group's median rate, divided by the
    spread that a text of that length has by chance. Short and long texts are
@@ -114,17 +116,21 @@ def base_failed(stats: Column) -> Column:
 
 
 def _with_groups(df: DataFrame, min_docs: int) -> DataFrame:
-    """Add ``cell``: the group whose estimate judges a row.
+    """Add ``cell``, the group whose estimate judges a row, and ``feeds``, the groups whose estimates it enters.
 
-    That is its language and source; sources with under ``min_docs`` rows
-    share one group per language, and languages left with too few rows
-    share the last one. A null language or source is a value of its own.
+    A source with ``min_docs`` rows is a group. Rows of smaller sources are
+    judged by all rows of their language, large sources included. ``cell`` is
+    null where the language has under ``min_docs`` rows. A null language or
+    source is a value of its own.
     """
-    sizes = df.groupBy("lang_key", "source_key").count()
-    rest = F.sum(F.when(F.col("count") < min_docs, F.col("count"))).over(Window.partitionBy("lang_key"))
-    cell = (F.when(F.col("count") >= min_docs, F.concat_ws("/", "lang_key", "source_key"))
-            .when(rest >= min_docs, F.col("lang_key")).otherwise("rest"))
-    cells = written(sizes.select("lang_key", "source_key", cell.alias("cell")), "quality-groups")
+    by_lang = Window.partitionBy("lang_key")
+    sizes = (df.groupBy("lang_key", "source_key").count().withColumn("all", F.sum("count").over(by_lang))
+             .withColumn("least", F.min("count").over(by_lang)))
+    own = F.when(F.col("count") >= min_docs, F.concat_ws("/", "lang_key", "source_key"))
+    whole = F.when(F.col("all") >= min_docs, F.col("lang_key"))
+    needed = F.when(F.col("least") < min_docs, whole)
+    cells = written(sizes.select("lang_key", "source_key", F.coalesce(own, whole).alias("cell"),
+                                 F.array_compact(F.array(own, needed)).alias("feeds")), "quality-groups")
     return df.join(cells, ["lang_key", "source_key"])
 
 
@@ -189,7 +195,8 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
 
     ``row`` is a struct of the columns in ``carry`` (all by default), so they
     can't clash with the added ones. ``distance`` is the squared Mahalanobis
-    distance to the document's group, null where ``base_failed``. ``kept`` is
+    distance to the document's group, null where ``base_failed`` and in languages
+    with under ``min_docs`` documents to compare. ``kept`` is
     false for base failures and for distances that under ``tail`` of a
     normal population would reach. Null and empty texts have no words and
     fail; repeated rows are judged alike; an empty table gives an empty result.
@@ -208,10 +215,10 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
     n = F.col("stats.n_words")
     counts = _with_groups(measured.filter(~F.col("base_failed")).select("lang_key", "source_key", "stats"), min_docs)
     # Rates in hundredths have few distinct values, so the exact median needs little memory.
-    rates = written(counts.groupBy("cell").agg(*[
+    rates = written(counts.withColumn("cell", F.explode("feeds")).groupBy("cell").agg(*[
         F.percentile(F.round(100 * F.col(f"stats.{c}") / n), F.lit(0.5)).alias(f"rate_{i}")
         for i, c in enumerate(names)]), "quality-rates")
-    cells = written(counts.select("lang_key", "source_key", "cell").distinct().join(rates, "cell"), "quality-cells")
+    groups = written(counts.select("lang_key", "source_key", "cell", "feeds").distinct(), "quality-cells")
 
     # Beyond sampling noise, allow for texts that differ by a twentieth for good reasons.
     spread = F.sqrt(n + (n / 20) ** 2)
@@ -222,7 +229,8 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
 
     placed = [F.round(excess(i, c) * FIXED_POINT).cast("long").alias(f"x_{i}") for i, c in enumerate(names)]
     x = (measured.filter(~F.col("base_failed")).select("lang_key", "source_key", "stats")
-         .join(cells, ["lang_key", "source_key"]).select("cell", *placed))
+         .join(groups.select("lang_key", "source_key", F.explode("feeds").alias("cell")).join(rates, "cell"),
+               ["lang_key", "source_key"]).select("cell", *placed))
     x = written(x, "quality-points")
 
     centres = written(x.groupBy("cell").agg(*[F.percentile(f"x_{i}", F.lit(0.5)).alias(f"mid_{i}") for i in dims]),
@@ -242,12 +250,12 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
         est = _concentrate(x, est, floors)
 
     limit = chi_square_quantile(1 - tail, len(names))
-    judged = (measured.join(cells.join(est, "cell"), ["lang_key", "source_key"], "left")
+    judged = (measured.join(groups.join(rates, "cell").join(est, "cell"), ["lang_key", "source_key"], "left")
               .select("row", "stats", "base_failed", *placed, *[f"mu_{i}" for i in dims],
                       *[f"m_{i}_{j}" for i in dims for j in range(i + 1)]))
     distance = F.when(~F.col("base_failed"), _squared_distance(dims))
     return (judged.select("row", "stats", "base_failed", distance.alias("distance"))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(False))))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))))
 
 
 def reject_outliers(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,21 @@ def test_copies_of_one_junk_text_are_rejected(spark, copies):
     assert len(ids & set(range(200))) >= 198 and max(ids) < 200
 
 
+def test_documents_are_not_judged_by_other_languages(spark):
+    rng = np.random.default_rng(10)
+    letters = list("abcdefghij")
+
+    def texts(n, longer):
+        return [" ".join("".join(rng.choice(letters, int(k))) for k in rng.integers(2, 9, 200) + longer) for _ in range(n)]
+
+    rows = [(t, "aa", "web") for t in texts(90, 0)] + [(t, "bb", "web") for t in texts(10, 4)]
+    rows += [(t, "cc", "web") for t in texts(120, 4)] + [(t, "cc", "few") for t in texts(5, 4) + texts(5, 40)]
+    docs = spark.createDataFrame([(i, t, lang, source, "x", "y") for i, (t, lang, source) in enumerate(rows)], SCHEMA)
+    got = {r.doc_id: r for r in quality_outliers.judge(docs, carry=["doc_id"]).select("row.doc_id", "kept", "distance").collect()}
+    assert all(got[i].kept and got[i].distance is None for i in range(100))
+    assert all(got[i].kept for i in range(100, 225)) and not any(got[i].kept for i in range(225, 230))
+
+
 def test_trees_separate_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     rows = quality_trees.document_quality(spark, sf001).filter("held_out").join(labels, "doc_id").collect()
