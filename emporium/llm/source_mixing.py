@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from emporium.llm.common import key_of, written
 from emporium.sources.tables import read_table
 
-BLOCK_DOCS = 4096
+LEAST_BLOCKS = 4096  # of any source, so that small ones too are spread over the whole mix
+BLOCK_DOCS = 4096  # documents of a block at most, on average
 
 
 def word_count(text: Column) -> Column:
@@ -76,7 +77,7 @@ def source_budgets(slim: DataFrame, target_entropy: float | None, max_repeats: f
         token_budget = totals.agg(F.max(F.col("tokens") * norm / power)).first()[0] or 0.0
     # Rounded, as a budget of one whole pass may come out a hair short of it.
     passes = F.round(power / norm * F.lit(float(token_budget)) / F.col("tokens"), 6)
-    return written(totals.select("source_key", "tokens", F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks"),
+    return written(totals.select("source_key", "tokens", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("docs") / BLOCK_DOCS)).alias("blocks"),
                                  (power / norm).alias("weight"), passes.alias("passes")), "mixing-budgets")
 
 

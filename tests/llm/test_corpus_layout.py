@@ -75,6 +75,13 @@ def test_mix_repeats_small_sources_up_to_the_limit(uneven):
     assert {r.source for r in early} >= {"big"}
 
 
+def test_every_tenth_of_the_mix_holds_each_source_at_its_share(uneven):
+    rows = source_mixing.mix(uneven, max_repeats=3.0).select("row.source", "mix_at").toPandas()
+    for _, at in rows.groupby("source", dropna=False).mix_at:
+        parts = np.histogram(at, 10, (0, 1))[0]
+        assert (abs(parts - len(at) / 10) <= 5 * (len(at) / 10) ** 0.5).all() and (parts > 0).all()
+
+
 def test_mix_reaches_entropy_within_a_budget(uneven):
     mixed = source_mixing.mix(uneven, target_entropy=0.9, token_budget=4000)
     weights = np.array([r.weight for r in mixed.select("weight", "row.source").distinct().collect()])
