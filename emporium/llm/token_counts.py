@@ -127,8 +127,11 @@ def recount(text: Column, tree: Column, edits: Column, folder: str | None = None
 
     ``edits`` is an array of (start, stop, new): put ``new`` for the characters
     from ``start`` up to ``stop`` of the stored text. Places beyond its end mean
-    the end; a null ``new`` deletes. Of edits that overlap, the one that starts
-    last counts; of those that start together, the longest. Repeated edits count once. Null edits change nothing.
+    the end; a null ``new`` deletes. An edit with start = stop inserts. Insertions
+    at one place follow in the order of the array, before what replaces the text
+    behind them. Of edits whose spans overlap, the one that starts last counts; of
+    those that start together, the longest, then the last of the array. Repeated
+    edits count once. Null edits change nothing.
     """
     @F.arrow_udf(f"struct<text: string, tree: {TREE_TYPE}, encoded: long>")
     def apply(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
@@ -137,11 +140,13 @@ def recount(text: Column, tree: Column, edits: Column, folder: str | None = None
         for body, stored, changes in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist()):
             body, tree, encoded = body or "", TokenTree(stored["chars"], stored["tokens"]), 0
             free = len(body)
-            wanted = {(min(max(0, e["start"]), free), min(max(e["start"], e["stop"], 0), free), e["new"] or "")
-                      for e in changes or () if e is not None and None not in (e["start"], e["stop"])}
-            done_from = free + 1
-            for start, stop, new in sorted(wanted, reverse=True):  # from the end, so earlier places stay right
-                if stop <= done_from and start < done_from:
+            listed = dict.fromkeys((e["start"], e["stop"], e["new"] or "") for e in changes or ()
+                                   if e is not None and None not in (e["start"], e["stop"]))
+            wanted = [(min(max(0, start), free), min(max(start, stop, 0), free), k, new)
+                      for k, (start, stop, new) in enumerate(listed)]
+            done_from = free
+            for start, stop, _, new in sorted(wanted, reverse=True):  # from the end, so earlier places stay right
+                if stop <= done_from:
                     body, again = tree.replace(body, start, stop, new, count)
                     encoded, done_from = encoded + again, start
             new_texts.append(body)

@@ -64,6 +64,22 @@ def test_counts_after_edits_equal_a_full_count(spark):
     assert token_counts.count_after_edits(docs.limit(0)).count() == 0
 
 
+def test_edits_that_meet_all_count(spark):
+    encode = token_counts.encoding(os.environ["TOKENIZER_DIR"]).encode_ordinary
+    cases = [  # text, edits, result
+        (None, [(0, 12, " one"), (0, 0, " two")], " one two"),
+        ("abc", [(3, 15, " one"), (3, 3, " two"), (3, 3, " one")], "abc one two one"),
+        ("abcdef", [(2, 4, "X"), (2, 2, "2"), (2, 2, "1"), (4, 4, "Y"), (0, 2, "")], "21XYef"),
+        ("abcdef", [(1, 4, "lost"), (2, 2, "+"), (3, 5, "-"), (3, 4, "lost")], "ab+c-f")]
+    docs = spark.createDataFrame([(i, t, e) for i, (t, e, _) in enumerate(cases)],
+                                 "doc_id long, text string, edits array<struct<start: int, stop: int, new: string>>")
+    tree = docs.withColumn("tree", token_counts.token_tree(F.col("text")))
+    got = tree.select("doc_id", token_counts.recount(F.col("text"), F.col("tree"), F.col("edits")).alias("after")).collect()
+    for r in got:
+        want = cases[r.doc_id][2]
+        assert r.after.text == want and r.after.tree.tokens[1] == len(encode(want))
+
+
 @pytest.fixture(scope="module")
 def chain():
     words = {"aa": ["wort", "und", "nicht", "schule", "haus"], "bb": ["the", "thing", "with", "house", "other"]}
