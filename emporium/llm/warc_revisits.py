@@ -2,7 +2,8 @@
 
 A crawler that is told "304 Not Modified" stores a revisit record without a body.
 To read the page as it was then, one needs the latest full response for the same
-address before that moment. Addresses are compared in canonical form. The response
+address before that moment: one with status 200, as errors, redirects and partial
+bodies stored in between are not the page. Addresses are compared in canonical form. The response
 is accepted only if its validators (entity tag, modification time, payload digest)
 agree with those that the revisit carries. Its headers are then updated from the
 304's, except for those that describe the stored body or the connection.
@@ -49,21 +50,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit record: (record_id, url, response_id, outcome, headers).
 
     ``records`` has record_id (a number), warc_type (``response`` or
-    ``revisit``), url, captured_at, headers (a map) and payload_digest. Records
-    with the same address and time follow in order of record_id.
+    ``revisit``), http_status (a number), url, captured_at, headers (a map) and
+    payload_digest. Only responses with status 200 are full ones. Records with the same address and time follow in order of record_id.
 
     ``outcome`` is ``resolved``, ``changed`` if a validator disagrees, or
-    ``missing`` without an earlier response. Validators that either side lacks
+    ``missing`` without an earlier full response. Validators that either side lacks
     aren't compared. Only ``resolved`` rows have headers: the response's, updated.
     Revisits without address or time are ``missing``, and such responses resolve
     nothing. Repeated records give repeated rows. An empty table gives an empty result.
     """
     slim = records.filter(F.col("warc_type").isin("response", "revisit")).select(
-        "record_id", "warc_type", canonical_url(F.col("url")).alias("url"),
+        "record_id", "warc_type", "http_status", canonical_url(F.col("url")).alias("url"),
         F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"), _lowered(F.col("headers")).alias("headers"),
         "payload_digest")
     usable = F.col("url").isNotNull() & F.col("at").isNotNull()
-    full = F.when((F.col("warc_type") == "response") & usable,
+    full = F.when((F.col("warc_type") == "response") & (F.col("http_status") == 200) & usable,
                   F.struct("record_id", F.array_sort(F.map_entries("headers")).alias("headers"), "payload_digest"))
     slim = written(slim.withColumn("response", full), "revisit-records")
     revisits = F.col("warc_type") == "revisit"

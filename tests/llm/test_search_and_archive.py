@@ -35,6 +35,20 @@ def test_graph_parts_are_balanced():
     assert np.bincount(nearest.balanced_parts(graph, 3, np.random.default_rng(0))).tolist() == [8] * 8
 
 
+RECORDS = ("record_id long, warc_type string, url string, captured_at timestamp, headers map<string,string>, "
+           "payload_digest string, base string")
+
+
+def test_errors_and_partial_responses_are_no_base_of_a_revisit(spark):
+    rows = [(i, kind, "http://shop.example/a", dt.datetime(2026, 1, 1, i, tzinfo=dt.timezone.utc), headers, None, "", status)
+            for i, kind, status, headers in [  # made up for the test
+                (1, "response", 503, {}), (2, "revisit", 304, {}), (3, "response", 200, {"ETag": '"v1"'}),
+                (4, "response", 404, {}), (5, "response", 206, {"ETag": '"v1"'}), (6, "response", 301, {"ETag": '"v2"'}),
+                (7, "response", None, {}), (8, "revisit", 304, {"ETag": '"v1"'})]]
+    got = warc_revisits.resolve_revisits(spark.createDataFrame(rows, RECORDS + ", http_status int")).collect()
+    assert {r.record_id: (r.response_id, r.outcome) for r in got} == {2: (None, "missing"), 8: (3, "resolved")}
+
+
 def test_revisits_find_the_latest_matching_response(spark):
     at = lambda h: dt.datetime(2026, 1, 1, h, tzinfo=dt.timezone.utc)
     page = "http://Shop.example:80/a?q=1"
@@ -47,8 +61,7 @@ def test_revisits_find_the_latest_matching_response(spark):
         (6, "revisit", page, at(0), {"etag": '"v1"'}, None, ""),
         (7, "revisit", None, at(9), {}, None, ""), (8, "revisit", page, None, {}, None, ""),
         (9, "revisit", page, at(7), {}, "other", ""), (10, "request", page, at(7), {}, None, "")]
-    records = spark.createDataFrame(rows, "record_id long, warc_type string, url string, captured_at timestamp, "
-                                          "headers map<string,string>, payload_digest string, base string")
+    records = spark.createDataFrame(rows, RECORDS).withColumn("http_status", F.when(F.col("warc_type") == "revisit", 304).otherwise(200))
     got = {r.record_id: r for r in warc_revisits.resolve_revisits(records).collect()}
     assert {i: (r.response_id, r.outcome) for i, r in got.items()} == {
         3: (1, "resolved"), 4: (2, "changed"), 5: (2, "resolved"), 6: (None, "missing"), 7: (None, "missing"),
