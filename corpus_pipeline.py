@@ -30,8 +30,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, one and a half times at most; none is left out."""
-    return source_mixing.mix(docs, max_repeats=1.5).select("row.*")
+    """Repeat documents of small sources, one and a half times at most, in mixed order; none is left out."""
+    return source_mixing.mix(docs, max_repeats=1.5).sort("mix_at").select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import shard_tree, simhash, source_mixing
 
 DOCS = "doc_id long, text string, source string, fp string, place string"
@@ -82,6 +83,13 @@ def test_every_tenth_of_the_mix_holds_each_source_at_its_share(uneven):
         assert (abs(parts - len(at) / 10) <= 5 * (len(at) / 10) ** 0.5).all() and (parts > 0).all()
 
 
+def test_pipeline_stores_documents_in_mixed_order(spark, uneven):
+    rows = corpus_pipeline.source_mix(spark, uneven, "").select("doc_id", "source").toPandas()
+    for part in np.array_split((rows.source == "big").to_numpy(), 10):
+        assert abs(part.mean() - (rows.source == "big").mean()) < 0.1
+    assert (rows.doc_id.diff() == 0).sum() < 5
+
+
 def test_mix_reaches_entropy_within_a_budget(uneven):
     mixed = source_mixing.mix(uneven, target_entropy=0.9, token_budget=4000)
     weights = np.array([r.weight for r in mixed.select("weight", "row.source").distinct().collect()])
