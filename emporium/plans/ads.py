@@ -11,7 +11,7 @@ from emporium.operators.dedup import drop_copies
 from emporium.operators.ranking import top_n_per_group
 from emporium.plans.orders import order_events
 from emporium.sources.tables import read_table
-from emporium.streaming.ad_streams import BLACKLIST_CLICKS, CLICK_COLUMNS, province_counts
+from emporium.streaming.ad_streams import BLACKLIST_CLICKS, CLICK_COLUMNS, click_counts, province_counts
 
 
 def clean_clicks(raw: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def top_ads_by_province(clicks: DataFrame, n: int = 3) -> DataFrame:
     and lower-cased, missing ones as 'unknown') summed over cities; ties go
     to the smaller ad id.
     """
-    per_city = province_counts(clicks, blacklisted_users(clicks))
+    per_city = province_counts(click_counts(clicks), blacklisted_users(clicks))
     per = per_city.groupBy("click_date", "province", "ad_id").agg(F.sum("clicks").alias("clicks"))
     ranked = top_n_per_group(per, ["click_date", "province"], [F.col("clicks").desc(), F.col("ad_id")], n)
     return ranked.select("click_date", "province", F.col("rank").cast("int"), "ad_id", "clicks")
