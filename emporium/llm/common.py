@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.session import new_run_dir
@@ -34,3 +36,42 @@ def words_of(text: Column) -> Column:
 def key_of(name: str) -> Column:
     """Column ``name`` as a text that is never null, so that null is a join key like any other value."""
     return F.to_json(F.struct(F.col(f"`{name}`").alias("v")))
+
+
+def with_places(df: DataFrame, group: str, order: Sequence[str], job: str) -> DataFrame:
+    """Add ``place``, a row's number from 0 within its ``group`` in ``order``, and ``rows``, the group's size.
+
+    ``group`` must not be null. Rows are sorted over many tasks by range, so a
+    group with a third of all rows is spread out too. Each task numbers its
+    own rows, and a count per group and task gives it its first number.
+    """
+    if df.isEmpty():
+        return df.withColumns({"place": F.lit(0).cast("long"), "rows": F.lit(0).cast("long")})
+    placed = written(df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                     .withColumns({"_task": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), job)
+    every = Window.partitionBy(group)
+    before = every.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(group, "_task").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
+              .select(group, "_task", F.sum("n").over(every).alias("rows"),
+                      (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return (placed.join(starts, [group, "_task"]).withColumn("place", F.col("_at") + F.col("shift"))
+            .drop("_task", "_at", "shift"))
+
+
+def whole_numbers(vector: Column, scale: int, limit: int) -> Column:
+    """A vector's components as floor(scale * x), within ``limit`` both ways.
+
+    Null for a vector that is null or holds null or non-finite components.
+    """
+    wide = vector.cast("array<double>")
+    finite = F.forall(wide, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.when(finite, F.transform(wide, lambda c: F.floor(
+        F.greatest(F.lit(-float(limit)), F.least(F.lit(float(limit)), c * scale))).cast("int")))
+
+
+def of_one_length(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows whose ``vector`` has the most common length, the smaller of equally common ones; empty ones never."""
+    size = F.size(vector)
+    sizes = rows.filter(size > 0).groupBy(size.alias("n")).count()
+    most = sizes.agg(F.max(F.struct("count", -F.col("n"))).alias("m")).first().m
+    return rows.filter(size == (most[1] * -1 if most else -1))
