@@ -657,3 +657,36 @@ def buyer_mix(events: DataFrame) -> DataFrame:
 def new_vs_returning_buyers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily paying users split into first-time and returning payers."""
     return buyer_mix(order_events(spark, folder))
+
+
+# --------------------------------------------------------- second purchase
+
+def second_purchase_curve(events: DataFrame) -> DataFrame:
+    """Per day since the first paid order, the share of buyers who have not yet come back.
+
+    The product-limit estimate: users who bought once count as long as they could be
+    watched, up to the last day in ``events``, and then leave without having
+    returned. At most two orders a user leave each task.
+    """
+    orders = events.filter(F.col("event_type") == "pay").groupBy("order_id").agg(
+        F.min(F.struct("event_ts", "user_id")).alias("p")).select("order_id", "p.*")
+    firsts = top_n_per_group(orders, ["user_id"], [F.col("event_ts"), F.col("order_id")], 2)
+    end = events.agg(F.max(utc_date("event_ts"))).scalar()
+    first, second = F.min(utc_date("event_ts")), F.max(F.when(F.col("rank") == 2, utc_date("event_ts")))
+    users = firsts.groupBy("user_id").agg(first.alias("first"), second.alias("second"))
+    days = users.select(F.datediff(F.coalesce("second", end), "first").alias("day_n"), F.col("second").isNotNull().alias("back"))
+    per_day = days.groupBy("day_n").agg(F.count_if("back").alias("returned"), F.count_if(~F.col("back")).alias("still_waiting"))
+    every = per_day.agg(F.max("day_n").alias("last")).filter("last is not null").select(
+        F.explode(F.sequence(F.lit(0), "last")).alias("day_n"))
+    # One row a day from here on.
+    later, so_far = Window.orderBy(F.desc("day_n")), Window.orderBy("day_n")
+    filled = every.join(per_day, "day_n", "left").na.fill(0)
+    at_risk = F.sum(F.col("returned") + F.col("still_waiting")).over(later)
+    return (filled.withColumn("at_risk", at_risk)
+            .select("day_n", "at_risk", "returned", "still_waiting",
+                    F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far).alias("not_returned_share")))
+
+
+def time_to_second_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buyers who have not yet returned n days after their first order."""
+    return second_purchase_curve(order_events(spark, folder, ("order_id", "user_id", "event_type", "event_ts")))
