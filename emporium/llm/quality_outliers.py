@@ -3,9 +3,7 @@
 Every document gets counts of its words, symbols, capitals and repetitions. A
 document fails outright when it has under ten words or when over a fifth of
 its words lie in passages that it repeats. The others are compared with
-documents of the same language and source, those of small sources with all
-of their language. A language with too few documents for an estimate gets the
-first two rules only:
+the documents of their source and with those of their language, whatever the source:
 
 1. Each count becomes its excess over the group's median rate, divided by the
    spread that a text of that length has by chance. Short and long texts are
@@ -15,18 +13,20 @@ first two rules only:
    centre, estimate centre and covariance from them, repeat. The first centre
    and spread are medians. Far junk can't stretch the estimate, as long as it
    is the minority, even if all of it is one text.
-3. Documents beyond a fixed Mahalanobis distance are rejected.
+3. A document's two Mahalanobis distances are combined. The larger its source, the
+   more the distance to the source counts. Documents beyond a limit are rejected; the
+   fewer documents a language has, the wider the limit. Both weights change little by
+   little, so no single document more or less turns a test on or off.
 
 A concentration step is one aggregation: rows are summed by (group, distance
-bin) before the shuffle and the nearest bins are added up, so a source with
-a third of all rows costs a few hundred sums. The sums are of whole numbers,
+bin) first, by many tasks, and then the nearest of a group's few hundred bins are added up. The sums are of whole numbers,
 so results don't depend on how rows are partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +47,8 @@ FIXED_POINT = 256  # statistics are whole multiples of 1/256
 LARGEST = 200.0  # statistics are clipped here, far beyond any cut
 NEAREST = 0.5  # share of a group that the estimate rests on
 STEPS = 5
+SOURCE_DOCS = 25  # documents at which a source counts as much as its language
+LANGUAGE_DOCS = 20  # documents at which a language's limit is twice that of a very large one
 
 
 def chi_square_quantile(p: float, dims: int) -> float:
@@ -115,25 +117,6 @@ def base_failed(stats: Column) -> Column:
             | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"]))
 
 
-def _with_groups(df: DataFrame, min_docs: int) -> DataFrame:
-    """Add ``cell``, the group whose estimate judges a row, and ``feeds``, the groups whose estimates it enters.
-
-    A source with ``min_docs`` rows is a group. Rows of smaller sources are
-    judged by all rows of their language, large sources included. ``cell`` is
-    null where the language has under ``min_docs`` rows. A null language or
-    source is a value of its own.
-    """
-    by_lang = Window.partitionBy("lang_key")
-    sizes = (df.groupBy("lang_key", "source_key").count().withColumn("all", F.sum("count").over(by_lang))
-             .withColumn("least", F.min("count").over(by_lang)))
-    own = F.when(F.col("count") >= min_docs, F.concat_ws("/", "lang_key", "source_key"))
-    whole = F.when(F.col("all") >= min_docs, F.col("lang_key"))
-    needed = F.when(F.col("least") < min_docs, whole)
-    cells = written(sizes.select("lang_key", "source_key", F.coalesce(own, whole).alias("cell"),
-                                 F.array_compact(F.array(own, needed)).alias("feeds")), "quality-groups")
-    return df.join(cells, ["lang_key", "source_key"])
-
-
 def _inverse_factor(est: DataFrame, dims: Sequence[int]) -> DataFrame:
     """From covariances ``c_i_j`` the matrix ``m_i_j`` with squared distance = |m (x - centre)|^2.
 
@@ -152,9 +135,10 @@ def _inverse_factor(est: DataFrame, dims: Sequence[int]) -> DataFrame:
     return est.select("cell", *[f"mu_{i}" for i in dims], *[f"m_{i}_{j}" for i in dims for j in range(i + 1)])
 
 
-def _squared_distance(dims: Sequence[int]) -> Column:
-    parts = [sum((F.col(f"m_{i}_{j}") * (F.col(f"x_{j}") / FIXED_POINT - F.col(f"mu_{j}")) for j in range(i + 1)),
-                 F.lit(0.0)) for i in dims]
+def _squared_distance(dims: Sequence[int], est: Callable[[str], Column] = F.col,
+                      x: Callable[[int], Column] = lambda i: F.col(f"x_{i}")) -> Column:
+    parts = [sum((est(f"m_{i}_{j}") * (x(j) / FIXED_POINT - est(f"mu_{j}")) for j in range(i + 1)), F.lit(0.0))
+             for i in dims]
     return sum((p * p for p in parts), F.lit(0.0))
 
 
@@ -165,6 +149,8 @@ def _concentrate(x: DataFrame, est: DataFrame, floors: Sequence[float]) -> DataF
             .groupBy("cell", "bin")
             .agg(F.count("*").alias("n"), *[F.sum(f"x_{i}").alias(f"s_{i}") for i in dims],
                  *[F.sum(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"p_{i}_{j}") for i in dims for j in range(i + 1)]))
+    # Stored, because Spark would otherwise deal the unfinished sums of all tasks by group alone.
+    bins = written(bins, "quality-bins")
     by_cell = Window.partitionBy("cell")
     nearer = F.sum("n").over(by_cell.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
     near = (bins.withColumn("nearer", F.coalesce(nearer, F.lit(0))).withColumn("all", F.sum("n").over(by_cell))
@@ -190,16 +176,16 @@ def _concentrate(x: DataFrame, est: DataFrame, floors: Sequence[float]) -> DataF
 
 
 def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text", lang: str = "lang",
-          source: str = "source", min_docs: int = 100, tail: float = 1e-7) -> DataFrame:
+          source: str = "source", tail: float = 1e-7) -> DataFrame:
     """Judge every document; returns (row, stats, base_failed, distance, kept).
 
     ``row`` is a struct of the columns in ``carry`` (all by default), so they
     can't clash with the added ones. ``distance`` is the squared Mahalanobis
-    distance to the document's group, null where ``base_failed`` and in languages
-    with under ``min_docs`` documents to compare. ``kept`` is
-    false for base failures and for distances that under ``tail`` of a
-    normal population would reach. Null and empty texts have no words and
-    fail; repeated rows are judged alike; an empty table gives an empty result.
+    distance, combined and divided as the module describes; null where
+    ``base_failed``. ``kept`` is false for base failures and for distances that under
+    ``tail`` of a normal population would reach. A null language or source is a value of
+    its own. Null and empty texts have no words and fail; repeated rows are judged
+    alike; an empty table gives an empty result.
 
     Texts are scanned once: the carried columns are written next to the
     statistics, and the estimation reads only the latter.
@@ -207,32 +193,27 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
     carry = list(docs.columns if carry is None else carry)
     slim = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), key_of(lang).alias("lang_key"),
                        key_of(source).alias("source_key"), F.col(f"`{text}`").alias("text"))
-    measured = with_statistics(slim).select("row", "lang_key", "source_key", "stats")
+    measured = with_statistics(slim).select("row", "lang_key", "stats", F.concat_ws("/", "lang_key", "source_key").alias("own"))
     measured = written(measured.withColumn("base_failed", base_failed(F.col("stats"))), "quality-statistics")
 
     names, floors = list(COMPARED), list(COMPARED.values())
     dims = range(len(names))
     n = F.col("stats.n_words")
-    counts = _with_groups(measured.filter(~F.col("base_failed")).select("lang_key", "source_key", "stats"), min_docs)
+    counts = measured.filter(~F.col("base_failed")).select("stats", F.explode(F.array("own", "lang_key")).alias("cell"))
     # Rates in hundredths have few distinct values, so the exact median needs little memory.
-    rates = written(counts.withColumn("cell", F.explode("feeds")).groupBy("cell").agg(*[
+    rates = written(counts.groupBy("cell").agg(F.count("*").alias("docs"), *[
         F.percentile(F.round(100 * F.col(f"stats.{c}") / n), F.lit(0.5)).alias(f"rate_{i}")
         for i, c in enumerate(names)]), "quality-rates")
-    groups = written(counts.select("lang_key", "source_key", "cell", "feeds").distinct(), "quality-cells")
 
     # Beyond sampling noise, allow for texts that differ by a twentieth for good reasons.
     spread = F.sqrt(n + (n / 20) ** 2)
 
-    def excess(i: int, c: str) -> Column:
-        beyond = (F.col(f"stats.{c}") - F.col(f"rate_{i}") / 100 * n) / spread
-        return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), beyond))
-
-    placed = [F.round(excess(i, c) * FIXED_POINT).cast("long").alias(f"x_{i}") for i, c in enumerate(names)]
-    x = (measured.filter(~F.col("base_failed")).select("lang_key", "source_key", "stats")
-         .join(groups.select("lang_key", "source_key", F.explode("feeds").alias("cell")).join(rates, "cell"),
-               ["lang_key", "source_key"]).select("cell", *placed))
-    x = written(x, "quality-points")
+    def place(i: int, rate: Column) -> Column:
+        beyond = (F.col(f"stats.{names[i]}") - rate / 100 * n) / spread
+        return F.round(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), beyond)) * FIXED_POINT).cast("long")
 
+    x = written(counts.join(rates, "cell").select("cell", *[place(i, F.col(f"rate_{i}")).alias(f"x_{i}") for i in dims]),
+                "quality-points")
     centres = written(x.groupBy("cell").agg(*[F.percentile(f"x_{i}", F.lit(0.5)).alias(f"mid_{i}") for i in dims]),
                       "quality-centres")
     widths = x.join(centres, "cell").groupBy("cell").agg(
@@ -249,13 +230,23 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
     for _ in range(STEPS):
         est = _concentrate(x, est, floors)
 
+    cells = written(rates.join(est, "cell").select("cell", F.struct("*").alias("g")), "quality-cells")
+
+    def distance_to(group: str) -> Column:
+        def get(name: str) -> Column:
+            return F.col(group)[name]
+
+        return _squared_distance(dims, get, lambda i: place(i, get(f"rate_{i}")))
+
+    judged = (measured.join(cells.toDF("own", "source_group"), "own", "left")
+              .join(cells.toDF("lang_key", "language_group"), "lang_key", "left"))
+    own_docs, all_docs = F.col("source_group.docs"), F.col("language_group.docs")
+    weight = own_docs / (own_docs + SOURCE_DOCS)
+    combined = F.pow(distance_to("source_group"), weight) * F.pow(distance_to("language_group"), 1 - weight)
+    distance = F.when(~F.col("base_failed"), combined * all_docs / (all_docs + LANGUAGE_DOCS))
     limit = chi_square_quantile(1 - tail, len(names))
-    judged = (measured.join(groups.join(rates, "cell").join(est, "cell"), ["lang_key", "source_key"], "left")
-              .select("row", "stats", "base_failed", *placed, *[f"mu_{i}" for i in dims],
-                      *[f"m_{i}_{j}" for i in dims for j in range(i + 1)]))
-    distance = F.when(~F.col("base_failed"), _squared_distance(dims))
     return (judged.select("row", "stats", "base_failed", distance.alias("distance"))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit)))
 
 
 def reject_outliers(docs: DataFrame) -> DataFrame:

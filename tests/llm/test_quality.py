@@ -76,8 +76,57 @@ def test_documents_are_not_judged_by_other_languages(spark):
     rows += [(t, "cc", "web") for t in texts(120, 4)] + [(t, "cc", "few") for t in texts(5, 4) + texts(5, 40)]
     docs = spark.createDataFrame([(i, t, lang, source, "x", "y") for i, (t, lang, source) in enumerate(rows)], SCHEMA)
     got = {r.doc_id: r for r in quality_outliers.judge(docs, carry=["doc_id"]).select("row.doc_id", "kept", "distance").collect()}
-    assert all(got[i].kept and got[i].distance is None for i in range(100))
-    assert all(got[i].kept for i in range(100, 225)) and not any(got[i].kept for i in range(225, 230))
+    assert all(got[i].kept for i in range(225)) and not any(got[i].kept for i in range(225, 230))
+
+
+def test_one_document_more_changes_distances_little(spark):
+    rng = np.random.default_rng(12)
+    letters = list("abcdefghij")
+    plain = [" ".join("".join(rng.choice(letters, int(k))) for k in rng.integers(2, 9, 150)) for _ in range(110)]
+    odd = [" ".join(w + "%" * (k % every == 0) for k, w in enumerate(plain[0].split())) for every in (1, 3, 20)]
+    found = []
+    for count in (90, 99, 100, 110):
+        docs = spark.createDataFrame(rows_of(odd + plain[:count]), SCHEMA).withColumns(
+            {"lang": F.lit("en"), "source": F.lit("a")})
+        rows = quality_outliers.judge(docs, carry=["doc_id"]).select("row.doc_id", "distance", "kept").collect()
+        found.append({r.doc_id: (r.distance, r.kept) for r in rows})
+    for before, after in zip(found, found[1:]):
+        assert all(before[i][1] == after[i][1] for i in before)
+        assert all(0.5 < after[i][0] / before[i][0] < 2 for i in range(2))
+
+
+def concentrated(x, floors):
+    """Centre and covariance of the nearest half by the same steps, on whole rows in numpy."""
+    mid = np.median(x, axis=0)
+    cov = np.diag((1.4826 * np.median(np.abs(x - mid), axis=0)) ** 2 + floors ** 2)
+    widen = quality_outliers.NEAREST / quality_outliers.chi_square_cdf(
+        quality_outliers.chi_square_quantile(quality_outliers.NEAREST, len(floors)), len(floors) + 2)
+    for _ in range(quality_outliers.STEPS):
+        off = x - mid
+        near = x[np.argsort((off @ np.linalg.inv(cov) * off).sum(axis=1))[:-(-len(x) // 2)]]
+        mid, cov = near.mean(axis=0), widen * np.cov(near.T, bias=True) + np.diag(floors ** 2)
+    return mid, cov
+
+
+def test_estimate_agrees_with_numpy(spark):
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(4000, 4)) @ rng.normal(size=(4, 4)) * 3 + 5
+    x[:900] = 150 + rng.normal(size=(900, 4))
+    floors = np.array(list(quality_outliers.COMPARED.values()))
+    points = spark.createDataFrame([("g", *map(int, np.round(r * quality_outliers.FIXED_POINT))) for r in x],
+                                   "cell string, x_0 long, x_1 long, x_2 long, x_3 long")
+    start_mid = np.median(x, axis=0)
+    start = np.diag((1.4826 * np.median(np.abs(x - start_mid), axis=0)) ** 2 + floors ** 2)
+    row = {"cell": "g"} | {f"mu_{i}": float(start_mid[i]) for i in range(4)} | {
+        f"c_{i}_{j}": float(start[i, j]) for i in range(4) for j in range(i + 1)}
+    est = quality_outliers._inverse_factor(spark.createDataFrame([row]), range(4))
+    for _ in range(quality_outliers.STEPS):
+        est = quality_outliers._concentrate(points, est, floors.tolist())
+    got = est.first()
+    factor = np.array([[got[f"m_{i}_{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+    mid, cov = concentrated(x, floors)
+    assert np.allclose([got[f"mu_{i}"] for i in range(4)], mid, atol=0.3)
+    assert np.allclose(np.linalg.inv(factor.T @ factor), cov, rtol=0.1, atol=0.5)
 
 
 def test_trees_separate_held_out_labels(spark, sf001):
