@@ -1,4 +1,4 @@
-"""How many people use the shop at once, when traffic shifts, and which channels bring purchases."""
+"""How many people use the shop, when traffic shifts, and what leads to purchases."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE
@@ -14,10 +14,10 @@ from emporium.functions.web import route
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.operators.running import running_total
 from emporium.operators.segments import level_segments
-from emporium.operators.sessions import summarise_sessions
+from emporium.operators.sessions import assign_sessions, summarise_sessions
 from emporium.plans.behavior import SESSION_GAP_SECONDS, clean_rows
 from emporium.plans.web import parsed_requests
-from emporium.session import stored
+from emporium.session import stored, table_root
 
 # ------------------------------------------------------ concurrent visitors
 
@@ -170,3 +170,97 @@ def channel_removal_effects(spark: SparkSession, folder: str) -> DataFrame:
     """
     moves = channel_moves(clean_rows(spark, folder, "user_id", "event_ts", "channel", "action")).toPandas()
     return spark.createDataFrame(removal_effects(moves).itertuples(index=False, name=None), EFFECTS)
+
+
+# ----------------------------------------------------- users of any range
+
+SKETCH_SIZE = 14  # 2^14 hashes, 128 KB at most a date; estimates are off by about 0.8 %
+
+
+def store_daily_users(clean: DataFrame, path: str) -> None:
+    """Write one summary of the users active on each date; other dates' summaries stay."""
+    daily = clean.filter("user_id is not null").groupBy("event_date").agg(
+        F.theta_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+
+
+def users_of_ranges(daily: DataFrame) -> DataFrame:
+    """Users active in each range of dates, and on both its ends, from the stored summaries alone.
+
+    Summaries are merged for runs of 1, 2, 4, ... dates. Any range is two such runs, which may
+    overlap, as a user in both counts once; so no answer merges more than two of them.
+    """
+    place = (F.row_number().over(Window.orderBy("event_date")) - 1).alias("i")  # one row a date
+    days = stored(daily.select(place, "event_date", "users"), "range-days")
+    runs, width, count = days.select("i", "users", F.lit(1).alias("width")), 1, days.count()
+    every = runs
+    while 2 * width <= count:
+        later = runs.select((F.col("i") - width).alias("i"), F.col("users").alias("more"))
+        width *= 2
+        runs = stored(runs.join(later, "i").select("i", F.theta_union("users", "more", SKETCH_SIZE).alias("users"),
+                                                   F.lit(width).alias("width")), "range-runs")
+        every = every.unionByName(runs)
+    ends = F.explode(F.sequence(F.col("i"), F.lit(max(count - 1, 0)))).alias("j")
+    size = F.col("j") - F.col("i") + 1
+    ranges = days.select("i", F.col("event_date").alias("from_date"), F.col("users").alias("first"), ends).withColumn(
+        "width", F.pow(F.lit(2), F.floor(F.log2(size + 0.5))).cast("int"))
+    last = days.select(F.col("i").alias("j"), F.col("event_date").alias("to_date"), F.col("users").alias("last"))
+    left = every.withColumnRenamed("users", "head")
+    right = every.select((F.col("i") + F.col("width") - 1).alias("j"), "width", F.col("users").alias("tail"))
+    joined = ranges.join(last, "j").join(left, ["i", "width"]).join(right, ["j", "width"])
+    return joined.select("from_date", "to_date",
+                         F.theta_sketch_estimate(F.theta_union("head", "tail", SKETCH_SIZE)).cast("double").alias("users_estimate"),
+                         F.theta_sketch_estimate(F.theta_intersection("first", "last")).cast("double").alias("both_estimate"))
+
+
+def distinct_users_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct users were active in any range of dates."""
+    path = f"{table_root(spark, 'distinct_users_any_range')}/daily"
+    store_daily_users(clean_rows(spark, folder, "event_date", "user_id"), path)
+    return users_of_ranges(spark.read.parquet(path))
+
+
+# ---------------------------------------------------------- purchase paths
+
+def purchase_paths(clean: DataFrame) -> DataFrame:
+    """(path, sessions): the actions of app sessions up to their first purchase, equal neighbours as one."""
+    visitor = F.when(F.col("user_id").isNull(), F.col("device_id"))
+    keyed = clean.select("user_id", visitor.alias("guest"), "log_id", "event_ts", "action")
+    key = ["user_id", "guest", "session_start"]
+    rows = assign_sessions(keyed, key[:2], "event_ts", "log_id", SESSION_GAP_SECONDS, prev_cols=["action"])
+    changes = rows.filter("prev_action is null or action != prev_action").select(
+        *key, F.struct("event_ts", "log_id", "action").alias("step"))
+    steps = F.sort_array(F.collect_list("step"))["action"]
+    whole = changes.groupBy(*key).agg(steps.alias("steps"), F.max(F.col("step.action") == "buy").alias("bought"))
+    path = F.slice("steps", F.lit(1), F.array_position("steps", "buy").cast("int"))
+    return whole.filter("bought").groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def frequent_patterns(paths: DataFrame, percent: int = 1) -> DataFrame:
+    """(pattern, sessions, share) of all action sequences that ``percent`` of the paths hold.
+
+    Patterns grow backwards from the purchase, one action at a time. A path
+    remembers the last place where a pattern fits, so the next action only has to occur before it.
+    Only patterns that are common enough grow on, as longer ones are never more common.
+    """
+    paths = stored(paths, "purchase-paths")
+    total = paths.agg(F.sum("sessions")).first()[0] or 0
+    held = paths.select(F.col("path"), "sessions", F.lit("buy").alias("pattern"), F.size("path").alias("at"))
+    found = None
+    while True:
+        before = F.slice("path", F.lit(1), F.col("at") - 1)
+        longer = held.select("path", "sessions", "pattern", before.alias("before"), F.explode(F.array_distinct(before)).alias("action"))
+        last = F.size("before") - F.array_position(F.reverse("before"), F.col("action")).cast("int") + 1
+        grown = stored(longer.select("path", "sessions", F.concat_ws(" > ", "action", "pattern").alias("pattern"),
+                                     last.alias("at")), "pattern-paths")
+        common = stored(grown.groupBy("pattern").agg(F.sum("sessions").alias("sessions"))
+                        .filter(F.col("sessions") * 100 >= total * percent), "patterns")
+        found = common if found is None else found.unionByName(common)
+        if common.isEmpty():
+            return found.withColumn("share", F.col("sessions") / F.lit(total))
+        held = grown.join(common.select("pattern"), "pattern", "left_semi")
+
+
+def purchase_path_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Action sequences that commonly lead to a purchase within an app session."""
+    return frequent_patterns(purchase_paths(clean_rows(spark, folder, "user_id", "device_id", "event_ts", "action")))

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("behavior_log", "access_log", "login_log", "ad_log", "goods", "category", "ip_ranges", "user_cdc",
-          "order_events", "order_details", "pay_receipts", "documents")
+          "order_events", "order_details", "pay_receipts", "category_clicks", "documents")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import tempfile
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -124,6 +126,72 @@ def test_channels_without_purchases_and_without_rows():
     assert audience.removal_effects(moves[:0]).empty
 
 
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_users_of_ranges_are_close(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    rows = clean_rows(spark, folder, "event_date", "user_id").toPandas().dropna(subset=["user_id"])
+    users = {day: set(own) for day, own in rows.groupby("event_date").user_id}
+    got = audience.distinct_users_any_range(spark, folder).collect()
+    days = sorted(users)
+    assert {(r.from_date, r.to_date) for r in got} == {(a, b) for a in days for b in days if a <= b} and len(got) == len(
+        days) * (len(days) + 1) // 2
+    for r in got:
+        within = set().union(*[users[d] for d in days if r.from_date <= d <= r.to_date])
+        assert abs(r.users_estimate - len(within)) <= 0.05 * len(within) + 1
+        both, either = users[r.from_date] & users[r.to_date], users[r.from_date] | users[r.to_date]
+        assert abs(r.both_estimate - len(both)) <= 0.05 * len(either) + 1
+
+
+def test_estimates_hold_beyond_the_size_of_a_summary(spark):
+    day = F.explode(F.sequence(F.lit(0), F.lit(5)))
+    rows = spark.range(200_000).select("id", day.alias("d")).select(
+        (F.col("id") + F.col("d") * 50_000).alias("user_id"), F.date_add(F.lit("2026-03-01"), "d").alias("event_date"))
+    path = tempfile.mkdtemp(prefix="summaries-")
+    audience.store_daily_users(rows, path)
+    for r in audience.users_of_ranges(spark.read.parquet(path)).collect():
+        apart = (r.to_date - r.from_date).days
+        assert math.isclose(r.users_estimate, 200_000 + 50_000 * apart, rel_tol=0.05)
+        both = max(0, 200_000 - 50_000 * apart)
+        assert abs(r.both_estimate - both) <= 0.05 * (400_000 - both)
+
+
+def test_range_summaries_of_an_empty_log(spark):
+    none = spark.createDataFrame([], "event_date date, users binary")
+    assert audience.users_of_ranges(none).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_purchase_patterns_equal_all_subsequences(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    clean = clean_rows(spark, folder, "user_id", "device_id", "event_ts", "action").toPandas()
+    clean["visitor"] = [f"u{int(u)}" if u == u and u is not None else f"d{d}" for u, d in zip(clean.user_id, clean.device_id)]
+    paths, total = Counter(), 0
+    for _, own in clean.sort_values(["event_ts", "log_id"]).groupby("visitor"):
+        session = (own.event_ts.diff() > pd.Timedelta(minutes=30)).cumsum()
+        for _, rows in own.groupby(session):
+            actions = rows.action.tolist()
+            if "buy" in actions:
+                actions = actions[:actions.index("buy") + 1]
+                paths[tuple(a for a, b in zip(actions, [None, *actions]) if a != b)] += 1
+    total = sum(paths.values())
+    # Count patterns of up to four actions by looking at every subsequence.
+    held = Counter()
+    for path, n in paths.items():
+        for pattern in {(*c, "buy") for k in (1, 2, 3) for c in combinations(path[:-1], k)}:
+            held[" > ".join(pattern)] += n
+    rows = audience.purchase_path_patterns(spark, folder).collect()
+    assert all(math.isclose(r.share, r.sessions / total) and r.sessions * 100 >= total for r in rows)
+    short = {r.pattern: r.sessions for r in rows if r.pattern.count(">") <= 3}
+    assert short == {p: n for p, n in held.items() if n * 100 >= total} and len(rows) == len({r.pattern for r in rows})
+
+    def holds(path, pattern):
+        rest = iter(path)
+        return all(action in rest for action in pattern)
+
+    for r in rows:
+        assert r.sessions == sum(n for path, n in paths.items() if holds(path, r.pattern.split(" > ")))
+
+
 def test_visitors_around_midnight(spark):
     def at(day, *time):
         return dt.datetime(2026, 3, day, *time, tzinfo=dt.timezone.utc)
