@@ -149,7 +149,7 @@ def _concentrate(x: DataFrame, est: DataFrame, floors: Sequence[float]) -> DataF
             .groupBy("cell", "bin")
             .agg(F.count("*").alias("n"), *[F.sum(f"x_{i}").alias(f"s_{i}") for i in dims],
                  *[F.sum(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"p_{i}_{j}") for i in dims for j in range(i + 1)]))
-    # Stored, because Spark would otherwise deal the unfinished sums of all tasks by group alone.
+    # Stored, so that the steps below read a group's finished sums only.
     bins = written(bins, "quality-bins")
     by_cell = Window.partitionBy("cell")
     nearer = F.sum("n").over(by_cell.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
