@@ -63,7 +63,7 @@ def tree_paths(category: DataFrame) -> DataFrame:
     levels = []
     while True:
         level = level.cache()
-        if level.limit(1).count() == 0:
+        if levels and level.limit(1).count() == 0:
             break
         levels.append(level)
         parent = level.select(F.col("category_id").alias("_pid"), "depth", "root_id", "path_ids", "_names")

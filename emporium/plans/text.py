@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.text import words
-from emporium.session import new_run_dir
+from emporium.session import new_run_dir, stored
 from emporium.sources.tables import read_table, spread_small_input
 
 
@@ -33,6 +33,7 @@ def postings(documents: DataFrame) -> DataFrame:
     """
     found = (documents.filter(F.col("text").isNotNull()).select("doc_id", F.explode(words("text")).alias("word"))
              .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences")))
+    found = stored(found, "postings")  # read three times below; the texts are split once
     whole = found.agg(F.count_distinct("doc_id").alias("n")).scalar()
     per_word = found.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     return found.join(per_word, "word").select(

@@ -191,3 +191,12 @@ def test_session_summaries_equal_sessions_of_events(spark):
             .agg(F.max("t"), F.count("*"), F.min(place)["page"], F.max(place)["page"]))
     assert got.count() > 10
     assert sorted(map(str, got.collect())) == sorted(str(r) for r in want.toDF(*got.columns).collect())
+
+
+def test_empty_category_tree(spark):
+    from emporium.plans.dims import rollup_sales, tree_paths
+    category = spark.createDataFrame([], "category_id long, parent_id long, cat_name string, cat_level int")
+    goods = spark.createDataFrame([(1, 5)], "goods_id long, category_id long")
+    lines = spark.createDataFrame([(1, 2, None)], "goods_id long, sku_num int, _amount decimal(12,2)")
+    assert tree_paths(category).collect() == []
+    assert rollup_sales(category, goods, lines).collect() == []
