@@ -1,9 +1,12 @@
 """Near copies, mixing and sharding against plain versions."""
 
+import re
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +46,26 @@ def test_groups_match_all_pairs(spark):
     assert {r.id: r.component_id for r in got} == {i: find(i) for i in range(len(prints))}
 
 
+def plain_fingerprint(text, shingle_words=3):
+    lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    if not words:
+        return 0
+    last = max(1, len(words) - shingle_words + 1)
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + shingle_words]).encode(), 42) for i in range(last)]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_plain_counts(spark):
+    rng = np.random.default_rng(14)
+    words = ["A", "b", "Ä", "ß", "İ", "word", "WORD", "\N{GRINNING FACE}", "\u00a0", "\u3000x", "\x1c", "\x85"]
+    texts = [None, "", " \t", *["".join(w + rng.choice([" ", "\n", "\t\x0b", "  "]) for w in rng.choice(words, int(n)))
+                               for n in rng.integers(1, 40, 300)], "a b c " * 4000]
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.fingerprint for r in simhash.near_copies(docs).collect()}
+    assert got == {i: f"{plain_fingerprint(t):016x}" for i, t in enumerate(texts)}
+
+
 def test_near_copies_of_odd_texts(spark):
     docs = spark.createDataFrame([(5, None, "a", "", ""), (3, " \n", "a", "", ""), (None, "", None, "", ""),
                                   (7, "One TWO", "b", "", ""), (9, "one two", "b", "", ""), (9, "one two", "b", "", "")], DOCS)
@@ -99,6 +122,20 @@ def test_mix_reaches_entropy_within_a_budget(uneven):
     assert source_mixing.mix(uneven.limit(0), max_repeats=2.0).count() == 0
 
 
+def test_mix_weights_are_powers_of_the_shares(uneven):
+    tokens = source_mixing.word_count(F.col("text"))
+    shares = {r.source: r.n for r in uneven.groupBy("source").agg(F.sum(tokens).alias("n")).collect()}
+    rows = source_mixing.mix(uneven, target_entropy=0.9, token_budget=4000).select("weight", "row.source").distinct().collect()
+    size = np.array([shares[r.source] for r in rows], float)
+
+    def weights(exponent):
+        power = (size / size.sum()) ** exponent
+        return power / power.sum()
+
+    tried = [(abs(-(w * np.log(w)).sum() / np.log(4) - 0.9), e) for e in np.linspace(0, 1, 10_001) for w in [weights(e)]]
+    assert np.allclose([r.weight for r in rows], weights(min(tried)[1]), atol=2e-3)
+
+
 def test_shards_move_only_into_what_grew(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"), F.lit(1).alias("shard"))
     tree = shard_tree.even_tree(12, regions=3)
@@ -120,5 +157,7 @@ def test_slots_have_no_gaps(spark):
     got = shard_tree.assign(docs, shard_tree.even_tree(5)).toPandas()
     for _, part in got.groupby("shard"):
         assert sorted(part.slot) == list(range(len(part)))
-    assert len(got) == 400 and got["size"].min() == 16 and got.text_crc32.notna().all()
+    found = sorted(got[["size", "text_crc32"]].itertuples(index=False, name=None))
+    texts = [(r.text or "").encode() for r in docs.collect()]
+    assert found == sorted((len(t) + 16, zlib.crc32(t)) for t in texts)
     assert shard_tree.assign(docs.limit(0), shard_tree.even_tree(5)).count() == 0
