@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emporium.functions.time import utc_date
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import (on_dates, read_keyed_snapshot, read_optional, run_available, write_batch,
-                                      write_keyed_snapshot)
+from emporium.streaming.sinks import (BatchLog, folded_snapshot, on_dates, read_keyed_snapshot, read_optional,
+                                      run_available, write_keyed_snapshot)
 
 BLACKLIST_CLICKS = 100
 CLICK_COLUMNS = ("click_id", "click_ts", "user_id", "ad_id", "province", "city")
@@ -17,7 +17,7 @@ STORED_SCHEMA = ("click_id bigint, click_ts timestamp, user_id bigint, ad_id big
                  "batch int, click_date date")
 BLACKLIST_SCHEMA = "user_id bigint, ad_id bigint, click_date date, clicks bigint, listed_at timestamp"
 BLACKLIST_KEY = "user_id bigint, ad_id bigint, click_date date"
-COUNTS_SCHEMA = "user_id bigint, click_date date, province string, city string, ad_id bigint, clicks bigint, batch int"
+COUNTS_SCHEMA = "user_id bigint, click_date date, province string, city string, ad_id bigint, clicks bigint"
 
 
 def blacklist_rows(clicks: DataFrame, threshold: int = BLACKLIST_CLICKS) -> DataFrame:
@@ -47,7 +47,7 @@ def province_counts(counts: DataFrame, blacklisted_users: DataFrame) -> DataFram
     return kept.groupBy("click_date", "province", "city", "ad_id").agg(F.sum("clicks").alias("clicks"))
 
 
-def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> None:
+def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> BatchLog:
     """Store each click once, count clicks per user, and keep the blacklist current.
 
     Per batch: new clicks (click_id not stored yet) are stored by click date
@@ -55,10 +55,11 @@ def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: i
     keys the batch touched. Only the batch's dates are read. Counts are kept
     per user, so a user blacklisted later is left out on read. All writes
     are keyed by batch id, so the tables survive restarts and a replayed
-    batch replaces its own output.
+    batch replaces its own output. Returns the log of counts and blacklist entries,
+    which is folded between runs once it is long.
     """
     stream = read_table_stream(spark, source, "ad_log", max_files).select(*CLICK_COLUMNS)
-    store = f"{run_dir}/clicks"
+    store, log = f"{run_dir}/clicks", BatchLog(spark, run_dir)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.dropDuplicates(["click_id"]).withColumn("click_date", utc_date("click_ts")).cache()
@@ -69,30 +70,34 @@ def ad_click_stream(spark: SparkSession, source: str, run_dir: str, max_files: i
         # read the batch's stored clicks back rather than recomputing the anti-join for every use
         new_rows = spark.read.schema(STORED_SCHEMA.replace(", batch int", "")).parquet(f"{store}/batch={batch_id}") \
             .select(*CLICK_COLUMNS, "click_date")
-        write_batch(click_counts(new_rows), f"{run_dir}/click_counts", batch_id)
+        log.write("click_counts", click_counts(new_rows), batch_id)
 
         keys = rows.filter(F.col("user_id").isNotNull()).select("user_id", "ad_id", "click_date").distinct()
         touched = stored.unionByName(new_rows).join(keys, ["user_id", "ad_id", "click_date"], "left_semi")
-        write_keyed_snapshot(blacklist_rows(touched), keys, f"{run_dir}/blacklist", batch_id)
+        write_keyed_snapshot(log, "blacklist", blacklist_rows(touched), keys, batch_id)
         rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/ads")
+    if log.is_long():
+        counts = log.read("click_counts", COUNTS_SCHEMA)
+        total = counts.groupBy("user_id", "click_date", "province", "city", "ad_id").agg(F.sum("clicks").alias("clicks"))
+        log.fold({"click_counts": total} | folded_snapshot("blacklist", read_blacklist(log),
+                                                           ["user_id", "ad_id", "click_date"]))
+    return log
 
 
-def read_blacklist(spark: SparkSession, run_dir: str) -> DataFrame:
-    return read_keyed_snapshot(spark, f"{run_dir}/blacklist", ["user_id", "ad_id", "click_date"], BLACKLIST_SCHEMA,
-                               BLACKLIST_KEY)
+def read_blacklist(log: BatchLog) -> DataFrame:
+    return read_keyed_snapshot(log, "blacklist", ["user_id", "ad_id", "click_date"], BLACKLIST_SCHEMA, BLACKLIST_KEY)
 
 
 def blacklist_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
-    ad_click_stream(spark, source, run_dir, max_files)
-    return read_blacklist(spark, run_dir)
+    return read_blacklist(ad_click_stream(spark, source, run_dir, max_files))
 
 
 def province_count_stream(spark: SparkSession, source: str, run_dir: str, max_files: int | None = None) -> DataFrame:
-    ad_click_stream(spark, source, run_dir, max_files)
-    counts = read_optional(spark, f"{run_dir}/click_counts", COUNTS_SCHEMA).filter(F.col("click_date").isNotNull())
-    return province_counts(counts, read_blacklist(spark, run_dir).select("user_id").distinct())
+    log = ad_click_stream(spark, source, run_dir, max_files)
+    counts = log.read("click_counts", COUNTS_SCHEMA).filter(F.col("click_date").isNotNull())
+    return province_counts(counts, read_blacklist(log).select("user_id").distinct())
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from emporium.operators.adjacent import neighbour_in_order
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import on_dates, read_keyed_snapshot, read_optional, run_available, write_keyed_snapshot
+from emporium.streaming.sinks import (BatchLog, folded_snapshot, on_dates, read_keyed_snapshot, read_optional,
+                                      run_available, write_keyed_snapshot)
 
 ALERT_WINDOW_MICROS = 2 * MICROS_PER_SECOND
 LOGIN_COLUMNS = ("login_id", "user_id", "ip", "result", "login_ts")
@@ -47,7 +48,7 @@ def login_alert_stream(spark: SparkSession, source: str, run_dir: str, max_files
     therefore never leaves a stale or missing alert.
     """
     stream = read_table_stream(spark, source, "login_log", max_files).select(*LOGIN_COLUMNS)
-    store = f"{run_dir}/attempts"
+    store, log = f"{run_dir}/attempts", BatchLog(spark, run_dir)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = (df.filter(F.col("user_id").isNotNull()).dropDuplicates(["login_id"])
@@ -62,13 +63,17 @@ def login_alert_stream(spark: SparkSession, source: str, run_dir: str, max_files
         stored = on_dates(read_optional(spark, store, STORED_SCHEMA).drop("batch"), span.select("login_date"))
         attempts = stored.join(span, ["user_id", "login_date"], "left_semi").dropDuplicates(["login_id"])
         alerts = fail_pairs(attempts).join(keys, ["user_id", "login_date"], "left_semi")
-        write_keyed_snapshot(alerts, keys, f"{run_dir}/alerts", batch_id)
+        write_keyed_snapshot(log, "alerts", alerts, keys, batch_id)
         rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/logins")
-    alerts = read_keyed_snapshot(spark, f"{run_dir}/alerts", ["user_id", "login_date"], ALERT_SCHEMA,
-                                 "user_id bigint, login_date date")
-    return alerts.drop("login_date")
+    if log.is_long():
+        log.fold(folded_snapshot("alerts", _read_alerts(log), ["user_id", "login_date"]))
+    return _read_alerts(log).drop("login_date")
+
+
+def _read_alerts(log: BatchLog) -> DataFrame:
+    return read_keyed_snapshot(log, "alerts", ["user_id", "login_date"], ALERT_SCHEMA, "user_id bigint, login_date date")
 
 
 def stream_login_fail_alert(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.time import MICROS_PER_MINUTE, utc_date, utc_minute
+from emporium.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date, utc_minute
+from emporium.plans.tables import write_by_date
 from emporium.session import table_root
 from emporium.sources.tables import read_table_stream
-from emporium.streaming.sinks import (on_dates, read_keyed_snapshot, read_optional, run_available, upsert_log_writer,
-                                      write_batch, write_keyed_snapshot)
+from emporium.streaming.sinks import (BatchLog, folded_snapshot, on_dates, read_keyed_snapshot, read_optional,
+                                      run_available, write_batch, write_keyed_snapshot)
 
 # ---------------------------------------------------------- order timeout
 
 PAY_DEADLINE_MICROS = 15 * MICROS_PER_MINUTE
-EARLIEST_SCHEMA = "order_id bigint, user_id bigint, create_us bigint, pay_us bigint, batch int"
+OPEN_MICROS = 24 * MICROS_PER_HOUR  # an unpaid order is kept at hand for a day of event time
+EARLIEST_SCHEMA = "order_id bigint, user_id bigint, create_us bigint, pay_us bigint"
+EARLIEST_COLUMNS = ("order_id", "user_id", "create_us", "pay_us")
 
 
 def _earliest(rows: DataFrame, create, pay) -> DataFrame:
@@ -37,27 +40,57 @@ def order_timeout_stream(spark: SparkSession, source: str, run_dir: str, max_fil
     """Orders paid within 15 minutes, timed out, or paid without a create.
 
     What has to be remembered of an order are its earliest create and pay. Each
-    micro-batch appends its own to a log, and reading takes the least of them.
-    Copies and late events in any later batch can't change that, so no state
-    waits for them: an order that is settled costs nothing more, and the
-    stream can stop and go on at any time. Orders timed out so far are also
-    written to a side output, one version per run.
+    micro-batch appends its own to a log of open orders. At the end of a run, orders
+    that are settled (paid in time, or a day old) leave that log for a table by date of
+    creation, so the next run works on its new events and the open orders only. The result
+    takes the least times over both. Copies and late events, in whatever batch, therefore
+    change nothing that they shouldn't.
+
+    Orders that a run finds timed out are also written to a side output, one version
+    per run. Should a payment in time reach the stream later still, the result shows it.
     """
     events = (read_table_stream(spark, source, "order_events", max_files)
               .filter(F.col("event_type").isin("create", "pay"))
               .select("order_id", "user_id", "event_type", F.unix_micros("event_ts").alias("us")))
+    log = BatchLog(spark, run_dir)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         kind = F.col("event_type")
-        write_batch(_earliest(df, F.when(kind == "create", F.col("us")), F.when(kind == "pay", F.col("us"))),
-                    f"{run_dir}/earliest", batch_id)
+        log.write("earliest", _earliest(df, F.when(kind == "create", F.col("us")), F.when(kind == "pay", F.col("us"))),
+                  batch_id)
 
     run_available(events.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/orders")
-    log = read_optional(spark, f"{run_dir}/earliest", EARLIEST_SCHEMA)
-    result = order_outcomes(_earliest(log, F.col("create_us"), F.col("pay_us")))
-    newest = log.agg(F.max("batch")).first()[0]
-    write_batch(result.filter(F.col("outcome") == "timeout"), f"{run_dir}/timed_out", newest or 0)
-    return result
+    if log.last_batch >= 0:
+        _settle_orders(spark, log, run_dir)
+    every = _settled_orders(spark, run_dir).select(*EARLIEST_COLUMNS).unionByName(
+        log.read("earliest", EARLIEST_SCHEMA).drop("batch"))
+    return order_outcomes(_earliest(every, F.col("create_us"), F.col("pay_us")))
+
+
+def _settled_orders(spark: SparkSession, run_dir: str) -> DataFrame:
+    return read_optional(spark, f"{run_dir}/settled", EARLIEST_SCHEMA + ", batch int, create_date date")
+
+
+def _settle_orders(spark: SparkSession, log: BatchLog, run_dir: str) -> None:
+    """Report orders timed out, and keep only open ones in the log."""
+    version = log.fold_number
+    seen = _earliest(log.read("earliest", EARLIEST_SCHEMA), F.col("create_us"), F.col("pay_us")).withColumn(
+        "create_date", utc_date(F.timestamp_micros("create_us"))).persist()
+    last = F.greatest("create_us", "pay_us")
+    newest = seen.agg(F.max(last)).first()[0]
+
+    # A late copy of a create looks like an unpaid order until it meets the settled one, which has the same date.
+    late = seen.join(order_outcomes(seen).filter(F.col("outcome") == "timeout"), "order_id", "left_semi")
+    before = on_dates(_settled_orders(spark, run_dir), late.select("create_date")).join(late, "order_id", "left_semi")
+    known = late.select(*EARLIEST_COLUMNS).unionByName(before.select(*EARLIEST_COLUMNS))
+    outcomes = order_outcomes(_earliest(known, F.col("create_us"), F.col("pay_us")))
+    write_batch(outcomes.filter(F.col("outcome") == "timeout"), f"{run_dir}/timed_out", version)
+
+    in_time = (F.col("pay_us") - F.col("create_us")).between(0, PAY_DEADLINE_MICROS)
+    settled = F.coalesce(in_time, F.lit(False)) | (last < F.lit(newest) - OPEN_MICROS)
+    write_by_date(seen.filter(settled), f"{run_dir}/settled/batch={version}", "create_date")
+    log.fold({"earliest": seen.filter(~settled).select(*EARLIEST_COLUMNS)})
+    seen.unpersist()
 
 
 def stream_order_timeout(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,24 +126,26 @@ def pay_reconciliation_stream(spark: SparkSession, source: str, run_dir: str, ma
     Both feeds append the earliest pay or receipt per transaction of each
     micro-batch to a log of their own, and reading pairs the least of each.
     Neither feed waits for the other, and copies in later batches change
-    nothing. Lone sides are also written to side outputs, one version per run.
+    nothing. Long logs are folded between runs. Lone sides are also written to side outputs, one version per run.
     """
     pays = (read_table_stream(spark, source, "order_events", max_files)
             .filter((F.col("event_type") == "pay") & F.col("tx_no").isNotNull())
             .select("tx_no", F.struct(F.unix_micros("event_ts").alias("us"), "event_id", "order_id", "amount").alias("side")))
     receipts = read_table_stream(spark, source, "pay_receipts", max_files).select(
         "tx_no", F.struct(F.unix_micros("receipt_ts").alias("us"), "amount").alias("side"))
-    logs = []
-    for name, rows, kind in (("pay", pays, PAY_SIDE), ("receipt", receipts, RECEIPT_SIDE)):
-        write = upsert_log_writer(f"{run_dir}/{name}")
-
-        def sink(df: DataFrame, batch_id: int, name: str = name, write=write) -> None:
-            write(df.groupBy("tx_no").agg(F.min("side").alias(name)), batch_id)
+    log, schemas = BatchLog(spark, run_dir), {"pay": f"tx_no string, pay {PAY_SIDE}",
+                                              "receipt": f"tx_no string, receipt {RECEIPT_SIDE}"}
+    for name, rows in (("pay", pays), ("receipt", receipts)):
+        def sink(df: DataFrame, batch_id: int, name: str = name) -> None:
+            log.write(name, df.groupBy("tx_no").agg(F.min("side").alias(name)), batch_id)
 
         run_available(rows.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/{name}")
-        logs.append(read_optional(spark, f"{run_dir}/{name}", f"tx_no string, {name} {kind}, batch int"))
-    result = reconcile(*logs)
-    newest = sum((log.agg(F.max("batch")).first()[0] or 0) for log in logs)
+    if log.is_long():
+        log.fold({name: log.read(name, schema).groupBy("tx_no").agg(F.min(name).alias(name))
+                  for name, schema in schemas.items()})
+    sides = [log.read(name, schema) for name, schema in schemas.items()]
+    result = reconcile(*sides)
+    newest = max(log.next_batch, log.last_batch + 1)
     write_batch(result.filter(F.col("status") == "pay_only"), f"{run_dir}/unmatched_pays", newest)
     write_batch(result.filter(F.col("status") == "receipt_only"), f"{run_dir}/unmatched_receipts", newest)
     return result
@@ -150,7 +185,7 @@ def gmv_minute_stream(spark: SparkSession, source: str, run_dir: str, max_files:
     """
     stream = (read_table_stream(spark, source, "order_events", max_files)
               .filter(F.col("event_type") == "pay").select(*PAY_COLUMNS))
-    store = f"{run_dir}/pays"
+    store, log = f"{run_dir}/pays", BatchLog(spark, run_dir)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.dropDuplicates(["event_id"]).withColumn("pay_date", utc_date("event_ts")).cache()
@@ -161,11 +196,17 @@ def gmv_minute_stream(spark: SparkSession, source: str, run_dir: str, max_files:
         new = rows.join(older.select("event_id"), "event_id", "left_anti")
         new.write.mode("overwrite").partitionBy("pay_date").parquet(f"{store}/batch={batch_id}")
         current = older.drop("batch").unionByName(new.select(*PAY_COLUMNS, "pay_date"))
-        write_keyed_snapshot(_day_running_gmv(current), dates, f"{run_dir}/gmv", batch_id)
+        write_keyed_snapshot(log, "gmv", _day_running_gmv(current), dates, batch_id)
         rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(sink), f"{run_dir}/checkpoints/gmv")
-    return read_keyed_snapshot(spark, f"{run_dir}/gmv", ["pay_date"], GMV_SCHEMA, "pay_date date")
+    if log.is_long():
+        log.fold(folded_snapshot("gmv", _read_gmv(log), ["pay_date"]))
+    return _read_gmv(log)
+
+
+def _read_gmv(log: BatchLog) -> DataFrame:
+    return read_keyed_snapshot(log, "gmv", ["pay_date"], GMV_SCHEMA, "pay_date date")
 
 
 def stream_gmv_by_minute(spark: SparkSession, folder: str) -> DataFrame:

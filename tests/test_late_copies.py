@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from emporium.streaming import order_streams
+from emporium.streaming import order_streams, sinks
 
 START = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
 EVENTS = pa.schema([("event_id", pa.int64()), ("order_id", pa.int64()), ("user_id", pa.int64()), ("event_type", pa.string()),
@@ -50,3 +50,21 @@ def test_later_files_change_nothing_that_was_settled(spark):
     assert {r.order_id: r.outcome for r in apart[2].collect()} == {1: "paid", 2: "timeout", 3: "paid", 4: "pay_without_create"}
     assert {r.tx_no: r.status for r in apart[3].collect()} == {
         "t1": "matched", "t2": "pay_only", "t3": "matched", "t4": "pay_only", "t9": "receipt_only"}
+
+
+def test_settled_orders_leave_the_log_and_their_copies_raise_no_alarm(spark):
+    source, run = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="run-")
+    day = 24 * 60
+    runs = [  # events, orders still in the log, orders reported as timed out
+        ([event(1, 1, "create", 0), event(2, 1, "pay", 5), event(3, 2, "create", 0)], {2}, {2}),
+        ([event(1, 1, "create", 0), event(4, 3, "create", 3 * day)], {3}, {2, 3}),  # a copy of order 1; 2 is old by now
+        ([event(2, 1, "pay", 5), event(5, 3, "pay", 3 * day + 9), event(6, 2, "pay", 3 * day)], {2}, set())]
+    for i, (events, still_open, reported) in enumerate(runs):
+        pq.write_table(pa.Table.from_pylist(events, EVENTS), f"{source}/order_events-{i}.parquet")
+        result = order_streams.order_timeout_stream(spark, source, run)
+        log = sinks.BatchLog(spark, run).read("earliest", order_streams.EARLIEST_SCHEMA)
+        assert {r.order_id for r in log.collect()} == still_open
+        late = spark.read.parquet(f"{run}/timed_out/batch={i}").collect()
+        assert {r.order_id for r in late} == reported
+    assert {r.order_id: (r.outcome, r.pay_ts is None) for r in result.collect()} == {
+        1: ("paid", False), 2: ("timeout", False), 3: ("paid", False)}
