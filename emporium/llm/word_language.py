@@ -13,7 +13,8 @@ and shuffled, which makes code-switched text with known labels.
 All documents of a batch form one long chain that starts afresh at each document.
 The chain is cut into equal stretches, which advance side by side in numpy for
 every possible state at their start; joining the stretches afterwards makes the
-result exact. Cost depends on the number of words alone, not on how long texts are.
+result exact. Long chains are worked through in sections, the smaller the more languages
+there are, so memory grows with the words of a batch times the languages, not their square.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ DOCS_PER_LANGUAGE = 400  # whole texts that the model is fitted on
 TABLE_BITS = 17
 STRETCH = 128
 BATCH_BYTES = 2_000_000
+SECTION_CELLS = 1 << 24  # numbers that a step of the work may hold at once
 UNKNOWN = "und"
 
 # Letters in lower case; everything but ASCII letters and bytes of other characters is a break.
@@ -86,7 +88,14 @@ class Chain:
     def evidence(self, words: Words) -> np.ndarray:
         if not len(words.first):
             return np.zeros((0, len(self.langs)), np.float32)
-        found = np.add.reduceat(self.table[words.grams], words.first, axis=0) / words.sizes[:, None].astype(np.float32)
+        found = np.empty((len(words.first), len(self.langs)), np.float32)
+        letters = max(1, SECTION_CELLS // len(self.langs))
+        cuts = np.unique(np.append(np.searchsorted(words.first, np.arange(0, len(words.grams), letters)), len(found)))
+        for start, stop in zip(cuts, cuts[1:]):
+            at = words.first[start]
+            end = words.first[stop] if stop < len(found) else len(words.grams)
+            found[start:stop] = np.add.reduceat(self.table[words.grams[at:end]], words.first[start:stop] - at, axis=0)
+        found /= words.sizes[:, None].astype(np.float32)
         for entries in words.others:
             found += self.table[entries]
         return found
@@ -99,9 +108,23 @@ class Chain:
 def _sweep(here: np.ndarray, resets: np.ndarray, move: np.ndarray) -> np.ndarray:
     """State weights after each step of a chain: moved from the step before, times the evidence ``here``.
 
-    Where ``resets`` is true, all states are equally near. Each stretch is
-    swept from every possible start at once, then the starts are filled in
-    from one stretch to the next.
+    Where ``resets`` is true, all states are equally near.
+    """
+    n, k = here.shape
+    section = max(1, SECTION_CELLS // (k * k * STRETCH)) * STRETCH
+    found, start = np.empty((n, k), np.float32), np.full(k, 1 / k, np.float32)
+    for at in range(0, n, section):
+        part = slice(at, at + section)
+        found[part] = _sweep_section(here[part], resets[part], move, start)
+        start = found[min(n, at + section) - 1]
+    return found
+
+
+def _sweep_section(here: np.ndarray, resets: np.ndarray, move: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The same for a section that follows on the state weights ``start``.
+
+    Each stretch is swept from every possible start at once, then the starts are
+    filled in from one stretch to the next.
     """
     n, k = here.shape
     stretches = max(1, -(-n // STRETCH))
@@ -119,7 +142,7 @@ def _sweep(here: np.ndarray, resets: np.ndarray, move: np.ndarray) -> np.ndarray
         state = np.multiply(moved, by_step[t], out=out[t])
         if t % 4 == 3:  # before the weights get too small for a float
             state *= (1 / state.sum(axis=(0, 2)))[:, None]
-    starts, start = np.empty((stretches, k), np.float32), np.full(k, 1 / k, np.float32)
+    starts = np.empty((stretches, k), np.float32)
     for s, product in enumerate(np.ascontiguousarray(state.swapaxes(0, 1))):
         starts[s] = start
         start = start @ product

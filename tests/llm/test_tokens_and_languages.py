@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -96,7 +97,9 @@ def test_words_of_mixed_text_get_their_own_language(chain):
     assert langs == ["und", "und", "und", "bb", "aa"] and scores[:3] == [0, 0, 0] and min(scores[3:]) > 0.8
 
 
-def test_marginals_match_a_plain_recursion():
+@pytest.mark.parametrize("cells", [word_language.SECTION_CELLS, 1])  # in one section, and in many
+def test_marginals_match_a_plain_recursion(cells, monkeypatch):
+    monkeypatch.setattr(word_language, "SECTION_CELLS", cells)
     rng = np.random.default_rng(7)
     evidence, moves, begins = rng.normal(size=(500, 3)), rng.normal(size=(3, 3)), rng.random(500) < 0.03
     begins[0] = True
@@ -111,6 +114,27 @@ def test_marginals_match_a_plain_recursion():
     assert np.abs(word_language.forward_backward(evidence, moves, begins)[0] - want).max() < 1e-5
 
 
+def test_sections_change_no_evidence(chain, monkeypatch):
+    words = word_language.Words.of([b"wort und", b"", b"x " + b"long" * 50 + b" the house", b"thing"])
+    whole = chain.evidence(words)
+    for cells in (1, 7, 40, 300):
+        monkeypatch.setattr(word_language, "SECTION_CELLS", cells)
+        assert np.allclose(chain.evidence(words), whole)
+
+
+def test_a_hundred_languages_fit_in_a_gigabyte():
+    rng, k = np.random.default_rng(3), 100
+    model = word_language.Chain([f"l{i:02}" for i in range(k)], np.zeros((1 << word_language.TABLE_BITS, k), np.float32),
+                                np.eye(k, dtype=np.float32))
+    model.table += rng.normal(size=k).astype(np.float32)
+    text = b"some words of a text " * (word_language.BATCH_BYTES // 21)
+    tracemalloc.start()
+    langs, _ = word_language.predict(model, [text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1e9 and langs == [f"l{model.table[0].argmax():02}"]
+
+
 def test_held_out_documents_get_their_language(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = word_language.document_languages(spark, sf001).filter("held_out").join(docs, "doc_id").collect()
