@@ -12,6 +12,7 @@ from emporium.session import new_run_dir
 # The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BREAKS = " \t\n\x0b\f\r"
 WORD_BREAK_RUN = r"[\x20\x09-\x0D]+"
+BROADCAST_ROWS = 50_000
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -26,6 +27,16 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast join if it has at most ``BROADCAST_ROWS`` rows.
+
+    For stored tables with a few numbers a row. Written by many tasks, they lie in many
+    small files and look larger to Spark than they are; it would then deal the other
+    side of the join by key.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` as an array; null or blank text has none."""
     trimmed = F.btrim(text, F.lit(WORD_BREAKS))

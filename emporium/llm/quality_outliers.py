@@ -32,7 +32,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.common import key_of, words_of, written
+from emporium.llm.common import key_of, sent_if_small, words_of, written
 from emporium.sources.tables import read_table
 
 WINDOW_WORDS = 5
@@ -145,7 +145,7 @@ def _squared_distance(dims: Sequence[int], est: Callable[[str], Column] = F.col,
 def _concentrate(x: DataFrame, est: DataFrame, floors: Sequence[float]) -> DataFrame:
     """One concentration step: centre and covariance of the rows nearest to the current centre."""
     dims = range(len(floors))
-    bins = (x.join(est, "cell").withColumn("bin", F.floor(16 * F.log(_squared_distance(dims) + 0.01)))
+    bins = (x.join(sent_if_small(est), "cell").withColumn("bin", F.floor(16 * F.log(_squared_distance(dims) + 0.01)))
             .groupBy("cell", "bin")
             .agg(F.count("*").alias("n"), *[F.sum(f"x_{i}").alias(f"s_{i}") for i in dims],
                  *[F.sum(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"p_{i}_{j}") for i in dims for j in range(i + 1)]))
@@ -212,11 +212,11 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
         beyond = (F.col(f"stats.{names[i]}") - rate / 100 * n) / spread
         return F.round(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), beyond)) * FIXED_POINT).cast("long")
 
-    x = written(counts.join(rates, "cell").select("cell", *[place(i, F.col(f"rate_{i}")).alias(f"x_{i}") for i in dims]),
+    x = written(counts.join(sent_if_small(rates), "cell").select("cell", *[place(i, F.col(f"rate_{i}")).alias(f"x_{i}") for i in dims]),
                 "quality-points")
     centres = written(x.groupBy("cell").agg(*[F.percentile(f"x_{i}", F.lit(0.5)).alias(f"mid_{i}") for i in dims]),
                       "quality-centres")
-    widths = x.join(centres, "cell").groupBy("cell").agg(
+    widths = x.join(sent_if_small(centres), "cell").groupBy("cell").agg(
         *[F.first(f"mid_{i}").alias(f"mid_{i}") for i in dims],
         *[F.percentile(F.abs(F.col(f"x_{i}") - F.col(f"mid_{i}")), F.lit(0.5)).alias(f"off_{i}") for i in dims])
 
@@ -230,7 +230,7 @@ def judge(docs: DataFrame, carry: Sequence[str] | None = None, text: str = "text
     for _ in range(STEPS):
         est = _concentrate(x, est, floors)
 
-    cells = written(rates.join(est, "cell").select("cell", F.struct("*").alias("g")), "quality-cells")
+    cells = sent_if_small(written(rates.join(est, "cell").select("cell", F.struct("*").alias("g")), "quality-cells"))
 
     def distance_to(group: str) -> Column:
         def get(name: str) -> Column:
