@@ -1,15 +1,16 @@
 """Byte-pair encoding as a streaming transducer, and its decoder.
 
 Reads the file of a public tokenizer: byte-level merges with a word-end mark,
-after lower-casing and splitting into words. Text is taken in pieces that end at
-white space, where no token can cross. Words are looked up in a bounded cache.
+after lower-casing and splitting into words. Text is taken in pieces that end where
+a word must end, as no token can cross there. Words are looked up in a bounded cache.
 
 A word too long to hold is encoded as it streams by. What a merge does depends
 on characters to its right only if they could merge first, which takes a merge of
 higher priority, and so on down the list. Following these chains through the merge
 list once gives the number of characters after which a token can't change any
 more. The encoder holds that many, emits the tokens before them, and goes on from
-there. Memory stays constant, whatever the length of the text or of its words.
+there. Beside the text and its ids, memory stays constant, whatever the length of the
+text; a word is held once more as bytes.
 
 The decoder turns ids into bytes and bytes into text, also piece by piece. Its
 state is the unfinished character at the end of a piece.
@@ -19,6 +20,8 @@ from __future__ import annotations
 
 import codecs
 import functools
+import hashlib
+import itertools
 import json
 import os
 import struct
@@ -36,6 +39,9 @@ from emporium.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE_CHARS = 16_384
+# Before these characters a word always ends: blanks, digits, and marks that follow a letter. Only letters count
+# that stay single letters in lower case and normal form.
+WORD_END = regex.compile(r"[ \t\n\r0-9]|(?<=[a-z一-鿿ぁ-ゖァ-ヺ])[.,;:!?、。！，？]")
 LONG_WORD = 64  # symbols; longer words stream and are not cached
 CACHED_WORDS = 400_000
 
@@ -113,9 +119,7 @@ class Merges:
 class Tokenizer:
     """Encodes and decodes with the vocabulary and merges of one tokenizer file."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+    def __init__(self, spec: dict):
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -139,8 +143,8 @@ class Tokenizer:
     def _word(self, word: str) -> bytes:
         raw = word.encode()
         if len(raw) > LONG_WORD:
-            symbols = (self.inner[b] for b in raw[:-1])
-            return np.fromiter(self.merges.stream([*symbols, self.final[raw[-1]]]), "<u4").tobytes()
+            symbols = map(self.inner.__getitem__, memoryview(raw)[:-1])
+            return np.fromiter(self.merges.stream(itertools.chain(symbols, [self.final[raw[-1]]])), "<u4").tobytes()
         ids = self.merges.encode([*[self.inner[b] for b in raw[:-1]], self.final[raw[-1]]])
         if len(self.cache) >= CACHED_WORDS:
             self.cache.clear()
@@ -176,30 +180,48 @@ class Tokenizer:
 
 
 def _pieces(text: str) -> Iterator[str]:
-    """``text`` cut at blanks, each piece a little longer than ``PIECE_CHARS``."""
+    """``text`` cut where words end, each piece a little longer than ``PIECE_CHARS``."""
     start = 0
-    while len(text) - start > PIECE_CHARS and (end := text.find(" ", start + PIECE_CHARS)) >= 0:
-        yield text[start:end]
-        start = end
+    while len(text) - start > PIECE_CHARS and (cut := WORD_END.search(text, start + PIECE_CHARS)):
+        yield text[start:cut.start()]
+        start = cut.start()
     yield text[start:]
 
 
-@functools.cache
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def load(path: str) -> Tokenizer:
-    """One tokenizer, with its cache, per Python worker and file."""
-    return Tokenizer(path)
+    with open(path, encoding="utf-8") as f:
+        return Tokenizer(json.load(f))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names on the machine at hand."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+class SentTokenizer:
+    """A tokenizer file that is read here and sent to the workers, which need no copy of their own."""
+
+    built: dict[str, Tokenizer] = {}  # one tokenizer, with its cache, per Python worker and file
+
+    def __init__(self, folder: str | None):
+        with open(tokenizer_path(folder), encoding="utf-8") as f:
+            spec = f.read()
+        self.name = hashlib.sha256(spec.encode()).hexdigest()
+        self.spec = SparkSession.getActiveSession().sparkContext.broadcast(spec)
+
+    def get(self) -> Tokenizer:
+        if self.name not in self.built:
+            self.built[self.name] = Tokenizer(json.loads(self.spec.value))
+        return self.built[self.name]
 
 
 def encode(text: Column, folder: str | None = None) -> Column:
     """Token ids of a text as binary: little-endian unsigned 32-bit integers. Null text has none, as empty text."""
+    sent = SentTokenizer(folder)
+
     @F.arrow_udf("binary")
     def encode_text(texts: pa.Array) -> pa.Array:
-        tokenizer = load(tokenizer_path(folder))
+        tokenizer = sent.get()
         return pa.array([b"".join(tokenizer.encode(t.as_py() or "")) for t in texts], pa.binary())
 
     return encode_text(text)
@@ -207,9 +229,11 @@ def encode(text: Column, folder: str | None = None) -> Column:
 
 def decode(ids: Column, folder: str | None = None, named: bool = False) -> Column:
     """The text of ids that :func:`encode` made; for ``named`` see :meth:`Tokenizer.decode`. Null gives empty text."""
+    sent = SentTokenizer(folder)
+
     @F.arrow_udf("string")
     def decode_ids(rows: pa.Array) -> pa.Array:
-        tokenizer = load(tokenizer_path(folder))
+        tokenizer = sent.get()
         return pa.array(["".join(tokenizer.decode(r.as_py() or b"", named)) for r in rows], pa.string())
 
     return decode_ids(ids)
@@ -220,9 +244,11 @@ def round_trip(text: Column, folder: str | None = None, named: bool = False) ->
 
     One function for both, as Spark would encode twice for chained ones.
     """
+    sent = SentTokenizer(folder)
+
     @F.arrow_udf("struct<ids: binary, text: string>")
     def there_and_back(texts: pa.Array) -> pa.Array:
-        tokenizer = load(tokenizer_path(folder))
+        tokenizer = sent.get()
         ids = [b"".join(tokenizer.encode(t.as_py() or "")) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array(ids, pa.binary()), pa.array(("".join(tokenizer.decode(i, named)) for i in ids), pa.string())],

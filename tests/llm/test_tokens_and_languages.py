@@ -29,6 +29,28 @@ def test_encoding_and_decoding_equal_the_library(spark):
     assert [r.t for r in ids] == ["", "", "don 't i 'll we 've "]
 
 
+def test_pieces_end_where_words_end(monkeypatch):
+    monkeypatch.setattr(streaming_bpe, "PIECE_CHARS", 3)
+    library = Tokenizer.from_file(streaming_bpe.tokenizer_path())
+    tokenizer, rng = streaming_bpe.load(streaming_bpe.tokenizer_path()), random.Random(6)
+    parts = ["a", "word", "İ", "é", "e\u0301", "\u0301", "'s", "'", "7", "½", " ", "\n", "\t", ".", ",", "!?", "。", "漢字", "が", "か\u3099",
+             "\u0958", "<|endoftext|>", "<|", "Σ"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=12))
+        ids = np.frombuffer(b"".join(tokenizer.encode(text)), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_long_word_is_not_listed_symbol_by_symbol():
+    tokenizer = streaming_bpe.load(streaming_bpe.tokenizer_path())
+    word = "banana" * 100_000
+    tracemalloc.start()
+    ids = b"".join(tokenizer.encode(word))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert "".join(tokenizer.decode(ids)) == word + " " and peak < 5 * len(word) + 1_000_000  # a list takes 8 bytes each
+
+
 def test_streaming_gives_the_same_tokens_with_little_held():
     tokenizer, rng = streaming_bpe.load(streaming_bpe.tokenizer_path()), random.Random(4)
     for size in (70, 900, 5000):
