@@ -37,6 +37,26 @@ def sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def sampled(rows: DataFrame, key: str, size: int, group: str | None = None) -> DataFrame:
+    """At most ``size`` of the rows (of each ``group``, if given): those whose ``key`` has the smallest hashes.
+
+    Rows are counted first. Hashes beyond a limit that leaves about twice the sample
+    are dropped where they are read, so little is moved however large the table is.
+    The group must not be null.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+
+    def low(count: Column) -> Column:  # hashes are spread evenly over all 64-bit numbers
+        return F.col("_hash") <= F.least(F.lit(1.0), 2.0 * size / count) * 2.0 ** 64 - 2.0 ** 63
+
+    if group is None:
+        return hashed.filter(low(F.lit(max(1, rows.count())))).orderBy("_hash", key).limit(size).drop("_hash")
+    counts = written(rows.groupBy(group).agg(F.count("*").alias("_count")), "sample-counts")
+    turn = F.row_number().over(Window.partitionBy(group).orderBy("_hash", key))
+    return (hashed.join(sent_if_small(counts), group).filter(low(F.col("_count"))).withColumn("_turn", turn)
+            .filter(F.col("_turn") <= size).drop("_hash", "_count", "_turn"))
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` as an array; null or blank text has none."""
     trimmed = F.btrim(text, F.lit(WORD_BREAKS))

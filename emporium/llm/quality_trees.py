@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.common import sampled
 from emporium.sources.tables import read_table
 
 MAX_TRAINING_DOCS = 20_000
@@ -125,12 +126,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_docs:
     """Fit on at most ``max_docs`` labelled documents, chosen by the hash of their id.
 
     ``labels`` holds doc_id and ``label`` (0 or 1); rows where either is null
-    are left out. Only the chosen documents' statistics reach the Spark driver.
+    are left out. Only the chosen documents' statistics reach the Spark driver,
+    one row per id: of rows that repeat an id, the one with the smallest label and statistics.
     """
-    chosen = (labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
+    chosen = sampled(labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna(), "doc_id", max_docs)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("label", statistics_of(F.col("text")).alias("x")).toArrow())
+            .select("doc_id", F.struct("label", statistics_of(F.col("text")).alias("x")).alias("row"))
+            .groupBy("doc_id").agg(F.min("row").alias("row")).orderBy("doc_id").select("row.*").toArrow())
     x = np.array(rows["x"].to_pylist(), np.float32).reshape(-1, len(STATISTICS))
     return fit(x, rows["label"].to_numpy())
 

@@ -27,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.common import written
+from emporium.llm.common import sampled
 from emporium.sources.tables import read_table
 
 DOCS_PER_LANGUAGE = 400  # whole texts that the model is fitted on
+BYTES_PER_LANGUAGE = 8_000_000
 TABLE_BITS = 17
 STRETCH = 128
 BATCH_BYTES = 2_000_000
@@ -255,13 +256,18 @@ def predict(chain: Chain, texts: list[bytes]) -> tuple[list[str], list[float]]:
 
 
 def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Chain:
-    """Fit on up to ``per_language`` whole texts of each language, chosen by the hash of their id."""
+    """Fit on up to ``per_language`` whole texts of each language, chosen by the hash of their id.
+
+    Of these, a language's texts count until they have ``BYTES_PER_LANGUAGE``; the first always does.
+    """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = written(known.select("doc_id", "lang").withColumn("turn", turn).filter(F.col("turn") <= per_language)
-                     .select("doc_id").distinct(), "language-sample")
-    rows = (known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
-            .orderBy("doc_id").toArrow())
+    chosen = sampled(known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")), "doc_id",
+                     per_language, "lang")
+    earlier = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(
+        Window.unboundedPreceding, -1)
+    size = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
+    rows = (chosen.withColumn("before", size).filter(F.col("before") < BYTES_PER_LANGUAGE)
+            .orderBy("doc_id", "lang", "text").select("lang", "text").toArrow())
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
