@@ -8,12 +8,18 @@ most probable ones: few where it is sure, more where it is not. How sure it has
 to be is set on sample queries whose true neighbours are known. Everything found in
 these partitions is ranked by the exact inner product.
 
+The number of partitions grows with the root of the data. Where one sample is too small
+to tell them all apart, it only gives areas, and every area is partitioned by a
+network of its own, fitted in a task on a sample of the area's vectors and of those
+that ask there.
+
 Equal vectors are one entry with their smallest ids, as no query needs more of them.
 Large partitions are searched in blocks, so a task's memory does not grow with the data.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,24 +27,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.common import written
+from emporium.llm.common import sampled, written
 from emporium.sources.tables import read_table
 
 SAMPLE = 12_000
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 BLOCK_VECTORS = 32_768
-BLOCK_QUERIES = 2048
+BLOCK_QUERIES = 8192
 TARGET_RECALL = 0.97
 
 
-def _neighbours(x: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` rows of ``x`` with the largest inner product for each of ``queries``, itself left out."""
+def _neighbours(x: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` rows of ``x`` with the largest inner product for each query.
+
+    ``own`` is the query's row in ``x``, which is left out; queries with a place beyond ``x`` aren't in it.
+    """
     found = np.empty((len(queries), k), np.int64)
     for start in range(0, len(queries), 512):
-        own = queries[start:start + 512]
-        scores = x[own] @ x.T
-        scores[np.arange(len(own)), own] = -np.inf
+        scores, places = queries[start:start + 512] @ x.T, own[start:start + 512]
+        inside = np.flatnonzero(places < len(x))
+        scores[inside, places[inside]] = -np.inf
         found[start:start + 512] = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     return found
 
@@ -91,6 +100,34 @@ class Router:
         np.put_along_axis(wanted, order, ranked.cumsum(axis=1) - ranked < self.enough, axis=1)
         return wanted
 
+    def home(self, x: np.ndarray) -> np.ndarray:
+        """The partition that each vector is stored in."""
+        return self.probabilities(x).argmax(axis=1)
+
+
+@dataclass
+class AreaRouter:
+    """A router to areas, and one to the partitions of each area."""
+
+    areas: Router
+    inner: dict[int, Router]
+    parts: int  # partitions in an area, at most
+
+    def searched(self, x: np.ndarray) -> np.ndarray:
+        wanted = np.zeros((len(x), len(self.areas.layers[3]) * self.parts), bool)
+        for area, asking in enumerate(self.areas.searched(x).T):
+            if asking.any() and area in self.inner:
+                found = self.inner[area].searched(x[asking])
+                wanted[asking, area * self.parts:area * self.parts + found.shape[1]] = found
+        return wanted
+
+    def home(self, x: np.ndarray) -> np.ndarray:
+        areas = self.areas.home(x)
+        homes = areas * self.parts
+        for area in self.inner.keys() & set(areas.tolist()):
+            homes[areas == area] += self.inner[area].home(x[areas == area])
+        return homes
+
 
 def _learn(x: np.ndarray, target: np.ndarray, rng: np.random.Generator, rounds: int = 25) -> Router:
     """Fit to target distributions over partitions by Adam."""
@@ -111,22 +148,28 @@ def _learn(x: np.ndarray, target: np.ndarray, rng: np.random.Generator, rounds:
     return Router(tuple(layers))
 
 
-def fit(x: np.ndarray, levels: int, k: int, recall: float = TARGET_RECALL) -> Router:
-    """Learn 2^levels partitions from sample vectors, and how many to search to find ``recall`` of ``k`` neighbours."""
+def fit(x: np.ndarray, levels: int, k: int, recall: float = TARGET_RECALL, visitors: np.ndarray | None = None) -> Router:
+    """Learn 2^levels partitions from sample vectors, and how many to search to find ``recall`` of ``k`` neighbours.
+
+    ``visitors`` are vectors that look for neighbours among ``x`` but are not stored there.
+    """
     rng = np.random.default_rng(11)
-    if len(x) < 4 * 2 ** levels or len(x) <= max(k, GRAPH_NEIGHBOURS):
+    if not levels or len(x) < 4 * 2 ** levels or len(x) <= max(k, GRAPH_NEIGHBOURS):
         return Router((np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
-    graph = _neighbours(x, np.arange(len(x)), GRAPH_NEIGHBOURS)
-    part = balanced_parts(graph, levels, rng)
-    near = np.eye(2 ** levels)[part[np.column_stack([np.arange(len(x)), graph])]].mean(axis=1)
-    held = rng.permutation(len(x))[:min(1000, len(x) // 5)]
-    learned = np.setdiff1d(np.arange(len(x)), held)
-    router = _learn(x[learned], near[learned], rng)
-    p = router.probabilities(x)
-    home = p.argmax(axis=1)
-    truth = home[_neighbours(x, held, k)]
-    order = np.argsort(-p[held], axis=1, kind="stable")
-    ranked = np.take_along_axis(p[held], order, axis=1)
+    asking = x if visitors is None else np.concatenate([x, visitors])
+    own = np.arange(len(asking))
+    graph = _neighbours(x, asking, own, GRAPH_NEIGHBOURS)
+    part = balanced_parts(graph[:len(x)], levels, rng)
+    close = np.eye(2 ** levels)[part[graph]].sum(axis=1)
+    close[:len(x)] += np.eye(2 ** levels)[part]
+    near = close / close.sum(axis=1, keepdims=True)
+    held = rng.permutation(len(asking))[:min(1000, len(asking) // 5)]
+    learned = np.setdiff1d(own, held)
+    router = _learn(asking[learned], near[learned], rng)
+    p = router.probabilities(asking[held])
+    truth = router.home(x)[_neighbours(x, asking[held], held, k)]
+    order = np.argsort(-p, axis=1, kind="stable")
+    ranked = np.take_along_axis(p, order, axis=1)
     before = np.empty_like(ranked)  # probability of the partitions searched before this one
     np.put_along_axis(before, order, ranked.cumsum(axis=1) - ranked, axis=1)
     needed = np.sort(np.take_along_axis(before, truth, axis=1).ravel())
@@ -146,6 +189,42 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
 
 
+def _learned_partitions(entries: DataFrame, total: int, levels: int, k: int, sample: int) -> Router | AreaRouter:
+    """Fit 2^levels partitions of the ``total`` entries on samples of at most ``sample`` vectors each."""
+    def few(levels: int, recall: float) -> Router:
+        chosen = _matrix(sampled(entries.select("entry", "vector"), "entry", sample).toArrow()["vector"])
+        return fit(chosen, levels, k, recall)
+
+    if not total:
+        return Router((np.zeros((0, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
+    if 100 * 2 ** levels <= sample:  # a sample can tell a hundredth of its size apart
+        return few(levels, TARGET_RECALL)
+    outer = levels // 2
+    inner, recall = levels - outer, TARGET_RECALL ** 0.5
+    areas = few(outer, recall)
+    model = entries.sparkSession.sparkContext.broadcast(areas)
+
+    @F.arrow_udf("array<struct<area: int, visits: boolean>>")
+    def places(vector: pa.Array) -> pa.Array:
+        x = _matrix(pa.chunked_array([vector]))
+        found = [[{"area": int(a), "visits": bool(a != home)} for a in {home, *np.flatnonzero(wanted)}]
+                 for home, wanted in zip(model.value.home(x), model.value.searched(x))]
+        return pa.array(found, pa.list_(pa.struct([("area", pa.int32()), ("visits", pa.bool_())])))
+
+    def learn(rows: pa.Table) -> pa.Table:
+        visits = rows["visits"].to_numpy()
+        x = _matrix(rows["vector"])
+        router = fit(x[~visits], inner, k, recall, x[visits])
+        return pa.table({"area": rows["area"][:1], "router": pa.array([pickle.dumps(router)], pa.binary())})
+
+    # An area's vectors and its visitors are two groups, each with half of the sample.
+    there = entries.select("entry", "vector", F.explode(places("vector")).alias("at")).select(
+        "entry", "vector", "at.*", F.concat_ws("/", "at.area", "at.visits").alias("group"))
+    chosen = sampled(written(there, "nearest-areas"), "entry", sample // 2, "group")
+    fitted = chosen.select("area", "visits", "vector").groupBy("area").applyInArrow(learn, "area int, router binary")
+    return AreaRouter(areas, {r.area: pickle.loads(r.router) for r in fitted.collect()}, 2 ** inner)
+
+
 def _rank_block(k: int):
     """A function that finds the ``k`` entries nearest to each query of a block."""
     def rank(entries: pa.Table, queries: pa.Table) -> pa.Table:
@@ -170,20 +249,24 @@ def _rank_block(k: int):
     return rank
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = SAMPLE) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = SAMPLE,
+            levels: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other rows of each query row by inner product.
 
     ``vectors`` holds vec_id and embedding. Vectors that are null, zero or not
     finite take no part, nor do those whose length differs from the most common
     one. Ties go to the smaller id. With fewer than ``k`` other rows, all are
-    listed. Repeated rows count as one. The partitions are learned from at
-    most ``sample`` vectors; every vector is indexed.
+    listed. Repeated rows count as one; of an id's different vectors the smallest counts. There are
+    2^levels partitions, by default as many as suit the data, learned from at most
+    ``sample`` vectors, and as many again for each area; every vector is indexed.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("asks")).filter(
         usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = written(rows.filter(F.size("vector") == (length["n"] if length else 0)).distinct(), "nearest-rows")
+    one = F.min(F.struct("vector", (~F.col("asks")).alias("silent"))).alias("one")
+    rows = written(rows.filter(F.size("vector") == (length["n"] if length else 0)).groupBy("vec_id").agg(one)
+                   .select("vec_id", "one.vector", (~F.col("one.silent")).alias("asks")), "nearest-rows")
 
     # One entry per distinct vector, with as many of its ids as a query can need.
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -191,17 +274,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = SAM
     entries = written(copies.groupBy("vector").agg(F.min("vec_id").alias("entry"),
                                                    F.sort_array(F.collect_list("vec_id")).alias("ids")), "nearest-entries")
     total = entries.count()
-    chosen = entries.orderBy(F.xxhash64("entry"), "entry").limit(sample).select("vector").toArrow()
-    # Their number grows with the root of the data, as every partition searched costs a query k results; the
-    # sample can tell a hundredth of its size apart.
-    levels = int(np.clip(np.log2(max(1, total) ** 0.5 / 16), 0, np.log2(sample / 100)))
-    router = (fit(_matrix(chosen["vector"]), levels, k) if len(chosen) else
-              Router((np.zeros((0, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))))
+    if levels is None:  # every partition searched costs a query k results, so their number grows with the root
+        levels = int(max(0, np.log2(max(1, total) ** 0.5 / 16)))
+    router = _learned_partitions(entries, total, levels, k, sample)
     model = spark.sparkContext.broadcast(router)
 
     @F.arrow_udf("int")
     def home(vector: pa.Array) -> pa.Array:
-        return pa.array(model.value.probabilities(_matrix(pa.chunked_array([vector]))).argmax(axis=1), pa.int32())
+        return pa.array(model.value.home(_matrix(pa.chunked_array([vector]))), pa.int32())
 
     @F.arrow_udf("array<int>")
     def route(vector: pa.Array) -> pa.Array:

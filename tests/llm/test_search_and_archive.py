@@ -30,6 +30,33 @@ def test_recall_and_exact_scores(spark):
     assert few.count() == 6 and nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_with_partitions_in_areas(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(200, 16))
+    x = (centres[rng.integers(200, size=20_000)] + 0.4 * rng.normal(size=(20_000, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    entries = vectors.select(F.col("vec_id").alias("entry"), F.col("embedding").alias("vector"))
+    router = nearest._learned_partitions(entries, len(x), levels=6, k=11, sample=2000)
+    used = np.bincount(router.home(x.astype(np.float64)), minlength=64)
+    assert (used > 0).sum() >= 48 and used.max() < len(x) / 10
+    assert router.searched(x[::50].astype(np.float64)).mean() < 0.35
+    got = nearest.nearest(vectors, F.col("vec_id") % 50 == 0, k=10, sample=2000, levels=6).toPandas()
+    assert (got.groupby("query_id").size() == 10).all() and got.query_id.nunique() == 400
+    hits = 0
+    for q, part in got.groupby("query_id"):
+        scores = x.astype(np.float64) @ x[q].astype(np.float64)
+        scores[q] = -np.inf
+        hits += len(set(part.vec_id) & set(np.argsort(-scores, kind="stable")[:10].tolist()))
+    assert hits / 4000 >= 0.9
+
+
+def test_an_id_with_two_vectors_counts_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest.nearest(vectors, F.col("vec_id") == 1, k=5).collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 3, 1.0), (2, 2, 0.5)]
+
+
 def test_graph_parts_are_balanced():
     graph = (np.arange(64)[:, None] + [1, 2, 3]) % 64
     assert np.bincount(nearest.balanced_parts(graph, 3, np.random.default_rng(0))).tolist() == [8] * 8
