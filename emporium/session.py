@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,9 +88,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Folders named inside the innermost ``passing_tables`` block; None outside of any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/emporium/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/emporium/{job}/{uuid.uuid4().hex}"
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    return path
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that jobs take from :func:`new_run_dir` inside the block when it ends.
+
+    A job's intermediate tables must outlive its result's evaluation. So store the
+    result inside the block, in a folder named before it.
+    """
+    before = _passing.set([])
+    try:
+        yield
+    finally:
+        made = _passing.get()
+        _passing.reset(before)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -96,7 +124,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     For a frame that a job uses twice: its input is then read and prepared
     once, and lost executors don't lose it.
     """
-    path = new_run_dir(df.sparkSession, job)
+    return stored_at(df, new_run_dir(df.sparkSession, job))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
