@@ -2,7 +2,8 @@
 
 ``run`` applies the stages in order to the documents of a folder. Each stage gets
 what the one before kept, stored and read back, and returns documents with their
-own columns; the last returns their token ids.
+own columns; the last returns their token ids. Once a stage is stored, the tables it
+worked with are deleted; the documents between stages go when the result is stored.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.llm import quality_outliers, quality_trees, simhash, source_mixing, streaming_bpe
-from emporium.llm.common import written
+from emporium.session import new_run_dir, passing_tables, stored_at
 from emporium.sources.tables import read_table
 
 
@@ -50,6 +51,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    result = new_run_dir(spark, "pipeline")
+    with passing_tables(spark):
+        for name, stage in STAGES[:-1]:
+            path = new_run_dir(spark, f"pipeline-{name.replace(' ', '-')}")
+            with passing_tables(spark):
+                docs = stored_at(stage(spark, docs, sf_dir), path)
+        return stored_at(STAGES[-1][1](spark, docs, sf_dir), result)
