@@ -386,9 +386,18 @@ def goods_pv_rank_change(spark: SparkSession, folder: str) -> DataFrame:
     return pv_rank_change(clean_rows(spark, folder, "event_date", "goods_id", "action"))
 
 
-def approx_goods_uv(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
+UV_SKETCH_BITS = 13  # log2 of a full sketch's buckets: a standard error of about 1 %
+
+
+def approx_goods_uv(clean: DataFrame) -> DataFrame:
+    """Estimated distinct viewers per goods item and day.
+
+    Most goods have few viewers a day. Their sketches stay short lists, so that
+    memory and shuffle follow the number of viewers, not that of goods and days.
+    """
+    sketch = F.hll_sketch_agg("user_id", UV_SKETCH_BITS)
     return (_users(_pv(clean)).groupBy("event_date", "goods_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("uv_estimate")))
 
 
 def approx_uv_by_goods_daily(spark: SparkSession, folder: str) -> DataFrame:

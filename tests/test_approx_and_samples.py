@@ -25,6 +25,12 @@ def test_goods_viewer_estimate_within_bound_and_same_rows(spark, sf001):
     assert all(abs(r["uv_estimate"] - r["x"]) <= 0.05 * r["x"] + 1 for r in got)
 
 
+def test_sketches_of_goods_with_few_viewers_stay_exact_lists(spark):
+    views = spark.range(200).selectExpr("id AS goods_id", "explode(sequence(1L, 200L)) AS n").selectExpr(
+        "goods_id", "goods_id * 1000 + n AS user_id", "DATE'2026-03-02' AS event_date", "'pv' AS action")
+    assert {r["uv_estimate"] for r in behavior.approx_goods_uv(views).collect()} == {200.0}
+
+
 def test_latency_quantiles_rank_error(spark, sf001):
     parsed = web.parsed_requests(spark, sf001).select(web.route("path").alias("route"), "req_seconds")
     values = {}
